@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.operators import (anomalies, approx, budgets, cashflow, categorize, forecast,
-                                hierarchy, listing, quality, summary, trends)
+                                hierarchy, history, learned, listing, quality, summary, trends)
 from tillbook.sources.ledger import ledger_row_counts, read_ledger, read_table
 
 AS_OF = dt.date(2024, 6, 28)
@@ -209,3 +209,23 @@ def approx_top_merchants(spark: SparkSession, data_dir: str) -> DataFrame:
 def category_tree_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     ledger = read_ledger(spark, data_dir)
     return hierarchy.category_tree_rollup(ledger.transactions, ledger.categories)
+
+
+def anomaly_history(spark: SparkSession, data_dir: str, as_of=AS_OF, days: int = 365) -> DataFrame:
+    ledger = read_ledger(spark, data_dir)
+    return history.anomaly_history(ledger.transactions, ledger.categories, as_of, days)
+
+
+def forecast_backtest(spark: SparkSession, data_dir: str, as_of=AS_OF) -> DataFrame:
+    ledger = read_ledger(spark, data_dir)
+    return history.forecast_backtest(ledger.transactions, ledger.categories, as_of)
+
+
+def learned_category_suggestion(spark: SparkSession, data_dir: str) -> DataFrame:
+    ledger = read_ledger(spark, data_dir)
+    return learned.suggest_categories(ledger.transactions, ledger.categories)
+
+
+def learned_monthly_spend_forecast(spark: SparkSession, data_dir: str, as_of=AS_OF) -> DataFrame:
+    ledger = read_ledger(spark, data_dir)
+    return learned.monthly_spend_model(ledger.transactions, ledger.categories, as_of)
