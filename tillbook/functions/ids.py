@@ -50,3 +50,30 @@ def assign_ids(df: DataFrame, key_cols: Sequence[str], base: int,
     return (keyed.join(F.broadcast(offsets), "_bucket")
                  .withColumn(id_col, (F.lit(base) + F.col("_offset") + F.col("_pos")).cast("bigint"))
                  .drop("_bucket", "_pos", "_offset"))
+
+
+# Content-derived ids live in [2^62, 2^63), above ids handed out by counters.
+CONTENT_ID_FLAG = 1 << 62
+CONTENT_ID_MASK = (1 << 62) - 1
+
+
+def content_id(*cols: str) -> F.Column:
+    """An id derived from a natural key, the same whichever run or batch makes it.
+
+    Streams and batch jobs that create the same row therefore agree on its
+    id, and a restart recreates the same ids.  Use ``check_fresh_ids`` to
+    prove the ids unique before publishing them.
+    """
+    hashed = F.xxhash64(*[F.col(c) for c in cols])
+    return (hashed.bitwiseAND(F.lit(CONTENT_ID_MASK)).bitwiseOR(F.lit(CONTENT_ID_FLAG))).cast("bigint")
+
+
+def check_fresh_ids(new: DataFrame, id_col: str, existing: DataFrame, existing_col: str = "id") -> None:
+    """Fail when new ids repeat or collide with existing ones (one aggregate pass)."""
+    ids = new.select(F.col(id_col).alias("_id"), F.lit(1).alias("_new"))
+    old = existing.select(F.col(existing_col).alias("_id"), F.lit(0).alias("_new"))
+    clashes = (ids.unionByName(old).groupBy("_id")
+                  .agg(F.sum("_new").alias("n_new"), F.count(F.lit(1)).alias("n"))
+                  .filter((F.col("n_new") > 0) & (F.col("n") > 1)))
+    if not clashes.isEmpty():
+        raise ValueError(f"new ids in {id_col} collide with each other or with existing ids")

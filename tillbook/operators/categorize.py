@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.functions.ids import assign_ids, max_id
+from tillbook.functions.ids import content_id
 from tillbook.functions.text import DEFAULT_KEYWORD_RULES, keyword_label, normalized_name
 
 OTHER = "Other"
@@ -46,20 +46,27 @@ def label_targets(candidates: DataFrame, categories: DataFrame) -> tuple[DataFra
     return found, missing
 
 
+def with_category_ids(keys: DataFrame, id_col: str = "id") -> DataFrame:
+    """Attach the content-derived id of a new category keyed by (user_id, name, type)."""
+    return keys.withColumn(id_col, content_id("user_id", "name", "type"))
+
+
 def auto_categorize(transactions: DataFrame, categories: DataFrame,
-                    rules: Sequence[tuple[str, Sequence[str]]] = DEFAULT_KEYWORD_RULES,
-                    id_base: int | None = None) -> tuple[DataFrame, DataFrame]:
+                    rules: Sequence[tuple[str, Sequence[str]]] = DEFAULT_KEYWORD_RULES
+                    ) -> tuple[DataFrame, DataFrame]:
     """Plan the re-filing of ``Other`` transactions.
 
     Returns ``(moved, created)``: one row per moved transaction (``id,
     user_id, old_category_id, new_category_id, new_category``) and the new
-    expense categories to create, with ids above every existing category id.
+    expense categories to create, with ids derived from ``(user_id, label)``
+    so that batch and streaming runs create the same ids.
     Income rows may move to expense categories; their type stays.
     """
     candidates = other_candidates(transactions, categories, rules)
     found, missing = label_targets(candidates, categories)
-    base = id_base if id_base is not None else max_id((categories, "id"))
-    created = assign_ids(missing, ["user_id", "label"], base, id_col="new_category_id")
+    created = with_category_ids(
+        missing.withColumn("name", F.col("label")).withColumn("type", F.lit("expense")),
+        "new_category_id")
     targets = found.unionByName(created.select("user_id", "label", "new_category_id"))
     moved = (candidates.join(targets, ["user_id", "label"])
                        .select("id", "user_id", "old_category_id", "new_category_id",

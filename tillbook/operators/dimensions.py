@@ -2,8 +2,10 @@
 
 Every merge is a set-based join that returns the merged table as a new
 DataFrame; callers write it to a new location, never over its own input.
-New rows get ids above every id in use (``functions.ids.assign_ids``),
-numbered in natural-key order so a rerun gives the same ids.
+New users and categories get ids derived from their natural key
+(``functions.ids.content_id``), so reruns and streams agree on them; new
+accounts are numbered above every account id in key order
+(``functions.ids.assign_ids``).
 """
 
 from __future__ import annotations
@@ -13,7 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillbook.functions.ids import assign_ids, max_id
+from tillbook.functions.ids import assign_ids, content_id, max_id
 
 # A well-formed email: one '@', no white space, a non-empty local part and a
 # domain with a dot that is neither its first nor its last character.
@@ -72,7 +74,7 @@ def register_users(signups: DataFrame, users: DataFrame) -> DataFrame:
 def registered_user_rows(statuses: DataFrame, users: DataFrame) -> DataFrame:
     """New user rows for the registered requests, with fresh ids."""
     new = statuses.filter(F.col("status") == "registered")
-    ided = assign_ids(new, ["email"], max_id((users, "id")))
+    ided = new.withColumn("id", content_id("email"))
     return ided.select("id", "email", "first_name", "last_name",
                        F.col("requested_at").alias("created_at"),
                        F.col("requested_at").alias("updated_at"))
@@ -105,7 +107,7 @@ def upsert_users(signups: DataFrame, users: DataFrame) -> DataFrame:
         F.col("q.email").alias("email"), F.col("q.first_name").alias("first_name"),
         F.col("q.last_name").alias("last_name"), F.col("q.requested_at").alias("created_at"),
         F.col("q.requested_at").alias("updated_at"))
-    added = assign_ids(new, ["email"], max_id((users, "id")))
+    added = new.withColumn("id", content_id("email"))
     return updated.unionByName(added.select("id", "email", "first_name", "last_name",
                                             "created_at", "updated_at"))
 
@@ -132,7 +134,7 @@ def upsert_categories(users: DataFrame, categories: DataFrame,
         F.when(changed, now).otherwise(F.col("updated_at")).alias("updated_at"))
     missing = wanted.join(categories.select("user_id", "name", "type"),
                           ["user_id", "name", "type"], "left_anti")
-    added = assign_ids(missing, ["user_id", "type", "name"], max_id((categories, "id")))
+    added = missing.withColumn("id", content_id("user_id", "name", "type"))
     added = added.select("id", "user_id", "name", "type", F.col("new_color").alias("color"),
                          F.lit(None).cast("string").alias("icon"),
                          F.lit(None).cast("bigint").alias("parent_id"),

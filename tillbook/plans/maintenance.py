@@ -3,9 +3,10 @@
 Each job reads the stored tables of a data folder, computes the change with
 set-based DataFrame operations and writes the results as new tables under
 an output folder (by default a folder under the session's shared checkpoint
-root).  Inputs are never overwritten.  Ids of new rows are deterministic, so
-a rerun after a failure writes the same rows again and replaces the earlier
-partial output whole.
+root).  Inputs are never overwritten.  Ids of new rows derive from their natural
+keys (checked unique before anything is written), so a rerun after a
+failure, or a stream replaying the same input, writes the same rows again
+and replaces the earlier partial output whole.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook import schemas
-from tillbook.functions.ids import assign_ids, max_id
+from tillbook.functions.ids import check_fresh_ids, content_id, max_id
 from tillbook.operators import categorize, dimensions, generate, ingest
 from tillbook.plans.io import (new_version_id, read_pointer, read_written, write_pointer,
                                write_table)
@@ -40,8 +41,7 @@ def _category_rows(keys: DataFrame, now: F.Column) -> DataFrame:
 
 
 def import_statement_batch(files: DataFrame, lines: DataFrame, categories: DataFrame,
-                           category_id_base: int, transaction_id_base: int, out: str,
-                           imported_at=None) -> dict[str, int]:
+                           transactions: DataFrame, out: str, imported_at=None) -> dict[str, int]:
     """Import the statements of ``files`` into new tables under ``out``.
 
     Writes, in this order: ``records`` (parsed and typed, the staging
@@ -61,13 +61,15 @@ def import_statement_batch(files: DataFrame, lines: DataFrame, categories: DataF
     owners = files.select("file_id", "user_id", "account_id")
     accepted = ingest.classify_by_sign(cleaned).join(owners, "file_id")
     missing = ingest.create_missing_categories(accepted, categories)
-    created = assign_ids(missing, ["user_id", "type", "name"], category_id_base)
+    created = categorize.with_category_ids(missing)
+    check_fresh_ids(created, "id", categories)
     counts["new_categories"] = write_table(_category_rows(created, now), f"{out}/new_categories")
     created = read_written(spark, f"{out}/new_categories")
     every = categories.select("id", "user_id", "name", "type").unionByName(
         created.select("id", "user_id", "name", "type"))
     resolved = ingest.resolve_categories(accepted, every)
-    rows = assign_ids(resolved, ["file_id", "line_no"], transaction_id_base)
+    rows = resolved.withColumn("id", content_id("file_id", "line_no"))
+    check_fresh_ids(rows, "id", transactions)
     ledger_rows = rows.select(
         "id", "user_id", "account_id", "category_id", "amount", "type", "description", "date",
         F.lit(None).cast("array<string>").alias("tags"),
@@ -87,9 +89,7 @@ def import_transactions(spark: SparkSession, data_dir: str, out_dir: str | None
     ledger = read_ledger(spark, data_dir)
     files = read_table(spark, data_dir, "bank_files")
     lines = read_table(spark, data_dir, "bank_lines")
-    import_statement_batch(files, lines, ledger.categories,
-                           max_id((ledger.categories, "id")),
-                           max_id((ledger.transactions, "id")), out, imported_at)
+    import_statement_batch(files, lines, ledger.categories, ledger.transactions, out, imported_at)
     return read_written(spark, f"{out}/new_transactions").select(
         "file_id", "line_no", "user_id", "account_id", "category_id", "amount", "type",
         "description", "date")
@@ -107,6 +107,7 @@ def auto_categorize(spark: SparkSession, data_dir: str, out_dir: str | None = No
     ledger = read_ledger(spark, data_dir)
     now = _now(changed_at)
     moved, created = categorize.auto_categorize(ledger.transactions, ledger.categories)
+    check_fresh_ids(created, "id", ledger.categories)
     created = created.withColumn("created_at", now).withColumn("updated_at", now)
     write_table(ledger.categories.unionByName(created.select(*ledger.categories.columns)),
                 f"{out}/categories")
