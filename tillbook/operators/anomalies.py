@@ -84,3 +84,41 @@ def unusual_spending(transactions: DataFrame, categories: DataFrame,
         F.col("current").cast("double").alias("current_monthly"),
         "z_score", "excess_amount",
         F.row_number().over(ordered).alias("rank"))
+
+
+# DuckDB statements of the same results over the stored tables, used as test
+# oracles: the baseline with the defaults (as_of 2024-06-28, 30 days), and the
+# flags with a 365-day lookback, which can fire.
+
+CATEGORY_BASELINE_SQL = """
+with m as (
+  select t.user_id, t.category_id, date_trunc('month', t.date) as month, sum(t.amount)::double as total
+  from ledger_transactions t
+  join ledger_categories c on c.id = t.category_id and c.user_id = t.user_id
+  where t.type = 'expense' and t.date >= date '2024-05-29'
+  group by t.user_id, t.category_id, date_trunc('month', t.date))
+select m.user_id, m.category_id, c.name as category_name, avg(total) as avg_monthly,
+       stddev_samp(total) as stddev_monthly, count(*) as months_count
+from m join ledger_categories c on c.id = m.category_id
+group by m.user_id, m.category_id, c.name having count(*) >= 2
+"""
+
+UNUSUAL_SPENDING_365_SQL = """
+with m as (
+  select t.user_id, t.category_id, date_trunc('month', t.date) as month, sum(t.amount)::double as total
+  from ledger_transactions t
+  join ledger_categories c on c.id = t.category_id and c.user_id = t.user_id
+  where t.type = 'expense' and t.date >= date '2023-06-29'
+  group by t.user_id, t.category_id, date_trunc('month', t.date)),
+b as (select user_id, category_id, avg(total) as a, stddev_samp(total) as s
+      from m group by user_id, category_id having count(*) >= 2),
+cur as (select user_id, category_id, sum(amount)::double as cur from ledger_transactions
+        where type = 'expense' and date >= date '2024-06-01' group by user_id, category_id),
+z as (select b.user_id, b.category_id, c.name as category, a as average_monthly, cur as current_monthly,
+             case when s = 0 then 0 else (cur - a) / s end as z_score,
+             case when cur = 0 or a = 0 then 0 else cur - a end as excess_amount
+      from b join cur on cur.user_id = b.user_id and cur.category_id = b.category_id
+      join ledger_categories c on c.id = b.category_id
+      where cur > a + 2 * s)
+select *, row_number() over (partition by user_id order by z_score desc, category_id) as rank from z
+"""

@@ -49,7 +49,9 @@ def budget_variance(rules: DataFrame, transactions: DataFrame, categories: DataF
                                           F.col("name").alias("category")),
                         ["category_id", "user_id"])
                   .withColumn("window_start",
-                              F.greatest(F.col("start_date"), trunc_by(F.lit(as_of), unit))))
+                              # greatest() skips nulls: an unknown period must stay null.
+                              F.when(unit.isNotNull(),
+                                     F.greatest(F.col("start_date"), trunc_by(F.lit(as_of), unit)))))
     daily = daily_expense(transactions, earliest).alias("d")
     r = ruled.alias("r")
     hit = (F.col("r.window_start").isNotNull()
@@ -120,3 +122,36 @@ def duplicate_budget_rules(rules: DataFrame) -> DataFrame:
                  .agg(F.count(F.lit(1)).alias("copies"),
                       F.sort_array(F.collect_list("id")).alias("ids"))
                  .filter(F.col("copies") >= 2))
+
+
+# DuckDB statements of the same results (as_of 2024-06-28) over the stored
+# tables, used as test oracles.
+
+BUDGET_VARIANCE_SQL = """
+with r as (
+  select r.*, c.name as category,
+         case r.period when 'weekly' then date '2024-06-24' when 'monthly' then date '2024-06-01'
+                       when 'yearly' then date '2024-01-01' end as ps
+  from ledger_budget_rules r join ledger_categories c on c.id = r.category_id and c.user_id = r.user_id),
+a as (
+  select r.id, sum(t.amount) as actual
+  from r join ledger_transactions t
+    on t.user_id = r.user_id and t.category_id = r.category_id and t.type = 'expense'
+   and r.ps is not null and t.date >= greatest(r.start_date, r.ps)
+   and (r.end_date is null or t.date <= r.end_date)
+  group by r.id)
+select r.id as rule_id, r.user_id, r.category, r.amount as budget_amount,
+       coalesce(a.actual, 0) as actual_amount, coalesce(a.actual, 0) - r.amount as variance,
+       case when r.amount > 0 then (coalesce(a.actual, 0) - r.amount)::double / r.amount::double * 100
+            else 0 end as variance_percent,
+       r.period,
+       case when coalesce(a.actual, 0) - r.amount > 0 then 'over_budget' else 'under_budget' end as status
+from r left join a on a.id = r.id
+"""
+
+DUPLICATE_BUDGET_RULES_SQL = """
+select user_id, category_id, amount, period, start_date, end_date, count(*) as copies,
+       list(id order by id) as ids
+from ledger_budget_rules
+group by user_id, category_id, amount, period, start_date, end_date having count(*) >= 2
+"""

@@ -62,3 +62,39 @@ def running_account_balance(transactions: DataFrame) -> DataFrame:
                .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     return daily.select("account_id", "date", "day_net",
                         F.sum("day_net").over(running).cast("decimal(28,2)").alias("cumulative_net"))
+
+
+# DuckDB statements of the same results (as_of 2024-06-28, 12 months) over the
+# stored tables, used as test oracles.
+
+MONTHLY_CASHFLOW_SQL = """
+with s as (
+  select user_id, date_trunc('month', date)::date as month,
+         coalesce(sum(amount) filter (where type = 'income'), 0) as income,
+         coalesce(sum(amount) filter (where type = 'expense'), 0) as expense
+  from ledger_transactions
+  where type in ('income', 'expense') and date >= date '2023-06-28'
+  group by user_id, date_trunc('month', date)::date)
+select user_id, month, income, expense, income - expense as net_income,
+       case when income != 0 then (income - expense)::double / income::double * 100
+            when expense != 0 then 0 end as savings_rate
+from s
+"""
+
+CASHFLOW_SUMMARY_SQL = f"""
+select user_id, avg(income::double) as avg_monthly_income, avg(expense::double) as avg_monthly_expenses,
+       avg(net_income::double) as avg_net_income, avg(savings_rate) as avg_savings_rate,
+       sum(income) as total_income, sum(expense) as total_expenses, count(*) as months
+from ({MONTHLY_CASHFLOW_SQL}) group by user_id
+"""
+
+RUNNING_ACCOUNT_BALANCE_SQL = """
+with d as (
+  select account_id, date,
+         sum(case when type = 'income' then amount when type = 'expense' then -amount else 0 end) as day_net
+  from ledger_transactions group by account_id, date)
+select account_id, date, day_net,
+       sum(day_net) over (partition by account_id order by date
+                          rows between unbounded preceding and current row) as cumulative_net
+from d
+"""

@@ -97,3 +97,34 @@ def category_name_variants(categories: DataFrame) -> DataFrame:
                       .agg(F.count(F.lit(1)).alias("categories"),
                            F.sort_array(F.collect_list("id")).alias("category_ids"))
                       .filter(F.col("categories") >= 2))
+
+
+# DuckDB statements of the same results over the stored tables, used as test oracles.
+
+MATCH_KEYWORDS_SQL = """
+select id,
+  case
+    when contains(lower(description), 'grocery') or contains(lower(description), 'supermarket')
+      or contains(lower(description), 'food') or contains(lower(description), 'market') then 'Groceries'
+    when contains(lower(description), 'gas station') or contains(lower(description), 'fuel')
+      or contains(lower(description), 'petrol') then 'Gas'
+    when contains(lower(description), 'restaurant') or contains(lower(description), 'cafe')
+      or contains(lower(description), 'dining') then 'Restaurant'
+    when contains(lower(description), 'electric') or contains(lower(description), 'water')
+      or contains(lower(description), 'gas bill') or contains(lower(description), 'internet') then 'Utilities'
+    when contains(lower(description), 'amazon') or contains(lower(description), 'store')
+      or contains(lower(description), 'retail') then 'Shopping'
+    when contains(lower(description), 'uber') or contains(lower(description), 'taxi')
+      or contains(lower(description), 'bus') or contains(lower(description), 'train') then 'Transport'
+    when contains(lower(description), 'pharmacy') or contains(lower(description), 'doctor')
+      or contains(lower(description), 'hospital') or contains(lower(description), 'medical') then 'Healthcare'
+  end as matched_category
+from ledger_transactions
+"""
+
+CATEGORY_NAME_VARIANTS_SQL = """
+select user_id, type, lower(trim(name)) as normalized_name, count(*) as categories,
+       list(id order by id) as category_ids
+from ledger_categories
+group by user_id, type, lower(trim(name)) having count(*) >= 2
+"""

@@ -204,3 +204,94 @@ def forecast_table(forecast: DataFrame) -> DataFrame:
         dollars_grouped(F.col("predicted_spend")).alias("predicted"),
         signed_percent(F.col("change_percent")).alias("change"),
         symbol.alias("symbol"))
+
+
+# DuckDB statements of the same results (period 'month', date and as_of
+# 2024-06-28) over the stored tables, used as test oracles.
+
+PERIOD_SPEND_SQL = """
+select c.user_id, c.id as category_id, c.name as category_name,
+       coalesce(sum(t.amount) filter (where t.date >= date '2024-06-01' and t.date < date '2024-07-01'), 0)
+         as current_spend,
+       coalesce(sum(t.amount) filter (where t.date >= date '2024-05-01' and t.date < date '2024-06-01'), 0)
+         as previous_spend
+from ledger_categories c
+left join ledger_transactions t on t.category_id = c.id and t.user_id = c.user_id and t.type = 'expense'
+where c.type = 'expense'
+group by c.user_id, c.id, c.name
+"""
+
+HISTORICAL_AVERAGE_SQL = """
+select c.user_id, c.id as category_id, count(t.id) as transactions,
+       coalesce(sum(t.amount)::double / nullif(count(t.id), 0)::double, 0) as historical_avg
+from ledger_categories c
+left join ledger_transactions t on t.category_id = c.id and t.user_id = c.user_id
+     and t.type = 'expense' and t.date > date '2023-06-29'
+where c.type = 'expense'
+group by c.user_id, c.id
+"""
+
+SPENDING_FORECAST_SQL = """
+with base as (
+  select c.user_id, c.id as category_id, c.name as category_name,
+    coalesce(sum(t.amount) filter (where t.date >= date '2024-06-01' and t.date < date '2024-07-01'), 0)::double as c,
+    coalesce(sum(t.amount) filter (where t.date >= date '2024-05-01' and t.date < date '2024-06-01'), 0)::double as p,
+    coalesce((sum(t.amount) filter (where t.date > date '2023-06-29'))::double
+             / nullif(count(*) filter (where t.date > date '2023-06-29'), 0)::double, 0) as h
+  from ledger_categories c
+  left join ledger_transactions t on t.category_id = c.id and t.user_id = c.user_id and t.type = 'expense'
+  where c.type = 'expense'
+  group by c.user_id, c.id, c.name),
+f as (
+  select *,
+    case when p > 0 then (c - p) / p * 100 when p = 0 and c > 0 then 999.9 else 0 end as change_percent,
+    case when p > 0 then c - p else 0 end as d
+  from base)
+select user_id, category_id, category_name, c as current_spend,
+  case when 0.4::double * c + 0.4::double * d + 0.2::double * h < 0 then 0.8::double * c
+       else 0.4::double * c + 0.4::double * d + 0.2::double * h end as predicted_spend,
+  case when p > 0 then (case when change_percent > 10 then 'up'
+                             when change_percent < -10 then 'down' else 'stable' end)
+       when p = 0 and c > 0 then 'up' else 'new' end as trend_direction,
+  change_percent,
+  row_number() over (partition by user_id order by c desc, category_id) as rank
+from f
+"""
+
+TOP_CATEGORIES_SQL = f"""
+select user_id, rank, category_id, category_name, current_spend, predicted_spend
+from ({SPENDING_FORECAST_SQL}) where rank <= 10
+"""
+
+TREND_DIRECTION_COUNTS_SQL = f"""
+select user_id, trend_direction, count(*) as categories
+from ({SPENDING_FORECAST_SQL}) group by user_id, trend_direction
+"""
+
+FORECAST_OUTLOOK_SQL = f"""
+select user_id, sum(current_spend) as total_current, sum(predicted_spend) as total_predicted,
+  case when sum(current_spend) > 0
+       then (sum(predicted_spend) - sum(current_spend)) / sum(current_spend) * 100 else 0 end
+    as change_percent,
+  count(*) filter (where trend_direction = 'up') as ups,
+  count(*) filter (where trend_direction = 'down') as downs,
+  case when count(*) filter (where trend_direction = 'up') > count(*) filter (where trend_direction = 'down')
+         then 'Mostly Increasing'
+       when count(*) filter (where trend_direction = 'up') < count(*) filter (where trend_direction = 'down')
+         then 'Mostly Decreasing'
+       else 'Mixed Trends' end as verdict
+from ({SPENDING_FORECAST_SQL}) group by user_id
+"""
+
+BIGGEST_MOVERS_SQL = f"""
+with fc as ({SPENDING_FORECAST_SQL}),
+r as (select *, 'riser' as kind, row_number() over (partition by user_id
+        order by change_percent desc, current_spend desc, category_id) as n
+      from fc where change_percent > 0),
+f as (select *, 'faller' as kind, row_number() over (partition by user_id
+        order by change_percent asc, current_spend desc, category_id) as n
+      from fc where change_percent < 0)
+select user_id, kind, category_id, category_name, change_percent, current_spend from r where n = 1
+union all
+select user_id, kind, category_id, category_name, change_percent, current_spend from f where n = 1
+"""

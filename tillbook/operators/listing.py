@@ -112,3 +112,39 @@ def spending_by_tag(transactions: DataFrame) -> DataFrame:
                           .filter(F.col("tag").isNotNull()))
     return tagged.groupBy("user_id", "tag").agg(money_sum(F.col("amount")).alias("amount"),
                                                 F.count(F.lit(1)).alias("transactions"))
+
+
+# DuckDB statements of the same results over the stored tables, used as test oracles.
+
+LIST_ACCOUNTS_SQL = """
+select user_id, row_number() over (partition by user_id order by created_at desc, id desc) as position,
+       id, name, type, balance, currency, description
+from ledger_accounts
+"""
+
+PAGE_TRANSACTIONS_SQL = """
+select user_id, position, id, account_id, category_id, amount, type, description, date,
+       created_at, updated_at
+from (select *, row_number() over (partition by user_id
+                                   order by date desc, created_at desc, id desc) as position
+      from ledger_transactions)
+where position <= 20
+"""
+
+TOP_MERCHANTS_SQL = """
+with s as (
+  select user_id, lower(trim(description)) as merchant, sum(amount) as amount, count(*) as transactions
+  from ledger_transactions where type = 'expense' and description is not null
+  group by user_id, lower(trim(description)))
+select user_id, rank, merchant, amount, transactions
+from (select *, row_number() over (partition by user_id order by amount desc, merchant) as rank from s)
+where rank <= 10
+"""
+
+SPENDING_BY_TAG_SQL = """
+select user_id, tag, sum(amount) as amount, count(*) as transactions
+from (select user_id, amount, unnest(list_distinct(tags)) as tag
+      from ledger_transactions where type = 'expense')
+where tag is not null
+group by user_id, tag
+"""

@@ -72,3 +72,33 @@ def duplicate_import_candidates(transactions: DataFrame) -> DataFrame:
                         .agg(F.count(F.lit(1)).alias("copies"),
                              F.sort_array(F.collect_list("id")).alias("ids"))
                         .filter(F.col("copies") >= 2))
+
+
+# DuckDB statements of the same results (as_of 2024-06-28) over the stored
+# tables, used as test oracles.
+
+LEDGER_INTEGRITY_CHECK_SQL = """
+select id, user_id, problems from (
+  select t.id, t.user_id,
+    list_sort(list_distinct(list_filter([
+      case when u.id is null then 'no_user' end,
+      case when a.id is null then 'no_account' end,
+      case when a.id is not null and a.user_id <> t.user_id then 'account_owner' end,
+      case when t.category_id is not null and c.id is null then 'no_category' end,
+      case when c.id is not null and c.user_id <> t.user_id then 'category_owner' end,
+      case when t.type is null or t.type not in ('income', 'expense', 'transfer') then 'bad_type' end,
+      case when t.amount < 0 then 'negative_amount' end,
+      case when t.date > date '2024-06-28' then 'future_date' end], lambda x: x is not null))) as problems
+  from ledger_transactions t
+  left join ledger_users u on u.id = t.user_id
+  left join ledger_accounts a on a.id = t.account_id
+  left join ledger_categories c on c.id = t.category_id)
+where len(problems) > 0
+"""
+
+DUPLICATE_IMPORT_CANDIDATES_SQL = """
+select user_id, account_id, amount, type, date, description, count(*) as copies,
+       list(id order by id) as ids
+from ledger_transactions
+group by user_id, account_id, amount, type, date, description having count(*) >= 2
+"""

@@ -119,3 +119,56 @@ __all__ = [
     "account_balance", "balance_by_currency", "financial_summary",
     "spending_by_category", "user_activity_overview",
 ]
+
+
+# DuckDB statements of the same results over the stored tables, used as test oracles.
+
+ACCOUNT_BALANCE_SQL = """
+select u.id as user_id, coalesce(sum(a.balance), 0) as account_balance
+from ledger_users u left join ledger_accounts a on a.user_id = u.id
+group by u.id
+"""
+
+BALANCE_BY_CURRENCY_SQL = """
+select user_id, currency, sum(balance) as balance, count(*) as accounts
+from ledger_accounts group by user_id, currency
+"""
+
+FINANCIAL_SUMMARY_SQL = """
+with t as (
+  select user_id,
+         sum(case when type = 'income' then amount end) as inc,
+         sum(case when type = 'expense' then amount end) as exp,
+         sum(case when type = 'income' then amount else -amount end) as net
+  from ledger_transactions group by user_id),
+b as (select user_id, sum(balance) as bal from ledger_accounts group by user_id)
+select u.id as user_id, coalesce(inc, 0) as total_income, coalesce(exp, 0) as total_expenses,
+       coalesce(net, 0) as net_income, coalesce(bal, 0) as account_balance, 'all_time' as period
+from ledger_users u left join t on t.user_id = u.id left join b on b.user_id = u.id
+"""
+
+SPENDING_BY_CATEGORY_SQL = """
+with s as (
+  select user_id, category_id, sum(amount) as amount
+  from ledger_transactions where type = 'expense' group by user_id, category_id),
+c as (
+  select c.user_id, c.id as category_id, c.name as category_name, coalesce(s.amount, 0) as amount
+  from ledger_categories c left join s on s.user_id = c.user_id and s.category_id = c.id
+  where c.type = 'expense')
+select user_id, category_id, category_name, amount,
+       case when sum(amount) over (partition by user_id) > 0
+            then amount::double / (sum(amount) over (partition by user_id))::double * 100
+            else 0 end as percentage,
+       row_number() over (partition by user_id order by amount desc, category_id) as rank
+from c
+"""
+
+USER_ACTIVITY_OVERVIEW_SQL = """
+select u.id as user_id, count(t.id) as transactions,
+       count(*) filter (where t.type = 'expense') as expense_rows,
+       count(*) filter (where t.type = 'income') as income_rows,
+       min(t.date) as first_date, max(t.date) as last_date,
+       count(distinct date_trunc('month', t.date)) as active_months
+from ledger_users u left join ledger_transactions t on t.user_id = u.id
+group by u.id
+"""

@@ -106,3 +106,56 @@ def category_spend_history(transactions: DataFrame, categories: DataFrame) -> Da
                .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     return filled.select("user_id", "category_id", "month", "amount",
                          F.sum("amount").over(running).cast("decimal(28,2)").alias("cumulative"))
+
+
+# DuckDB statements of the same results (as_of 2024-06-28, 6 months) over the
+# stored tables, used as test oracles.
+
+MONTHLY_CATEGORY_SPEND_SQL = """
+with s as (
+  select t.user_id, date_trunc('month', t.date)::date as month, c.name as category,
+         sum(t.amount) as amount
+  from ledger_transactions t
+  join ledger_categories c on c.id = t.category_id and c.user_id = t.user_id
+  where t.type = 'expense' and t.date >= date '2023-12-28'
+  group by t.user_id, date_trunc('month', t.date)::date, c.name),
+m as (select distinct user_id, month from s),
+n as (select distinct user_id, category from s)
+select m.user_id, m.month, n.category, coalesce(s.amount, 0) as amount
+from m join n on n.user_id = m.user_id
+left join s on s.user_id = m.user_id and s.month = m.month and s.category = n.category
+"""
+
+CATEGORY_TREND_STATS_SQL = f"""
+with g as ({MONTHLY_CATEGORY_SPEND_SQL}),
+x as (select *, (dense_rank() over (partition by user_id order by month) - 1)::double as x from g)
+select user_id, category, regr_slope(amount::double, x) as trend, avg(amount::double) as avg_monthly,
+       sum(amount::double) as total, var_samp(amount::double) as variance
+from x group by user_id, category having count(*) >= 2
+"""
+
+OVERALL_SPENDING_TREND_SQL = f"""
+with g as ({MONTHLY_CATEGORY_SPEND_SQL}),
+t as (select user_id, month, sum(amount::double) as total from g group by user_id, month),
+x as (select *, (row_number() over (partition by user_id order by month) - 1)::double as x from t)
+select user_id, coalesce(regr_slope(total, x), 0) as overall_trend, avg(total) as avg_monthly_total,
+       count(*) as months_analyzed
+from x group by user_id
+"""
+
+CATEGORY_SPEND_HISTORY_SQL = """
+with s as (
+  select t.user_id, t.category_id, date_trunc('month', t.date)::date as month, sum(t.amount) as amount
+  from ledger_transactions t
+  join ledger_categories c on c.id = t.category_id and c.user_id = t.user_id
+  where t.type = 'expense'
+  group by t.user_id, t.category_id, date_trunc('month', t.date)::date),
+span as (select user_id, category_id, min(month) as f, max(month) as l from s group by user_id, category_id),
+spine as (select user_id, category_id, unnest(generate_series(f::timestamp, l::timestamp, interval 1 month))::date as month
+          from span)
+select spine.user_id, spine.category_id, spine.month, coalesce(s.amount, 0) as amount,
+       sum(coalesce(s.amount, 0)) over (partition by spine.category_id order by spine.month
+                                        rows between unbounded preceding and current row) as cumulative
+from spine left join s on s.user_id = spine.user_id and s.category_id = spine.category_id
+                      and s.month = spine.month
+"""
