@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook import schemas
-from tillbook.functions.ids import check_fresh_ids, content_id, max_id
+from tillbook.functions.ids import check_fresh_ids, content_id
 from tillbook.operators import categorize, dimensions, generate, ingest
 from tillbook.plans.io import (new_version_id, read_pointer, read_written, write_pointer,
                                write_table)
@@ -125,15 +125,18 @@ def register_users(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     statuses = dimensions.register_users(read_table(spark, data_dir, "signups"), users)
     write_table(statuses, f"{out}/statuses")
     statuses = read_written(spark, f"{out}/statuses")
-    write_table(dimensions.registered_user_rows(statuses, users), f"{out}/new_users")
+    new_users = dimensions.registered_user_rows(statuses, users)
+    check_fresh_ids(new_users, "id", users)
+    write_table(new_users, f"{out}/new_users")
     return statuses.select("request_id", "email", "status")
 
 
 def upsert_users(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Merge signups into users by email; write and return the merged table."""
     out = out_dir or work_dir(spark, "upsert_users")
-    merged = dimensions.upsert_users(read_table(spark, data_dir, "signups"),
-                                     read_table(spark, data_dir, "users"))
+    users = read_table(spark, data_dir, "users")
+    merged = dimensions.upsert_users(read_table(spark, data_dir, "signups"), users)
+    check_fresh_ids(merged.join(users.select("id"), "id", "left_anti"), "id", users)
     write_table(merged, f"{out}/users")
     return read_written(spark, f"{out}/users")
 
@@ -142,9 +145,10 @@ def upsert_categories(spark: SparkSession, data_dir: str, out_dir: str | None =
                       changed_at=None) -> DataFrame:
     """Give every user the catalogue; write and return the merged categories."""
     out = out_dir or work_dir(spark, "upsert_categories")
-    merged = dimensions.upsert_categories(read_table(spark, data_dir, "users"),
-                                          read_table(spark, data_dir, "categories"),
+    categories = read_table(spark, data_dir, "categories")
+    merged = dimensions.upsert_categories(read_table(spark, data_dir, "users"), categories,
                                           changed_at=changed_at)
+    check_fresh_ids(merged.join(categories.select("id"), "id", "left_anti"), "id", categories)
     write_table(merged, f"{out}/categories")
     return read_written(spark, f"{out}/categories").select(
         "id", "user_id", "name", "type", "color", "icon", "parent_id")
