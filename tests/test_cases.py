@@ -336,3 +336,17 @@ def test_snapshot_restores_every_row(spark, small_dir, scratch_dir):
     for name, df in source.items():
         assert df.exceptAll(restored[name]).count() == 0
         assert restored[name].exceptAll(df).count() == 0
+
+
+def test_assign_ids_follow_key_order(spark):
+    from tillbook.functions.ids import assign_ids
+    df = spark.createDataFrame([(k * 7919 % 1000,) for k in range(1000)], "k bigint")
+    out = assign_ids(df, ["k"], 500, buckets=7).collect()
+    assert sorted((r["k"], r["id"]) for r in out) == [(k, 501 + k) for k in range(1000)]
+
+
+def test_content_ids_are_stable_and_high(spark):
+    from tillbook.functions.ids import CONTENT_ID_FLAG, content_id
+    df = spark.createDataFrame([(1, "a"), (1, "a"), (2, "a")], "u bigint, n string")
+    ids = [r["id"] for r in df.select(content_id("u", "n").alias("id")).collect()]
+    assert ids[0] == ids[1] != ids[2] and all(i >= CONTENT_ID_FLAG for i in ids)

@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import pytest
 
-from tillbook.operators import (anomalies, budgets, cashflow, categorize, forecast, listing,
-                                quality, summary, trends)
-from tillbook.plans import analytics
+from tillbook.operators import (anomalies, budgets, cashflow, categorize, dimensions, forecast,
+                                hierarchy, listing, quality, summary, trends)
+from tillbook.plans import analytics, report
+from tillbook.sources import ledger
 
 from oracle import assert_same
 
@@ -44,6 +45,18 @@ CASES = {
     "ledger_integrity_check": (analytics.ledger_integrity_check, quality.LEDGER_INTEGRITY_CHECK_SQL),
     "duplicate_import_candidates": (analytics.duplicate_import_candidates,
                                     quality.DUPLICATE_IMPORT_CANDIDATES_SQL),
+    "budget_variance_history": (analytics.budget_variance_history, budgets.BUDGET_VARIANCE_HISTORY_SQL),
+    "transaction_statement": (analytics.transaction_statement, listing.TRANSACTION_STATEMENT_SQL),
+    "user_profiles": (analytics.requested_profiles, listing.REQUESTED_PROFILES_SQL),
+    "category_tree_rollup": (analytics.category_tree_rollup, hierarchy.CATEGORY_TREE_ROLLUP_SQL),
+    "read_ledger": (analytics.read_ledger_counts, ledger.LEDGER_ROW_COUNTS_SQL),
+    "monthly_digest": (report.monthly_digest_job, report.MONTHLY_DIGEST_SQL),
+    "register_users": (lambda s, d: dimensions.register_users(
+        analytics.read_table(s, d, "signups"), analytics.read_table(s, d, "users"))
+        .select("request_id", "email", "status"), dimensions.REGISTER_USERS_SQL),
+    "append_accounts": (lambda s, d: dimensions.append_accounts(
+        analytics.read_table(s, d, "account_openings"), analytics.read_table(s, d, "users"),
+        analytics.read_table(s, d, "accounts")), dimensions.APPEND_ACCOUNTS_SQL),
 }
 
 

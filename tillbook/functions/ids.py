@@ -1,12 +1,15 @@
-"""Deterministic, collision-free ids for new rows.
-
-New rows get ``base + position``, where ``base`` is the largest id already
-used and ``position`` the row's place in key order.  The position is found
-without a global sort: rows are hashed into buckets, numbered within their
-bucket by a window partitioned on the bucket, and each bucket is shifted by
-the running total of the bucket sizes before it (one small aggregate whose
-row count is the bucket count).  Rerunning on the same input gives the same
-ids, so merges and imports are repeatable.
+"""Ids for new rows.
+
+``assign_ids`` numbers new rows ``base + 1 .. base + n`` in the order of a
+natural key without a global sort on one task: rows are range-partitioned
+on the key (so partition i holds smaller keys than partition i + 1),
+numbered within their partition by a window on the partition, and each
+partition is shifted by the running total of the sizes before it (one small
+aggregate whose row count is the partition count).  Rerunning on the same
+input gives the same ids.
+
+``content_id`` derives an id from a natural key instead, so that batch jobs,
+streams and restarts that create the same row agree on its id.
 """
 
 from __future__ import annotations
@@ -29,7 +32,7 @@ def max_id(*frames_and_cols: tuple[DataFrame, str]) -> int:
 
 def assign_ids(df: DataFrame, key_cols: Sequence[str], base: int,
                id_col: str = "id", buckets: int | None = None) -> DataFrame:
-    """Number the rows of ``df`` as ``base + 1 .. base + n`` by key order.
+    """Number the rows of ``df`` as ``base + 1 .. base + n`` in key order.
 
     ``key_cols`` must identify rows uniquely for the numbering to be
     deterministic.
@@ -37,9 +40,9 @@ def assign_ids(df: DataFrame, key_cols: Sequence[str], base: int,
     spark = df.sparkSession
     n_buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
     keys = [F.col(c) for c in key_cols]
-    keyed = (df.withColumn("_bucket", F.pmod(F.xxhash64(*keys), F.lit(n_buckets)))
-               .withColumn("_pos", F.row_number().over(
-                   Window.partitionBy("_bucket").orderBy(*keys))))
+    ranged = df.repartitionByRange(n_buckets, *keys).withColumn("_bucket", F.spark_partition_id())
+    keyed = ranged.withColumn("_pos", F.row_number().over(
+        Window.partitionBy("_bucket").orderBy(*keys)))
     sizes = keyed.groupBy("_bucket").agg(F.max("_pos").alias("_size"))
     offsets = sizes.select(
         "_bucket",

@@ -155,3 +155,32 @@ select user_id, category_id, amount, period, start_date, end_date, count(*) as c
 from ledger_budget_rules
 group by user_id, category_id, amount, period, start_date, end_date having count(*) >= 2
 """
+
+BUDGET_VARIANCE_HISTORY_SQL = """
+with r as (
+  select id as rule_id, user_id, category_id, amount, period, start_date,
+         least(coalesce(end_date, date '2024-06-28'), date '2024-06-28') as span_end
+  from ledger_budget_rules where period in ('weekly', 'monthly', 'yearly')),
+p as (
+  select r.*, unnest(case period
+      when 'weekly' then generate_series(date_trunc('week', start_date)::timestamp,
+                                         date_trunc('week', span_end)::timestamp, interval 7 day)
+      when 'monthly' then generate_series(date_trunc('month', start_date)::timestamp,
+                                          date_trunc('month', span_end)::timestamp, interval 1 month)
+      else generate_series(date_trunc('year', start_date)::timestamp,
+                           date_trunc('year', span_end)::timestamp, interval 1 year) end)::date as period_start
+  from r where start_date <= span_end),
+q as (
+  select *, case period when 'weekly' then period_start + interval 7 day
+                        when 'monthly' then period_start + interval 1 month
+                        else period_start + interval 1 year end as period_end
+  from p)
+select q.rule_id, q.period_start, coalesce(sum(t.amount), 0) as actual_amount,
+       coalesce(sum(t.amount), 0) - q.amount as variance,
+       case when coalesce(sum(t.amount), 0) - q.amount > 0 then 'over_budget' else 'under_budget' end as status
+from q left join ledger_transactions t
+  on t.user_id = q.user_id and t.category_id = q.category_id and t.type = 'expense'
+ and t.date >= q.start_date and t.date <= q.span_end
+ and t.date >= q.period_start and t.date < q.period_end
+group by q.rule_id, q.period_start, q.amount
+"""

@@ -167,3 +167,34 @@ def opened_account_rows(statuses: DataFrame) -> DataFrame:
                     .select(F.col("account_id").alias("id"), "user_id", "name", "type", "balance",
                             "currency", "description", "created_at",
                             F.col("created_at").alias("updated_at")))
+
+
+# DuckDB statements of the same results over the stored tables, used as test oracles.
+
+REGISTER_USERS_SQL = r"""
+with r as (select distinct on (request_id) * from user_signups order by request_id),
+v as (
+  select *, coalesce(regexp_full_match(email, '[^@\s]+@[^@\s]+\.[^@\s]+')
+                     and first_name is not null and length(first_name) > 0
+                     and last_name is not null and length(last_name) > 0, false) as valid,
+         email in (select email from ledger_users) as taken
+  from r),
+k as (select request_id, row_number() over (partition by email order by requested_at, request_id) as n
+      from v where valid and not taken)
+select v.request_id, v.email,
+       case when not v.valid then 'invalid' when v.taken then 'exists'
+            when k.n = 1 then 'registered' else 'duplicate' end as status
+from v left join k on k.request_id = v.request_id
+"""
+
+APPEND_ACCOUNTS_SQL = """
+with r as (select distinct on (request_id) * from account_openings order by request_id),
+m as (select r.*, user_id in (select id from ledger_users) as ok from r),
+base as (select coalesce(max(id), 0) as b from ledger_accounts)
+select request_id, case when ok then 'opened' else 'rejected' end as status,
+       case when ok then (select b from base) + row_number() over (partition by ok order by request_id) end
+         as account_id,
+       user_id, name, type, balance, currency, description,
+       case when ok then requested_at end as created_at
+from m
+"""

@@ -66,3 +66,30 @@ def category_tree_rollup(transactions: DataFrame, categories: DataFrame) -> Data
                        (F.col("own_spend") + sum_or_zero(F.col("below"))).cast("decimal(28,2)")
                        .alias("subtree_spend"),
                        F.coalesce("ancestors", F.lit(0).cast("bigint")).alias("ancestors")))
+
+
+# DuckDB statement of the same result over the stored tables, used as a test oracle.
+
+CATEGORY_TREE_ROLLUP_SQL = """
+with recursive edges as (
+  select c.id as category_id, c.parent_id as ancestor_id
+  from ledger_categories c join ledger_categories p on p.id = c.parent_id and p.user_id = c.user_id
+  where c.id <> c.parent_id),
+anc(category_id, ancestor_id) as (
+  select category_id, ancestor_id from edges
+  union
+  select a.category_id, e.ancestor_id from anc a join edges e on e.category_id = a.ancestor_id
+  where e.ancestor_id <> a.category_id),
+own as (
+  select c.id as category_id, c.user_id, coalesce(sum(t.amount), 0) as own_spend
+  from ledger_categories c
+  left join ledger_transactions t on t.category_id = c.id and t.user_id = c.user_id and t.type = 'expense'
+  group by c.id, c.user_id),
+below as (select a.ancestor_id as category_id, sum(o.own_spend) as below
+          from anc a join own o on o.category_id = a.category_id group by a.ancestor_id),
+depth as (select category_id, count(*) as ancestors from anc group by category_id)
+select own.category_id, own.user_id, own.own_spend, own.own_spend + coalesce(below.below, 0) as subtree_spend,
+       coalesce(depth.ancestors, 0) as ancestors
+from own left join below on below.category_id = own.category_id
+left join depth on depth.category_id = own.category_id
+"""

@@ -148,3 +148,18 @@ from (select user_id, amount, unnest(list_distinct(tags)) as tag
 where tag is not null
 group by user_id, tag
 """
+
+TRANSACTION_STATEMENT_SQL = """
+select user_id, position, id, strftime(date, '%Y-%m-%d') as date, description,
+       '$' || amount::varchar as amount, type
+from (select *, row_number() over (partition by user_id
+                                   order by date desc, created_at desc, id desc) as position
+      from ledger_transactions)
+where position <= 100
+"""
+
+# Profiles of the users named by signup emails or by account-request owners.
+REQUESTED_PROFILES_SQL = """
+select id, email, first_name, last_name, created_at from ledger_users
+where id in (select user_id from account_openings) or email in (select email from user_signups)
+"""

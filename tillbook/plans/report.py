@@ -138,3 +138,50 @@ def monthly_digest_job(spark: SparkSession, data_dir: str, month=DIGEST_MONTH) -
 
 
 __all__ = ["spending_report", "write_report_json", "monthly_digest", "write_table"]
+
+
+# DuckDB statement of the month digest (month 2024-06) over the stored tables,
+# used as a test oracle.
+
+MONTHLY_DIGEST_SQL = """
+with m as (
+  select user_id, sum(amount) filter (where type = 'income') as inc,
+         sum(amount) filter (where type = 'expense') as exp
+  from ledger_transactions where date between date '2024-06-01' and date '2024-06-30' group by user_id),
+cs as (
+  select t.user_id, t.category_id, c.name, sum(t.amount) as s
+  from ledger_transactions t join ledger_categories c on c.id = t.category_id and c.user_id = t.user_id
+  where t.type = 'expense' and t.date between date '2024-06-01' and date '2024-06-30'
+  group by t.user_id, t.category_id, c.name),
+top as (select user_id, name from (
+          select *, row_number() over (partition by user_id order by s desc, category_id) as n from cs)
+        where n = 1),
+r as (
+  select r.*, case r.period when 'weekly' then date '2024-06-24' when 'monthly' then date '2024-06-01'
+                            when 'yearly' then date '2024-01-01' end as ps
+  from ledger_budget_rules r join ledger_categories c on c.id = r.category_id and c.user_id = r.user_id),
+a as (
+  select r.id, r.user_id, r.amount, coalesce(sum(t.amount), 0) as actual
+  from r left join ledger_transactions t
+    on t.user_id = r.user_id and t.category_id = r.category_id and t.type = 'expense'
+   and r.ps is not null and t.date >= greatest(r.start_date, r.ps)
+   and (r.end_date is null or t.date <= r.end_date)
+  group by r.id, r.user_id, r.amount),
+over as (select user_id, count(*) as n from a where actual - amount > 0 group by user_id),
+mm as (
+  select t.user_id, t.category_id, date_trunc('month', t.date) as month, sum(t.amount)::double as total
+  from ledger_transactions t join ledger_categories c on c.id = t.category_id and c.user_id = t.user_id
+  where t.type = 'expense' and t.date >= date '2023-07-01' and t.date <= date '2024-06-30'
+  group by t.user_id, t.category_id, date_trunc('month', t.date)),
+b as (select user_id, category_id, avg(total) as av, stddev_samp(total) as sd
+      from mm group by user_id, category_id having count(*) >= 2),
+cur as (select user_id, category_id, sum(amount)::double as cur from ledger_transactions
+        where type = 'expense' and date >= date '2024-06-01' and date <= date '2024-06-30'
+        group by user_id, category_id),
+flag as (select b.user_id, count(*) as n from b join cur on cur.user_id = b.user_id and cur.category_id = b.category_id
+         where cur > av + 2 * sd group by b.user_id)
+select u.id as user_id, coalesce(m.inc, 0) as income, coalesce(m.exp, 0) as expenses,
+       top.name as top_category, coalesce(over.n, 0) as rules_over, coalesce(flag.n, 0) as flagged
+from ledger_users u left join m on m.user_id = u.id left join top on top.user_id = u.id
+left join over on over.user_id = u.id left join flag on flag.user_id = u.id
+"""

@@ -105,3 +105,14 @@ def ledger_row_counts(ledger: Ledger) -> DataFrame:
     for part in parts[1:]:
         out = out.unionByName(part)
     return out
+
+
+# DuckDB statement of the row counts over the stored tables, used as a test oracle.
+
+LEDGER_ROW_COUNTS_SQL = """
+select 'users' as table_name, count(*) as rows from ledger_users
+union all select 'accounts', count(*) from ledger_accounts
+union all select 'categories', count(*) from ledger_categories
+union all select 'transactions', count(*) from ledger_transactions
+union all select 'budget_rules', count(*) from ledger_budget_rules
+"""
