@@ -52,8 +52,8 @@ def with_category_ids(keys: DataFrame, id_col: str = "id") -> DataFrame:
 
 
 def auto_categorize(transactions: DataFrame, categories: DataFrame,
-                    rules: Sequence[tuple[str, Sequence[str]]] = DEFAULT_KEYWORD_RULES
-                    ) -> tuple[DataFrame, DataFrame]:
+                    rules: Sequence[tuple[str, Sequence[str]]] = DEFAULT_KEYWORD_RULES,
+                    candidates: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
     """Plan the re-filing of ``Other`` transactions.
 
     Returns ``(moved, created)``: one row per moved transaction (``id,
@@ -61,8 +61,11 @@ def auto_categorize(transactions: DataFrame, categories: DataFrame,
     expense categories to create, with ids derived from ``(user_id, label)``
     so that batch and streaming runs create the same ids.
     Income rows may move to expense categories; their type stays.
+    ``candidates`` may be passed when already computed (and stored) by the
+    caller.
     """
-    candidates = other_candidates(transactions, categories, rules)
+    if candidates is None:
+        candidates = other_candidates(transactions, categories, rules)
     found, missing = label_targets(candidates, categories)
     created = with_category_ids(
         missing.withColumn("name", F.col("label")).withColumn("type", F.lit("expense")),

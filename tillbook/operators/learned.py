@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.dates import add_months, month_end, month_start, to_date
 from tillbook.functions.text import normalized_name
+from tillbook.session import checkpoint_root
 
 OTHER = "Other"
 SMOOTHING = 1.0
@@ -48,12 +49,18 @@ def labelled_expenses(transactions: DataFrame, categories: DataFrame) -> tuple[D
 
 
 def train_naive_bayes(training: DataFrame, alpha: float = SMOOTHING) -> dict[str, DataFrame]:
-    """Token weights, per-label constants and the vocabulary size of a text model."""
+    """Token weights and per-label constants of a text model.
+
+    The count tables (one row per label and token, one per label) are
+    checkpointed into the session's checkpoint folder, so the training rows
+    are tokenized once however often the model is used.
+    """
+    checkpoint_root(training.sparkSession)
     tokens = training.select("label", F.explode(description_tokens(F.col("description"))).alias("token"))
-    pair_counts = tokens.groupBy("label", "token").agg(F.count(F.lit(1)).alias("n"))
+    pair_counts = tokens.groupBy("label", "token").agg(F.count(F.lit(1)).alias("n")).checkpoint()
     vocab = pair_counts.select("token").distinct().agg(F.count(F.lit(1)).alias("v"))
     label_tokens = pair_counts.groupBy("label").agg(F.sum("n").alias("label_tokens"))
-    docs = training.groupBy("label").agg(F.count(F.lit(1)).alias("docs"))
+    docs = training.groupBy("label").agg(F.count(F.lit(1)).alias("docs")).checkpoint()
     total_docs = docs.agg(F.sum("docs").alias("total")).scalar()
     v = vocab.scalar()
     labels = (docs.join(label_tokens, "label", "left")

@@ -99,14 +99,19 @@ def auto_categorize(spark: SparkSession, data_dir: str, out_dir: str | None = No
                     changed_at=None) -> DataFrame:
     """Re-file ``Other`` transactions by keyword; return the moved rows.
 
-    Writes the new categories version first, then the moved-rows report and
-    the new transactions version in which only moved rows change
-    ``category_id`` and ``updated_at``.
+    Stores the labelled candidates first (so matching runs once), then
+    writes the new categories version, the moved-rows report and the new
+    transactions version in which only moved rows change ``category_id`` and
+    ``updated_at``.
     """
     out = out_dir or work_dir(spark, "auto_categorize")
     ledger = read_ledger(spark, data_dir)
     now = _now(changed_at)
-    moved, created = categorize.auto_categorize(ledger.transactions, ledger.categories)
+    write_table(categorize.other_candidates(ledger.transactions, ledger.categories),
+                f"{out}/candidates")
+    candidates = read_written(spark, f"{out}/candidates")
+    moved, created = categorize.auto_categorize(ledger.transactions, ledger.categories,
+                                                candidates=candidates)
     check_fresh_ids(created, "id", ledger.categories)
     created = created.withColumn("created_at", now).withColumn("updated_at", now)
     write_table(ledger.categories.unionByName(created.select(*ledger.categories.columns)),
