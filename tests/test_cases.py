@@ -350,3 +350,21 @@ def test_content_ids_are_stable_and_high(spark):
     df = spark.createDataFrame([(1, "a"), (1, "a"), (2, "a")], "u bigint, n string")
     ids = [r["id"] for r in df.select(content_id("u", "n").alias("id")).collect()]
     assert ids[0] == ids[1] != ids[2] and all(i >= CONTENT_ID_FLAG for i in ids)
+
+
+def test_generated_ledger_is_consistent(spark, small_dir):
+    from tillbook.operators.generate import generate_ledger
+    from tillbook.sources.ledger import read_table
+    users = read_table(spark, small_dir, "users")
+    tables = generate_ledger(users, seed=7, transactions_per_user=40)
+    tx, acc, cats = tables["transactions"], tables["accounts"], tables["categories"]
+    assert tx.count() == 40 * users.count()
+    assert tx.join(acc.select(F.col("id").alias("account_id"), F.col("user_id").alias("o")), "account_id")\
+             .filter(F.col("o") == F.col("user_id")).count() == tx.count()
+    assert tx.join(cats.select(F.col("id").alias("category_id"), F.col("user_id").alias("o"),
+                               F.col("type").alias("ct")), "category_id")\
+             .filter((F.col("o") == F.col("user_id")) & (F.col("ct") == F.col("type"))).count() == tx.count()
+    again = generate_ledger(users, seed=7, transactions_per_user=40)["transactions"]
+    assert sorted(map(tuple, again.drop("created_at", "updated_at").collect())) == \
+        sorted(map(tuple, tx.drop("created_at", "updated_at").collect()))
+    assert tx.filter(F.col("description").isNull()).count() == 0

@@ -22,6 +22,20 @@ ACCOUNT_TYPES = ("checking", "savings", "credit", "investment")
 # Monthly budget base per expense category; each rule draws 0.7 to 1.3 times it.
 BUDGET_BASES = (("Groceries", 800), ("Shopping", 500), ("Utilities", 400), ("Restaurants", 400),
                 ("Transportation", 300), ("Healthcare", 300), ("Entertainment", 200), ("Gas", 200))
+# Made-up merchant names per category for generated descriptions; other
+# categories get "<category> Transaction".
+MERCHANTS = {
+    "Groceries": ("Corner Supermarket", "Green Grocery", "Farmers Market"),
+    "Transportation": ("City Bus Pass", "Airport Taxi", "Regional Train"),
+    "Entertainment": ("Cinema Tickets", "Concert Hall", "Streaming Plan"),
+    "Utilities": ("Electric Company", "Water Works", "Internet Provider"),
+    "Healthcare": ("Night Pharmacy", "Family Doctor", "Dental Clinic"),
+    "Shopping": ("Online Store", "Outlet Retail", "Book Shop"),
+    "Restaurants": ("Harbour Cafe", "Pizza Corner", "Noodle Bar"),
+    "Gas": ("Highway Fuel Stop", "Petrol Station", "Gas Station North"),
+    "Insurance": ("Car Insurance", "Home Policy", "Travel Cover"),
+    "Salary": ("Monthly Payroll",),
+}
 EXPENSE_SHARE = 0.8
 HISTORY_DAYS = 180
 
@@ -87,9 +101,15 @@ def generate_ledger(users: DataFrame, seed: int = 42, transactions_per_user: int
                .when(F.col("name") == "Salary", _money(2000, 8000, u_amt))
                .otherwise(_money(50, 2000, u_amt)))
     rows = assign_ids(rows, ["user_id", "k"], 0)
+    choices = F.create_map(*[x for name, names in MERCHANTS.items()
+                             for x in (F.lit(name), F.array(*[F.lit(m) for m in names]))])
+    options = F.try_element_at(choices, F.col("name"))
+    pick = F.floor(uniform(seed, "merchant", uid, F.col("k")) * F.size(options)).cast("int") + 1
+    description = F.coalesce(F.try_element_at(options, pick),
+                             F.concat(F.col("name"), F.lit(" Transaction")))
     transactions = rows.select(
         "id", "user_id", "account_id", "category_id", amount.alias("amount"), "type",
-        F.concat(F.col("name"), F.lit(" Transaction")).alias("description"), "date",
+        description.alias("description"), "date",
         F.lit(None).cast("array<string>").alias("tags"),
         F.col("date").cast("timestamp").alias("created_at"),
         F.col("date").cast("timestamp").alias("updated_at"))

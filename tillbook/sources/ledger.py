@@ -116,3 +116,31 @@ union all select 'categories', count(*) from ledger_categories
 union all select 'transactions', count(*) from ledger_transactions
 union all select 'budget_rules', count(*) from ledger_budget_rules
 """
+
+
+def read_ledger_jdbc(spark: SparkSession, url: str, properties: dict[str, str],
+                     partitions: int = 64, table_prefix: str = "") -> Ledger:
+    """Scan the five tables from a live database over JDBC, split on ``id``.
+
+    Each table is read in ``partitions`` parallel range queries on its
+    ``id`` column, between bounds taken from a ``min``/``max`` query pushed
+    to the database, then checked against the declared schema.  The
+    database names the tables ``users``, ``accounts``, ``categories``,
+    ``transactions`` and ``budget_rules`` (optionally prefixed).
+    """
+    tables = {}
+    for logical, (_, schema) in schemas.LEDGER_TABLES.items():
+        name = f"{table_prefix}{logical}"
+        bounds = spark.read.jdbc(
+            url, f"(select min(id) as lo, max(id) as hi from {name}) bounds",
+            properties=properties).first()
+        lo, hi = (bounds["lo"], bounds["hi"]) if bounds else (None, None)
+        if lo is None:
+            df = spark.read.jdbc(url, name, properties=properties)
+        else:
+            df = spark.read.jdbc(url, name, column="id", lowerBound=int(lo), upperBound=int(hi) + 1,
+                                 numPartitions=partitions, properties=properties)
+        typed = df.select(*[F.col(f.name).cast(f.dataType).alias(f.name)
+                            if f.name in df.columns else F.col(f.name) for f in schema.fields])
+        tables[logical] = conform(typed, schema, name)
+    return Ledger(**tables)
