@@ -72,11 +72,22 @@ def content_id(*cols: str) -> F.Column:
 
 
 def check_fresh_ids(new: DataFrame, id_col: str, existing: DataFrame, existing_col: str = "id") -> None:
-    """Fail when new ids repeat or collide with existing ones (one aggregate pass)."""
-    ids = new.select(F.col(id_col).alias("_id"), F.lit(1).alias("_new"))
-    old = existing.select(F.col(existing_col).alias("_id"), F.lit(0).alias("_new"))
-    clashes = (ids.unionByName(old).groupBy("_id")
-                  .agg(F.sum("_new").alias("n_new"), F.count(F.lit(1)).alias("n"))
-                  .filter((F.col("n_new") > 0) & (F.col("n") > 1)))
-    if not clashes.isEmpty():
-        raise ValueError(f"new ids in {id_col} collide with each other or with existing ids")
+    """Fail when new content-derived ids repeat or collide with existing ids.
+
+    Repeats are found with an aggregate over the new ids only.  Collisions
+    are found by probing the existing ids with a semi-join against the
+    distinct new ids; since content ids all lie in [2^62, 2^63), the probe
+    first keeps existing ids in that range, a filter Parquet answers from
+    row-group statistics, so tables numbered by counters are barely read.
+    """
+    ids = new.select(F.col(id_col).alias("_id"))
+    repeated = ids.groupBy("_id").count().filter(F.col("count") > 1)
+    if not repeated.isEmpty():
+        raise ValueError(f"new ids in {id_col} repeat")
+    below = ids.filter(F.col("_id") < F.lit(CONTENT_ID_FLAG))
+    if not below.isEmpty():
+        raise ValueError(f"new ids in {id_col} are outside the content-id range")
+    old = (existing.select(F.col(existing_col).alias("_id"))
+                   .filter(F.col("_id") >= F.lit(CONTENT_ID_FLAG)))
+    if not old.join(ids.distinct(), "_id", "left_semi").isEmpty():
+        raise ValueError(f"new ids in {id_col} collide with existing ids")

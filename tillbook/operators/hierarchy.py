@@ -1,9 +1,9 @@
 """Roll category spend up the ``parent_id`` tree.
 
-The ancestor relation is built by repeated joins of the pair table with the
-edge table (transitive closure): each round extends every known pair by one
-edge and stops when a round adds no new pair.  Cycles end because the pair
-set is finite and deduplicated.  The pair
+The ancestor relation is the transitive closure of the parent edges, built
+by joining the pair table with itself (path doubling) until a round adds no
+new pair.  It always ends: the pair set is finite, deduplicated and only
+grows.  Cycles add no pair twice.  The pair
 table is checkpointed into the session's checkpoint folder every round so
 the plan does not grow with the depth of the tree.
 """
@@ -16,9 +16,6 @@ from pyspark.sql import functions as F
 from tillbook.functions.money import money_sum, sum_or_zero
 from tillbook.session import checkpoint_root
 
-MAX_ROUNDS = 64
-
-
 def ancestor_pairs(categories: DataFrame) -> DataFrame:
     """All (category_id, ancestor_id) pairs, a category never its own ancestor."""
     spark = categories.sparkSession
@@ -30,21 +27,22 @@ def ancestor_pairs(categories: DataFrame) -> DataFrame:
                        .select("category_id", F.col("parent_id").alias("ancestor_id"))
                        .filter(F.col("category_id") != F.col("ancestor_id"))
                        .distinct())
-    edges = edges.checkpoint()
-    pairs, known = edges, edges.count()
-    for _ in range(MAX_ROUNDS):
+    pairs = edges.checkpoint()
+    known = pairs.count()
+    while True:
+        # Join the pair table with itself: every round doubles the path
+        # length covered, so a chain of depth d needs about log2(d) rounds.
         longer = (pairs.alias("p")
-                  .join(edges.alias("e"), F.col("p.ancestor_id") == F.col("e.category_id"))
+                  .join(pairs.alias("q"), F.col("p.ancestor_id") == F.col("q.category_id"))
                   .select(F.col("p.category_id").alias("category_id"),
-                          F.col("e.ancestor_id").alias("ancestor_id"))
+                          F.col("q.ancestor_id").alias("ancestor_id"))
                   .filter(F.col("category_id") != F.col("ancestor_id")))
         grown = pairs.unionByName(longer).distinct().checkpoint()
         size = grown.count()
         pairs = grown
         if size == known:
-            break
+            return pairs
         known = size
-    return pairs
 
 
 def category_tree_rollup(transactions: DataFrame, categories: DataFrame) -> DataFrame:
