@@ -131,3 +131,19 @@ select user_id, type, lower(trim(name)) as normalized_name, count(*) as categori
 from ledger_categories
 group by user_id, type, lower(trim(name)) having count(*) >= 2
 """
+
+# The moved transactions, with the id of a target category that had to be
+# created left null (it is content-derived on the Spark side).
+AUTO_CATEGORIZE_SQL = f"""
+with m as (select * from ({MATCH_KEYWORDS_SQL})),
+cand as (
+  select t.id, t.user_id, t.category_id as old_category_id, m.matched_category as label
+  from ledger_transactions t
+  join ledger_categories c on c.id = t.category_id and c.user_id = t.user_id and c.name = 'Other'
+  join m on m.id = t.id
+  where m.matched_category is not null),
+targets as (select user_id, name as label, min(id) as new_category_id
+            from ledger_categories where type = 'expense' group by user_id, name)
+select cand.id, cand.user_id, cand.old_category_id, targets.new_category_id, cand.label as new_category
+from cand left join targets on targets.user_id = cand.user_id and targets.label = cand.label
+"""

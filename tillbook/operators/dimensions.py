@@ -198,3 +198,43 @@ select request_id, case when ok then 'opened' else 'rejected' end as status,
        case when ok then requested_at end as created_at
 from m
 """
+
+# The merged users with the ids of newly added users left null (they are
+# content-derived on the Spark side).
+UPSERT_USERS_SQL = """
+with q as (
+  select email, arg_max(first_name, (requested_at, request_id)) as first_name,
+         arg_max(last_name, (requested_at, request_id)) as last_name, max(requested_at) as requested_at
+  from user_signups
+  where email is not null and email <> '' and first_name is not null and last_name is not null
+  group by email)
+select u.id, u.email, coalesce(q.first_name, u.first_name) as first_name,
+       case when q.email is not null then q.last_name else u.last_name end as last_name,
+       u.created_at, coalesce(q.requested_at, u.updated_at) as updated_at
+from ledger_users u left join q on q.email = u.email
+union all
+select null as id, q.email, q.first_name, q.last_name, q.requested_at as created_at, q.requested_at as updated_at
+from q where q.email not in (select email from ledger_users)
+"""
+
+# The merged categories (default catalogue) with the ids of newly added
+# categories left null.
+UPSERT_CATEGORIES_SQL = """
+with cat(name, type, new_color) as (values
+  ('Groceries', 'expense', '#ff6b6b'), ('Transportation', 'expense', '#4ecdc4'),
+  ('Entertainment', 'expense', '#45b7d1'), ('Utilities', 'expense', '#f9ca24'),
+  ('Healthcare', 'expense', '#6c5ce7'), ('Shopping', 'expense', '#a29bfe'),
+  ('Restaurants', 'expense', '#fd79a8'), ('Gas', 'expense', '#fdcb6e'),
+  ('Insurance', 'expense', '#e17055'), ('Other', 'expense', '#74b9ff'),
+  ('Salary', 'income', '#00b894'), ('Freelance', 'income', '#00cec9'),
+  ('Investment', 'income', '#55a3ff'), ('Gift', 'income', '#ff7675'),
+  ('Other Income', 'income', '#81ecec')),
+wanted as (select u.id as user_id, cat.* from ledger_users u, cat)
+select c.id, c.user_id, c.name, c.type, coalesce(w.new_color, c.color) as color, c.icon, c.parent_id
+from ledger_categories c left join wanted w on w.user_id = c.user_id and w.name = c.name and w.type = c.type
+union all
+select null, w.user_id, w.name, w.type, w.new_color, null, null
+from wanted w
+where not exists (select 1 from ledger_categories c
+                  where c.user_id = w.user_id and c.name = w.name and c.type = w.type)
+"""
