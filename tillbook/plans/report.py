@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.dates import month_end, to_date
 from tillbook.operators import anomalies, budgets, cashflow, trends
-from tillbook.plans.io import write_table
 from tillbook.session import work_dir
 from tillbook.sources.ledger import Ledger, read_ledger
 
@@ -137,7 +136,7 @@ def monthly_digest_job(spark: SparkSession, data_dir: str, month=DIGEST_MONTH) -
     return monthly_digest(read_ledger(spark, data_dir), month)
 
 
-__all__ = ["spending_report", "write_report_json", "monthly_digest", "write_table"]
+__all__ = ["spending_report", "write_report_json", "monthly_digest"]
 
 
 # DuckDB statement of the month digest (month 2024-06) over the stored tables,
