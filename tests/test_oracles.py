@@ -29,6 +29,7 @@ CASES = {
     "overall_spending_trend": (analytics.overall_spending_trend, trends.OVERALL_SPENDING_TREND_SQL),
     "category_spend_history": (analytics.category_spend_history, trends.CATEGORY_SPEND_HISTORY_SQL),
     "category_baseline": (analytics.category_baseline, anomalies.CATEGORY_BASELINE_SQL),
+    "unusual_spending": (analytics.unusual_spending, anomalies.UNUSUAL_SPENDING_SQL),
     "unusual_spending_365": (lambda s, d: analytics.unusual_spending(s, d, days=365),
                              anomalies.UNUSUAL_SPENDING_365_SQL),
     "budget_variance": (analytics.budget_variance, budgets.BUDGET_VARIANCE_SQL),

@@ -122,3 +122,6 @@ z as (select b.user_id, b.category_id, c.name as category, a as average_monthly,
       where cur > a + 2 * s)
 select *, row_number() over (partition by user_id order by z_score desc, category_id) as rank from z
 """
+
+# The same flags with the default 30-day lookback (rows from 2024-05-29).
+UNUSUAL_SPENDING_SQL = UNUSUAL_SPENDING_365_SQL.replace("date '2023-06-29'", "date '2024-05-29'")
