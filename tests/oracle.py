@@ -6,7 +6,6 @@ import datetime as dt
 import decimal
 import math
 import os
-from collections import Counter
 
 import duckdb
 
@@ -46,23 +45,36 @@ def _norm(value, digits: int):
     return value
 
 
-def normalize(names: list[str], rows, columns: list[str], digits: int) -> Counter:
+def normalize(names: list[str], rows, columns: list[str], digits: int) -> list[tuple]:
     index = [names.index(c) for c in columns]
-    return Counter(tuple(_norm(row[i], digits) for i in index) for row in rows)
+    return [tuple(_norm(row[i], digits) for i in index) for row in rows]
 
 
-def assert_same(df, data_dir: str, sql: str, digits: int = 6) -> int:
-    """Assert the Spark DataFrame and the SQL give the same multiset of rows."""
+def _sort_key(row):
+    return tuple((0, round(v, 3)) if isinstance(v, float) else (1, str(v)) for v in row)
+
+
+def _close(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-6)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b))
+    return a == b
+
+
+def assert_same(df, data_dir: str, sql: str, digits: int = 9) -> int:
+    """Assert the Spark DataFrame and the SQL give the same multiset of rows.
+
+    Rows are paired after sorting; doubles compare within a relative 1e-9.
+    """
     columns = df.columns
     spark_rows = [tuple(r) for r in df.collect()]
     names, sql_rows = duckdb_rows(data_dir, sql)
     missing = [c for c in columns if c not in names]
     assert not missing, f"SQL lacks columns {missing}"
-    left = normalize(columns, spark_rows, columns, digits)
-    right = normalize(names, sql_rows, columns, digits)
-    only_spark = left - right
-    only_sql = right - left
-    assert not only_spark and not only_sql, (
-        f"{sum(only_spark.values())} rows only in Spark, e.g. {list(only_spark)[:3]}; "
-        f"{sum(only_sql.values())} rows only in SQL, e.g. {list(only_sql)[:3]}")
+    left = sorted(normalize(columns, spark_rows, columns, digits), key=_sort_key)
+    right = sorted(normalize(names, sql_rows, columns, digits), key=_sort_key)
+    assert len(left) == len(right), f"{len(left)} rows in Spark, {len(right)} in SQL"
+    bad = [(a, b) for a, b in zip(left, right) if not _close(a, b)]
+    assert not bad, f"{len(bad)} rows differ, e.g. {bad[:3]}"
     return len(spark_rows)
