@@ -368,3 +368,32 @@ def test_generated_ledger_is_consistent(spark, small_dir):
     assert sorted(map(tuple, again.drop("created_at", "updated_at").collect())) == \
         sorted(map(tuple, tx.drop("created_at", "updated_at").collect()))
     assert tx.filter(F.col("description").isNull()).count() == 0
+
+
+def test_report_sections_equal_their_operators(spark, small_dir):
+    from tillbook.operators import anomalies as an
+    from tillbook.plans.report import spending_report
+    from tillbook.sources.ledger import read_ledger
+    ledger = read_ledger(spark, small_dir)
+    tx, cats = ledger.transactions, ledger.categories
+    rep = spending_report(ledger, days=365)
+
+    def approx_rows(df):
+        return sorted(tuple(round(v, 6) if isinstance(v, float) else v for v in r) for r in df.collect())
+
+    unusual = rep.select("user_id", F.explode("unusual_spending").alias("u")).select(
+        "user_id", "u.category", "u.z_score", "u.current_monthly")
+    assert approx_rows(unusual) == approx_rows(
+        an.unusual_spending(tx, cats, days=365).select("user_id", "category", "z_score", "current_monthly"))
+    rules = rep.select("user_id", F.explode("budget_variance").alias("b")).select(
+        "user_id", "b.rule_id", "b.actual_amount", "b.status")
+    assert approx_rows(rules) == approx_rows(
+        budgets.budget_variance(ledger.budget_rules, tx, cats).select("user_id", "rule_id", "actual_amount", "status"))
+    months = rep.select("user_id", F.explode("income_vs_expenses.monthly_data").alias("m")).select(
+        "user_id", "m.month", "m.income", "m.expense", "m.savings_rate")
+    assert approx_rows(months) == approx_rows(
+        cashflow.monthly_cashflow(tx).select("user_id", "month", "income", "expense", "savings_rate"))
+    slopes = rep.select("user_id", F.explode("spending_trends.trends").alias("category", "t")).select(
+        "user_id", "category", "t.trend", "t.total")
+    assert approx_rows(slopes) == approx_rows(
+        trends.category_trend_stats(trends.monthly_category_spend(tx, cats)).select("user_id", "category", "trend", "total"))

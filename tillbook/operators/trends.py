@@ -2,10 +2,10 @@
 
 Transactions are summed per user, category and month before the category
 join.  The zero-filled grid pairs a user's observed months with the category
-names the user spent on in the window; it is joined on ``user_id`` over
-already aggregated rows, so its size is months x names per user, which is
-the result itself.  Slopes come from ``regr_slope`` with x the 0-based
-position of the month among the user's observed months.
+names the user spent on in the window; its size is months x names per user,
+which is the result itself.  Slopes come from ``regr_slope`` with x the
+0-based position of the month among the user's observed months, found with
+a window rather than a self-join so every query scans transactions once.
 """
 
 from __future__ import annotations
@@ -31,7 +31,10 @@ def monthly_category_spend(transactions: DataFrame, categories: DataFrame,
     """Zero-filled grid of monthly expense by category name since ``as_of - months``.
 
     Categories of equal name merge whatever their type; months without any
-    expense are absent, not zero.
+    expense are absent, not zero.  The grid is built from one aggregate: each
+    user's (month, name, amount) cells are gathered into one row (at most
+    months x names cells, the size of that user's grid) and expanded with two
+    ``explode`` calls, so the transactions are scanned once.
     """
     since = add_months(to_date(as_of), -months)
     sums = (transactions.filter((F.col("type") == "expense") & (F.col("date") >= F.lit(since)))
@@ -40,21 +43,24 @@ def monthly_category_spend(transactions: DataFrame, categories: DataFrame,
     named = (sums.join(_own_categories(categories), ["user_id", "category_id"])
                  .groupBy("user_id", "month", F.col("category_name").alias("category"))
                  .agg(money_sum(F.col("amount")).alias("amount")))
-    months_seen = named.select("user_id", "month").distinct()
-    names_seen = named.select("user_id", "category").distinct()
-    grid = months_seen.join(names_seen, "user_id")
-    return (grid.join(named, ["user_id", "month", "category"], "left")
-                .select("user_id", "month", "category",
-                        sum_or_zero(F.col("amount")).alias("amount")))
-
-
-def _with_month_index(grid: DataFrame) -> DataFrame:
-    """Attach x = 0, 1, 2, ... over each user's observed months."""
-    months = grid.select("user_id", "month").distinct()
-    indexed = months.withColumn(
-        "x", (F.row_number().over(Window.partitionBy("user_id").orderBy("month")) - 1)
-        .cast("double"))
-    return grid.join(indexed, ["user_id", "month"])
+    cells = named.groupBy("user_id").agg(
+        F.collect_list(F.struct("month", "category", "amount")).alias("cells"))
+    lookup = F.map_from_entries(F.transform(
+        "cells", lambda c: F.struct(F.struct(c["month"], c["category"]), c["amount"])))
+    by_user = cells.select(
+        "user_id",
+        F.array_sort(F.array_distinct(F.transform("cells", lambda c: c["month"]))).alias("months"),
+        F.array_distinct(F.transform("cells", lambda c: c["category"])).alias("names"),
+        lookup.alias("lookup"))
+    grid = (by_user.select("user_id", F.explode("months").alias("month"), "names", "lookup")
+                   .select("user_id", "month", F.explode("names").alias("category"), "lookup"))
+    amount = F.try_element_at(F.col("lookup"), F.struct(F.col("month"), F.col("category")))
+    return grid.select("user_id", "month", "category", sum_or_zero(amount).alias("amount"))
+
+
+def _month_index() -> F.Column:
+    """x = 0, 1, 2, ... over each user's observed months."""
+    return (F.dense_rank().over(Window.partitionBy("user_id").orderBy("month")) - 1).cast("double")
 
 
 def category_trend_stats(grid: DataFrame) -> DataFrame:
@@ -62,7 +68,7 @@ def category_trend_stats(grid: DataFrame) -> DataFrame:
 
     Users with a single observed month give no rows.
     """
-    indexed = _with_month_index(grid)
+    indexed = grid.withColumn("x", _month_index())
     y = F.col("amount").cast("double")
     stats = indexed.groupBy("user_id", "category").agg(
         F.regr_slope(y, F.col("x")).alias("trend"),
@@ -77,7 +83,7 @@ def category_trend_stats(grid: DataFrame) -> DataFrame:
 def overall_spending_trend(grid: DataFrame) -> DataFrame:
     """Per user: slope and mean of monthly totals, and the number of months."""
     totals = grid.groupBy("user_id", "month").agg(F.sum(F.col("amount").cast("double")).alias("total"))
-    indexed = _with_month_index(totals)
+    indexed = totals.withColumn("x", _month_index())
     return indexed.groupBy("user_id").agg(
         F.coalesce(F.regr_slope(F.col("total"), F.col("x")), F.lit(0.0)).alias("overall_trend"),
         F.avg("total").alias("avg_monthly_total"),

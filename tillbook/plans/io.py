@@ -26,6 +26,17 @@ def read_written(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def stage(df: DataFrame, folder: str) -> DataFrame:
+    """Write an intermediate table once and read it back.
+
+    Used where several parts of one job consume the same reduced table: the
+    inputs behind it are then scanned once, and the lineage is cut at the
+    written table.
+    """
+    df.write.mode("overwrite").option("compression", COMPRESSION).parquet(folder)
+    return df.sparkSession.read.parquet(folder)
+
+
 def new_version_id() -> str:
     return uuid.uuid4().hex
 

@@ -14,8 +14,9 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillbook.functions.dates import month_end, to_date
+from tillbook.functions.dates import add_months, month_end, month_start, to_date, week_start
 from tillbook.operators import anomalies, budgets, cashflow, trends
+from tillbook.plans.io import new_version_id, stage
 from tillbook.session import work_dir
 from tillbook.sources.ledger import Ledger, read_ledger
 
@@ -23,6 +24,25 @@ AS_OF = dt.date(2024, 6, 28)
 DIGEST_MONTH = dt.date(2024, 6, 1)
 
 
+def daily_facts(transactions: DataFrame, since) -> DataFrame:
+    """Transactions reduced to one row per user, category, type and day from ``since``.
+
+    Every report section only sums amounts by user, category, type and some
+    calendar period, so they all give the same answers on these daily sums
+    as on the raw rows, which are then scanned once for the whole report.
+    """
+    return (transactions.filter(F.col("date") >= F.lit(since))
+                        .groupBy("user_id", "category_id", "type", "date")
+                        .agg(F.sum("amount").cast("decimal(28,2)").alias("amount")))
+
+
+def _report_since(as_of, days: int, trend_months: int, cashflow_months: int):
+    as_of = to_date(as_of)
+    return min(as_of - dt.timedelta(days=days), month_start(as_of),
+               add_months(as_of, -trend_months), add_months(as_of, -cashflow_months),
+               week_start(as_of), as_of.replace(month=1, day=1))
+
+
 def _sorted_list(df: DataFrame, order_col: str, fields: list[str], name: str) -> DataFrame:
     item = F.struct(F.col(order_col).alias("_order"), *[F.col(f) for f in fields])
     return (df.groupBy("user_id")
@@ -32,8 +52,16 @@ def _sorted_list(df: DataFrame, order_col: str, fields: list[str], name: str) ->
 
 def spending_report(ledger: Ledger, as_of=AS_OF, days: int = 30, trend_months: int = 6,
                     cashflow_months: int = 12, generated_at=None) -> DataFrame:
-    """One report row per user with anomalies, trends, budgets and cash flow."""
-    tx, cats = ledger.transactions, ledger.categories
+    """One report row per user with anomalies, trends, budgets and cash flow.
+
+    The sections read daily sums of the transactions (``daily_facts``),
+    staged once under the session's checkpoint folder.
+    """
+    since = _report_since(as_of, days, trend_months, cashflow_months)
+    spark = ledger.transactions.sparkSession
+    tx = stage(daily_facts(ledger.transactions, since),
+               work_dir(spark, "staging", "report_facts", new_version_id()))
+    cats = ledger.categories
     unusual = _sorted_list(
         anomalies.unusual_spending(tx, cats, as_of, days), "rank",
         ["category", "average_monthly", "current_monthly", "z_score", "excess_amount"],
@@ -103,7 +131,11 @@ def monthly_digest(ledger: Ledger, month=DIGEST_MONTH) -> DataFrame:
     """Month totals, top expense category, rules over budget and flagged categories."""
     first = to_date(month).replace(day=1)
     last = month_end(first)
-    tx, cats = ledger.transactions, ledger.categories
+    since = min(last - dt.timedelta(days=365), week_start(last), last.replace(month=1, day=1))
+    spark = ledger.transactions.sparkSession
+    tx = stage(daily_facts(ledger.transactions, since),
+               work_dir(spark, "staging", "digest_facts", new_version_id()))
+    cats = ledger.categories
     in_month = tx.filter((F.col("date") >= F.lit(first)) & (F.col("date") <= F.lit(last)))
     totals = in_month.groupBy("user_id").agg(
         F.sum(F.when(F.col("type") == "income", F.col("amount"))).alias("income"),
