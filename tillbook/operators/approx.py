@@ -52,5 +52,5 @@ def approx_top_merchants(transactions: DataFrame, share: float = HEAVY_HITTER_SH
     """Merchants holding at least ``share`` of all expense rows, with their counts."""
     rows = _expense_merchants(transactions)
     counts = rows.groupBy("merchant").agg(F.count(F.lit(1)).alias("est_transactions"))
-    total = rows.agg(F.count(F.lit(1))).scalar()
+    total = counts.agg(F.sum("est_transactions")).scalar()
     return counts.filter(F.col("est_transactions") >= total * F.lit(share))

@@ -150,22 +150,21 @@ def top_categories(forecast: DataFrame, k: int = 10) -> DataFrame:
 def biggest_movers(forecast: DataFrame) -> DataFrame:
     """Per user, the largest rise ('riser') and the largest fall ('faller').
 
-    Ties go to the higher current spend, then the smaller category id.
+    Ties go to the higher current spend, then the smaller category id.  Both
+    come from one aggregate over the forecast rows (``max_by``/``min_by``
+    skip rows whose ordering key is null).
     """
-    cols = ["user_id", "category_id", "category_name", "change_percent", "current_spend"]
-    by_user = Window.partitionBy("user_id")
-    riser = (forecast.filter(F.col("change_percent") > 0)
-                     .withColumn("_n", F.row_number().over(by_user.orderBy(
-                         F.col("change_percent").desc(), F.col("current_spend").desc(),
-                         F.col("category_id").asc())))
-                     .filter(F.col("_n") == 1).select(*cols).withColumn("kind", F.lit("riser")))
-    faller = (forecast.filter(F.col("change_percent") < 0)
-                      .withColumn("_n", F.row_number().over(by_user.orderBy(
-                          F.col("change_percent").asc(), F.col("current_spend").desc(),
-                          F.col("category_id").asc())))
-                      .filter(F.col("_n") == 1).select(*cols).withColumn("kind", F.lit("faller")))
-    return riser.unionByName(faller).select(
-        "user_id", "kind", "category_id", "category_name", "change_percent", "current_spend")
+    row = F.struct("category_id", "category_name", "change_percent", "current_spend")
+    change, current, cat = F.col("change_percent"), F.col("current_spend"), F.col("category_id")
+    picked = forecast.groupBy("user_id").agg(
+        F.max_by(row, F.when(change > 0, F.struct(change, current, -cat))).alias("riser"),
+        F.min_by(row, F.when(change < 0, F.struct(change, -current, cat))).alias("faller"))
+    both = picked.select("user_id", F.explode(F.array(
+        F.struct(F.lit("riser").alias("kind"), F.col("riser").alias("r")),
+        F.struct(F.lit("faller").alias("kind"), F.col("faller").alias("r")))).alias("m"))
+    return (both.filter(F.col("m.r").isNotNull())
+                .select("user_id", F.col("m.kind").alias("kind"), "m.r.category_id", "m.r.category_name",
+                        "m.r.change_percent", "m.r.current_spend"))
 
 
 def trend_direction_counts(forecast: DataFrame) -> DataFrame:

@@ -94,20 +94,23 @@ def category_spend_history(transactions: DataFrame, categories: DataFrame) -> Da
     """Full-history monthly expense per category id with gap months at zero.
 
     Each category spans its first to last month with spend; ``cumulative``
-    is the running sum over that span.
+    is the running sum over that span.  A category's monthly sums (one per
+    month with spend) are gathered into one row and expanded over the span,
+    so transactions are scanned once.
     """
     sums = (transactions.filter(F.col("type") == "expense")
                         .groupBy("user_id", "category_id", F.trunc("date", "month").alias("month"))
                         .agg(money_sum(F.col("amount")).alias("amount")))
     owned = sums.join(_own_categories(categories).select("user_id", "category_id"),
-                      ["user_id", "category_id"])
+                      ["user_id", "category_id"], "left_semi")
     spans = owned.groupBy("user_id", "category_id").agg(
-        F.min("month").alias("first"), F.max("month").alias("last"))
-    spine = spans.select(
-        "user_id", "category_id",
+        F.min("month").alias("first"), F.max("month").alias("last"),
+        F.map_from_entries(F.collect_list(F.struct("month", "amount"))).alias("lookup"))
+    filled = spans.select(
+        "user_id", "category_id", "lookup",
         F.explode(F.sequence("first", "last", F.expr("interval 1 month"))).alias("month"))
-    filled = (spine.join(owned, ["user_id", "category_id", "month"], "left")
-                   .withColumn("amount", sum_or_zero(F.col("amount"))))
+    filled = filled.select("user_id", "category_id", "month",
+                           sum_or_zero(F.try_element_at(F.col("lookup"), F.col("month"))).alias("amount"))
     running = (Window.partitionBy("category_id").orderBy("month")
                .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     return filled.select("user_id", "category_id", "month", "amount",
