@@ -78,7 +78,9 @@ def train_naive_bayes(training: DataFrame, alpha: float = SMOOTHING) -> dict[str
 def score_naive_bayes(model: dict[str, DataFrame], docs: DataFrame) -> DataFrame:
     """Best label and its posterior probability for each (id, description)."""
     labels, weights = model["labels"], model["weights"]
-    toks = docs.select("id", description_tokens(F.col("description")).alias("tokens"))
+    # Tokens of the scored descriptions are checkpointed: several branches
+    # below read them, and the descriptions are then tokenized once.
+    toks = docs.select("id", description_tokens(F.col("description")).alias("tokens")).checkpoint()
     sizes = toks.select("id", F.size("tokens").cast("double").alias("k"))
     exploded = toks.select("id", F.explode("tokens").alias("token"))
     matched = (exploded.join(weights, "token")
