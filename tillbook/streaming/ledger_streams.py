@@ -21,7 +21,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tillbook.functions.dates import BUDGET_PERIOD_UNITS, budget_unit, trunc_by
 from tillbook.functions.money import money_sum, sum_or_zero
 from tillbook.operators import categorize, dimensions, summary
-from tillbook.plans.io import write_table
+from tillbook.plans.io import read_pointer, write_pointer, write_table
 from tillbook.plans.maintenance import import_statement_batch
 
 # A row is late when stored more than this many days after the start of its date.
@@ -80,14 +80,65 @@ def start_daily_category_spend(transactions: DataFrame, out: str, checkpoint: st
     return _start(transactions, "daily_category_spend", checkpoint, handle, trigger_once)
 
 
-def daily_category_totals(spark: SparkSession, out: str) -> DataFrame:
-    """The current totals table: per-batch parts summed per key."""
-    parts = spark.read.parquet(f"{out}/parts")
-    return parts.groupBy("user_id", "category_id", "date").agg(
+_DAILY_KEYS = ["user_id", "category_id", "date"]
+
+
+def _daily_sums(parts: DataFrame) -> DataFrame:
+    return parts.groupBy(*_DAILY_KEYS).agg(
         money_sum(F.col("amount")).alias("amount"),
         F.sum("transactions").cast("bigint").alias("transactions"))
 
 
+def _parts_since_compaction(spark: SparkSession, out: str) -> tuple[DataFrame | None, DataFrame | None]:
+    """(compacted totals or None, per-batch parts written after them or None)."""
+    try:
+        upto = int(read_pointer(spark, f"{out}/compacted"))
+    except (FileNotFoundError, AnalysisException):
+        upto = -1
+    base = spark.read.parquet(f"{out}/compacted/upto={upto}") if upto >= 0 else None
+    parts = _read_batches(spark, f"{out}/parts")
+    if parts is not None:
+        parts = parts.filter(F.col("batch_id") > upto).drop("batch_id")
+    return base, parts
+
+
+def daily_category_totals(spark: SparkSession, out: str) -> DataFrame:
+    """The current totals table: the last compaction plus the parts written since."""
+    base, parts = _parts_since_compaction(spark, out)
+    pieces = [p for p in (base, parts) if p is not None]
+    if not pieces:
+        raise FileNotFoundError(f"no totals under {out}")
+    union = pieces[0]
+    for piece in pieces[1:]:
+        union = union.unionByName(piece)
+    return _daily_sums(union)
+
+
+def compact_daily_category_spend(spark: SparkSession, out: str) -> int:
+    """Fold every part written so far into one compacted table; return its last batch id.
+
+    The compacted table is written as a new version (``compacted/upto=N``)
+    and only then published through a pointer, so readers always see either
+    the previous or the new compaction, each with the parts after it.
+    Parts are kept; removing compacted parts is left to the storage's own
+    retention rules.
+    """
+    parts = _read_batches(spark, f"{out}/parts")
+    if parts is None:
+        return -1
+    upto = parts.agg(F.max("batch_id")).first()[0]
+    base, _ = _parts_since_compaction(spark, out)
+    try:
+        done = int(read_pointer(spark, f"{out}/compacted"))
+    except (FileNotFoundError, AnalysisException):
+        done = -1
+    fresh = parts.filter((F.col("batch_id") > done) & (F.col("batch_id") <= upto)).drop("batch_id")
+    union = fresh if base is None else base.unionByName(fresh)
+    write_table(_daily_sums(union), f"{out}/compacted/upto={upto}")
+    write_pointer(spark, f"{out}/compacted", str(upto))
+    return int(upto)
+
+
 # ------------------------------------------------------------ financial summary
 
 def start_financial_summary(transactions: DataFrame, out: str, checkpoint: str,
