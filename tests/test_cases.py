@@ -397,3 +397,42 @@ def test_report_sections_equal_their_operators(spark, small_dir):
         "user_id", "category", "t.trend", "t.total")
     assert approx_rows(slopes) == approx_rows(
         trends.category_trend_stats(trends.monthly_category_spend(tx, cats)).select("user_id", "category", "trend", "total"))
+
+
+def test_import_appends_into_a_ledger_folder(spark, small_dir, scratch_dir):
+    from tillbook.plans import maintenance
+    from tillbook.sources.ledger import read_ledger, read_table, table_path
+    ledger_dir = f"{scratch_dir}/ledger"
+    for logical, df in read_ledger(spark, small_dir).tables().items():
+        stored = {"users": "ledger_users", "accounts": "ledger_accounts", "categories": "ledger_categories",
+                  "transactions": "ledger_transactions", "budget_rules": "ledger_budget_rules"}[logical]
+        df.write.parquet(table_path(ledger_dir, stored))
+    for name in ("bank_export_files", "bank_export_lines"):
+        spark.read.parquet(table_path(small_dir, name)).write.parquet(table_path(ledger_dir, name))
+    before = read_ledger(spark, ledger_dir)
+    n_tx, n_cat = before.transactions.count(), before.categories.count()
+    imported = maintenance.import_transactions(spark, ledger_dir, f"{scratch_dir}/out", append_to=ledger_dir)
+    after = read_ledger(spark, ledger_dir)
+    assert after.transactions.count() == n_tx + imported.count()
+    assert after.categories.count() > n_cat
+    assert after.transactions.select("id").distinct().count() == after.transactions.count()
+    assert read_table(spark, ledger_dir, "bank_files").count() > 0
+
+
+def test_importing_twice_into_a_ledger_adds_nothing(spark, small_dir, scratch_dir):
+    from tillbook.plans import maintenance
+    from tillbook.sources.ledger import read_ledger, table_path
+    ledger_dir = f"{scratch_dir}/ledger"
+    names = {"users": "ledger_users", "accounts": "ledger_accounts", "categories": "ledger_categories",
+             "transactions": "ledger_transactions", "budget_rules": "ledger_budget_rules"}
+    for logical, df in read_ledger(spark, small_dir).tables().items():
+        df.write.parquet(table_path(ledger_dir, names[logical]))
+    for name in ("bank_export_files", "bank_export_lines"):
+        spark.read.parquet(table_path(small_dir, name)).write.parquet(table_path(ledger_dir, name))
+    first = maintenance.import_transactions(spark, ledger_dir, f"{scratch_dir}/a", append_to=ledger_dir).count()
+    mid = read_ledger(spark, ledger_dir)
+    counts = (mid.transactions.count(), mid.categories.count())
+    again = maintenance.import_transactions(spark, ledger_dir, f"{scratch_dir}/b", append_to=ledger_dir).count()
+    end = read_ledger(spark, ledger_dir)
+    assert first > 0 and again == 0
+    assert (end.transactions.count(), end.categories.count()) == counts

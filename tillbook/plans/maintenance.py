@@ -17,17 +17,28 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook import schemas
-from tillbook.functions.ids import check_fresh_ids, content_id
+from tillbook.functions.ids import CONTENT_ID_FLAG, check_fresh_ids, content_id
 from tillbook.operators import categorize, dimensions, generate, ingest
 from tillbook.plans.io import (new_version_id, read_pointer, read_written, write_pointer,
                                write_table)
 from tillbook.session import work_dir
 from tillbook.sources.bank_csv import read_bank_csv
-from tillbook.sources.ledger import read_ledger, read_table
+from tillbook.sources.ledger import read_ledger, read_table, table_path
 
 LEDGER_NAMES = ("users", "accounts", "categories", "transactions", "budget_rules")
 
 
+def append_rows(rows: DataFrame, ledger_dir: str, logical: str) -> int:
+    """Append ``rows`` to a ledger table stored as a folder under ``ledger_dir``.
+
+    Only the declared columns are written, in declared order, so the next
+    scan of the ledger reads the appended rows with the others.
+    """
+    stored, schema = schemas.LEDGER_TABLES[logical]
+    return write_table(rows.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields]),
+                       table_path(ledger_dir, stored), mode="append")
+
+
 def _now(value) -> F.Column:
     return F.current_timestamp() if value is None else F.lit(value).cast("timestamp")
 
@@ -69,6 +80,12 @@ def import_statement_batch(files: DataFrame, lines: DataFrame, categories: DataF
         created.select("id", "user_id", "name", "type"))
     resolved = ingest.resolve_categories(accepted, every)
     rows = resolved.withColumn("id", content_id("file_id", "line_no"))
+    # Records already imported into ``transactions`` (same derived id, same
+    # content) are skipped, so importing a file again adds nothing; any
+    # other row holding one of the new ids is a collision and fails below.
+    same = ["id", "user_id", "account_id", "amount", "type", "date"]
+    done = transactions.filter(F.col("id") >= F.lit(CONTENT_ID_FLAG)).select(*same)
+    rows = rows.join(done, same, "left_anti")
     check_fresh_ids(rows, "id", transactions)
     ledger_rows = rows.select(
         "id", "user_id", "account_id", "category_id", "amount", "type", "description", "date",
@@ -83,13 +100,21 @@ def import_statement_batch(files: DataFrame, lines: DataFrame, categories: DataF
 
 
 def import_transactions(spark: SparkSession, data_dir: str, out_dir: str | None = None,
-                        imported_at=None) -> DataFrame:
-    """Load every uploaded statement; return the imported rows as written."""
+                        imported_at=None, append_to: str | None = None) -> DataFrame:
+    """Load every uploaded statement; return the imported rows as written.
+
+    With ``append_to`` (a ledger folder whose tables are folders, possibly
+    ``data_dir`` itself) the new categories and then the new transactions
+    are also appended to its tables.
+    """
     out = out_dir or work_dir(spark, "import_transactions")
     ledger = read_ledger(spark, data_dir)
     files = read_table(spark, data_dir, "bank_files")
     lines = read_table(spark, data_dir, "bank_lines")
     import_statement_batch(files, lines, ledger.categories, ledger.transactions, out, imported_at)
+    if append_to:
+        append_rows(read_written(spark, f"{out}/new_categories"), append_to, "categories")
+        append_rows(read_written(spark, f"{out}/new_transactions"), append_to, "transactions")
     return read_written(spark, f"{out}/new_transactions").select(
         "file_id", "line_no", "user_id", "account_id", "category_id", "amount", "type",
         "description", "date")
@@ -123,8 +148,13 @@ def auto_categorize(spark: SparkSession, data_dir: str, out_dir: str | None = No
     return moved
 
 
-def register_users(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Bulk-register signups; append registered users; return request statuses."""
+def register_users(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                   append_to: str | None = None) -> DataFrame:
+    """Bulk-register signups; write registered users; return request statuses.
+
+    With ``append_to`` the registered users are also appended to that
+    ledger folder's users table.
+    """
     out = out_dir or work_dir(spark, "register_users")
     users = read_table(spark, data_dir, "users")
     statuses = dimensions.register_users(read_table(spark, data_dir, "signups"), users)
@@ -133,6 +163,8 @@ def register_users(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     new_users = dimensions.registered_user_rows(statuses, users)
     check_fresh_ids(new_users, "id", users)
     write_table(new_users, f"{out}/new_users")
+    if append_to:
+        append_rows(read_written(spark, f"{out}/new_users"), append_to, "users")
     return statuses.select("request_id", "email", "status")
 
 
@@ -159,15 +191,22 @@ def upsert_categories(spark: SparkSession, data_dir: str, out_dir: str | None =
         "id", "user_id", "name", "type", "color", "icon", "parent_id")
 
 
-def append_accounts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Open accounts for known owners; append them; return request statuses."""
+def append_accounts(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                    append_to: str | None = None) -> DataFrame:
+    """Open accounts for known owners; write them; return request statuses.
+
+    With ``append_to`` the opened accounts are also appended to that ledger
+    folder's accounts table.
+    """
     out = out_dir or work_dir(spark, "append_accounts")
     statuses = dimensions.append_accounts(read_table(spark, data_dir, "account_openings"),
                                           read_table(spark, data_dir, "users"),
                                           read_table(spark, data_dir, "accounts"))
     write_table(statuses, f"{out}/statuses")
     statuses = read_written(spark, f"{out}/statuses")
-    write_table(dimensions.opened_account_rows(statuses), f"{out}/new_accounts", mode="overwrite")
+    write_table(dimensions.opened_account_rows(statuses), f"{out}/new_accounts")
+    if append_to:
+        append_rows(read_written(spark, f"{out}/new_accounts"), append_to, "accounts")
     return statuses
 
 
