@@ -89,32 +89,31 @@ def _daily_sums(parts: DataFrame) -> DataFrame:
         F.sum("transactions").cast("bigint").alias("transactions"))
 
 
-def _parts_since_compaction(spark: SparkSession, out: str) -> tuple[DataFrame | None, DataFrame | None]:
-    """(compacted totals or None, per-batch parts written after them or None)."""
+def _compacted_upto(spark: SparkSession, out: str) -> int:
     try:
-        upto = int(read_pointer(spark, f"{out}/compacted"))
+        return int(read_pointer(spark, f"{out}/compacted"))
     except (FileNotFoundError, AnalysisException):
-        upto = -1
-    base = spark.read.parquet(f"{out}/compacted/upto={upto}") if upto >= 0 else None
-    parts = _read_batches(spark, f"{out}/parts")
-    if parts is not None:
-        parts = parts.filter(F.col("batch_id") > upto).drop("batch_id")
-    return base, parts
+        return -1
 
 
-def daily_category_totals(spark: SparkSession, out: str) -> DataFrame:
-    """The current totals table: the last compaction plus the parts written since."""
-    base, parts = _parts_since_compaction(spark, out)
-    pieces = [p for p in (base, parts) if p is not None]
+def _current_parts(spark: SparkSession, out: str) -> DataFrame:
+    """The last compacted version (if any) plus the per-batch parts written after it."""
+    upto = _compacted_upto(spark, out)
+    pieces = []
+    if upto >= 0:
+        pieces.append(spark.read.parquet(f"{out}/compacted/upto={upto}"))
+    parts = _read_batches(spark, f"{out}/parts")
+    if parts is not None:
+        pieces.append(parts.filter(F.col("batch_id") > upto).drop("batch_id"))
     if not pieces:
-        raise FileNotFoundError(f"no totals under {out}")
+        raise FileNotFoundError(f"no parts under {out}")
     union = pieces[0]
     for piece in pieces[1:]:
         union = union.unionByName(piece)
-    return _daily_sums(union)
+    return union
 
 
-def compact_daily_category_spend(spark: SparkSession, out: str) -> int:
+def _compact(spark: SparkSession, out: str, reduce) -> int:
     """Fold every part written so far into one compacted table; return its last batch id.
 
     The compacted table is written as a new version (``compacted/upto=N``)
@@ -126,17 +125,23 @@ def compact_daily_category_spend(spark: SparkSession, out: str) -> int:
     parts = _read_batches(spark, f"{out}/parts")
     if parts is None:
         return -1
-    upto = parts.agg(F.max("batch_id")).first()[0]
-    base, _ = _parts_since_compaction(spark, out)
-    try:
-        done = int(read_pointer(spark, f"{out}/compacted"))
-    except (FileNotFoundError, AnalysisException):
-        done = -1
+    upto = int(parts.agg(F.max("batch_id")).first()[0])
+    done = _compacted_upto(spark, out)
     fresh = parts.filter((F.col("batch_id") > done) & (F.col("batch_id") <= upto)).drop("batch_id")
-    union = fresh if base is None else base.unionByName(fresh)
-    write_table(_daily_sums(union), f"{out}/compacted/upto={upto}")
+    union = fresh if done < 0 else spark.read.parquet(f"{out}/compacted/upto={done}").unionByName(fresh)
+    write_table(reduce(union), f"{out}/compacted/upto={upto}")
     write_pointer(spark, f"{out}/compacted", str(upto))
-    return int(upto)
+    return upto
+
+
+def daily_category_totals(spark: SparkSession, out: str) -> DataFrame:
+    """The current totals table: the last compaction plus the parts written since."""
+    return _daily_sums(_current_parts(spark, out))
+
+
+def compact_daily_category_spend(spark: SparkSession, out: str) -> int:
+    """Compact the daily-spend parts (see ``_compact``)."""
+    return _compact(spark, out, _daily_sums)
 
 
 # ------------------------------------------------------------ financial summary
@@ -154,14 +159,24 @@ def start_financial_summary(transactions: DataFrame, out: str, checkpoint: str,
     return _start(transactions, "financial_summary", checkpoint, handle, trigger_once)
 
 
+def _user_sums(parts: DataFrame) -> DataFrame:
+    return parts.groupBy("user_id").agg(
+        money_sum(F.col("income")).alias("income"),
+        money_sum(F.col("expense")).alias("expense"),
+        money_sum(F.col("net")).alias("net"))
+
+
+def compact_financial_summary(spark: SparkSession, out: str) -> int:
+    """Compact the per-user summary parts (see ``_compact``)."""
+    return _compact(spark, out, _user_sums)
+
+
 def financial_summary_totals(spark: SparkSession, out: str, users: DataFrame,
                              accounts: DataFrame) -> DataFrame:
     """All-time totals of every user from the parts written so far."""
-    parts = spark.read.parquet(f"{out}/parts")
-    totals = parts.groupBy("user_id").agg(
-        money_sum(F.col("income")).alias("total_income"),
-        money_sum(F.col("expense")).alias("total_expenses"),
-        money_sum(F.col("net")).alias("net_income"))
+    totals = _user_sums(_current_parts(spark, out)).select(
+        "user_id", F.col("income").alias("total_income"), F.col("expense").alias("total_expenses"),
+        F.col("net").alias("net_income"))
     return (summary.account_balance(users, accounts).join(totals, "user_id", "left")
             .select("user_id",
                     sum_or_zero(F.col("total_income")).alias("total_income"),
