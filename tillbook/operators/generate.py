@@ -53,7 +53,7 @@ def _money(low: float, high: float, u: F.Column) -> F.Column:
 def generate_ledger(users: DataFrame, seed: int = 42, transactions_per_user: int = 300,
                     today=dt.date(2024, 6, 28)) -> dict[str, DataFrame]:
     """Five consistent ledger tables for the given users."""
-    stamp = F.lit(dt.datetime.combine(today, dt.time())).cast("timestamp")
+    stamp = F.lit(dt.datetime.combine(today, dt.time(), tzinfo=dt.timezone.utc)).cast("timestamp")
     people = users.select("id", "email", "first_name", "last_name").withColumn(
         "created_at", stamp).withColumn("updated_at", stamp)
     uid = F.col("user_id")
@@ -111,8 +111,8 @@ def generate_ledger(users: DataFrame, seed: int = 42, transactions_per_user: int
         "id", "user_id", "account_id", "category_id", amount.alias("amount"), "type",
         description.alias("description"), "date",
         F.lit(None).cast("array<string>").alias("tags"),
-        F.col("date").cast("timestamp").alias("created_at"),
-        F.col("date").cast("timestamp").alias("updated_at"))
+        F.timestamp_seconds(F.unix_date("date").cast("bigint") * 86400).alias("created_at"),
+        F.timestamp_seconds(F.unix_date("date").cast("bigint") * 86400).alias("updated_at"))
 
     bases = F.array(*[F.struct(F.lit(n).alias("name"), F.lit(float(b)).alias("base")) for n, b in BUDGET_BASES])
     rules = (people.select(F.col("id").alias("user_id"), F.explode(bases).alias("b"))

@@ -59,8 +59,14 @@ def _start(stream: DataFrame, name: str, checkpoint: str, handler, trigger_once:
 
 # ---------------------------------------------------------------- daily spend
 
+def utc_midnight(date: F.Column) -> F.Column:
+    """The instant a date starts in UTC, whatever the session time zone."""
+    return F.timestamp_seconds(F.unix_date(date).cast("bigint") * 86400)
+
+
 def is_late(days: int = LATE_AFTER_DAYS) -> F.Column:
-    return F.col("created_at") > F.col("date").cast("timestamp") + F.make_interval(days=F.lit(days))
+    """Stored more than ``days`` days after the start (UTC) of its business date."""
+    return F.col("created_at") > utc_midnight(F.col("date")) + F.make_interval(days=F.lit(days))
 
 
 def start_daily_category_spend(transactions: DataFrame, out: str, checkpoint: str,
