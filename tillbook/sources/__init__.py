@@ -1,0 +1,2 @@
+"""Readers: schema-checked scans of a ledger folder (Parquet or JDBC) and the
+bank-statement line parser."""
