@@ -29,3 +29,12 @@ def test_pages_are_limited_per_user_before_the_shuffle(spark, small_dir):
 def test_no_python_in_the_plan(spark, small_dir, name):
     plan = plan_text(getattr(analytics, name)(spark, small_dir))
     assert "PythonUDF" not in plan and "EvalPython" not in plan
+
+
+@pytest.mark.parametrize("name", ["monthly_category_spend", "category_trend_stats", "overall_spending_trend",
+                                  "category_spend_history", "biggest_movers", "spending_forecast",
+                                  "unusual_spending", "anomaly_history", "forecast_backtest"])
+def test_transactions_are_scanned_once(spark, small_dir, name):
+    plan = plan_text(getattr(analytics, name)(spark, small_dir))
+    scans = [line for line in plan.splitlines() if "Scan parquet" in line and "ledger_transactions" in line]
+    assert len(scans) == 1, scans
