@@ -436,3 +436,16 @@ def test_importing_twice_into_a_ledger_adds_nothing(spark, small_dir, scratch_di
     end = read_ledger(spark, ledger_dir)
     assert first > 0 and again == 0
     assert (end.transactions.count(), end.categories.count()) == counts
+
+
+def test_deep_pages_use_the_salted_path_and_match_a_plain_window(spark, small_dir):
+    from pyspark.sql import Window
+    from tillbook.operators import listing
+    from tillbook.sources.ledger import read_table
+    tx = read_table(spark, small_dir, "transactions")
+    page = listing.page_transactions(tx, limit=30, offset=990)
+    w = Window.partitionBy("user_id").orderBy(F.col("date").desc(), F.col("created_at").desc(), F.col("id").desc())
+    plain = (tx.withColumn("p", F.row_number().over(w))
+               .filter((F.col("p") > 990) & (F.col("p") <= 1020)).select("id", F.col("p").cast("bigint")))
+    assert sorted(map(tuple, page.select("id", "position").collect())) == sorted(map(tuple, plain.collect()))
+    assert page.count() > 0

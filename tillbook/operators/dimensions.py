@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.ids import assign_ids, content_id, max_id
@@ -59,13 +59,16 @@ def register_users(signups: DataFrame, users: DataFrame) -> DataFrame:
     taken = users.select("email", F.lit(True).alias("_taken"))
     marked = (requests.withColumn("_valid", F.coalesce(valid, F.lit(False)))
                       .join(taken, "email", "left"))
-    first = Window.partitionBy("email").orderBy(F.col("requested_at").asc(), F.col("request_id").asc())
+    # The winner per email is an aggregate (partial on the map side), so an
+    # email with very many requests is not sorted in one task.
     fresh = marked.filter(F.col("_valid") & F.col("_taken").isNull())
-    ranked = fresh.withColumn("_n", F.row_number().over(first)).select("request_id", "_n")
-    out = marked.join(ranked, "request_id", "left")
+    winners = (fresh.groupBy("email")
+                    .agg(F.min_by("request_id", F.struct("requested_at", "request_id")).alias("_winner"))
+                    .select(F.col("_winner").alias("request_id"), F.lit(True).alias("_first")))
+    out = marked.join(winners, "request_id", "left")
     status = (F.when(~F.col("_valid"), "invalid")
                .when(F.col("_taken").isNotNull(), "exists")
-               .when(F.col("_n") == 1, "registered")
+               .when(F.col("_first"), "registered")
                .otherwise("duplicate"))
     return out.select("request_id", "email", status.alias("status"), "first_name", "last_name",
                       "requested_at")

@@ -26,6 +26,33 @@ def _newest_first() -> list:
     return [F.col("date").desc(), F.col("created_at").desc(), F.col("id").desc()]
 
 
+# Above this many rows per user, Catalyst's window group limit no longer
+# applies (spark.sql.optimizer.windowGroupLimitThreshold), so the top rows are
+# first cut per (user, salt) and then per user.
+GROUP_LIMIT_THRESHOLD = 1000
+SALTS = 64
+
+
+def top_rows_per_user(df: DataFrame, order: list, n: int, position: str = "position") -> DataFrame:
+    """Rows 1..n of each user in ``order`` (ties must be broken by ``order``), numbered.
+
+    Up to the threshold a ``row_number`` filter is enough: Catalyst limits
+    each user's rows inside every map task before the shuffle.  Beyond it
+    the rows are first limited per (user, salt) with the salt a hash of the
+    row id, then per user, so a user holding a third of all rows is sorted
+    by many tasks.  Both are exact: a user's first n rows are among the
+    first n rows of each of its salts.
+    """
+    by_user = Window.partitionBy("user_id").orderBy(*order)
+    if n <= GROUP_LIMIT_THRESHOLD:
+        return df.withColumn(position, F.row_number().over(by_user)).filter(F.col(position) <= n)
+    salted = df.withColumn("_salt", F.pmod(F.xxhash64("id"), F.lit(SALTS)))
+    by_salt = Window.partitionBy("user_id", "_salt").orderBy(*order)
+    cut = (salted.withColumn("_n", F.row_number().over(by_salt))
+                 .filter(F.col("_n") <= n).drop("_n", "_salt"))
+    return cut.withColumn(position, F.row_number().over(by_user)).filter(F.col(position) <= n)
+
+
 def _key_frame(spark, values, name: str, dtype: str) -> DataFrame | None:
     if values is None:
         return None
@@ -74,9 +101,8 @@ def page_transactions(transactions: DataFrame, limit: int = PAGE_LIMIT, offset:
         raise ValueError(f"limit must be a positive integer, got {limit!r}")
     if not isinstance(offset, int) or offset < 0:
         raise ValueError(f"offset must be a non-negative integer, got {offset!r}")
-    ordered = Window.partitionBy("user_id").orderBy(*_newest_first())
-    ranked = transactions.withColumn("position", F.row_number().over(ordered))
-    return (ranked.filter((F.col("position") <= offset + limit) & (F.col("position") > offset))
+    ranked = top_rows_per_user(transactions, _newest_first(), offset + limit)
+    return (ranked.filter(F.col("position") > offset)
                   .select("user_id", F.col("position").cast("bigint").alias("position"), "id",
                           "account_id", "category_id", "amount", "type", "description", "date",
                           "created_at", "updated_at"))
@@ -84,12 +110,10 @@ def page_transactions(transactions: DataFrame, limit: int = PAGE_LIMIT, offset:
 
 def transaction_statement(transactions: DataFrame, rows: int = STATEMENT_ROWS) -> DataFrame:
     """The latest ``rows`` transactions of every user as statement text."""
-    ordered = Window.partitionBy("user_id").orderBy(*_newest_first())
-    ranked = transactions.withColumn("position", F.row_number().over(ordered))
-    return (ranked.filter(F.col("position") <= rows)
-                  .select("user_id", "position", "id",
-                          F.date_format("date", "yyyy-MM-dd").alias("date"),
-                          "description", dollars_plain(F.col("amount")).alias("amount"), "type"))
+    ranked = top_rows_per_user(transactions, _newest_first(), rows)
+    return ranked.select("user_id", "position", "id",
+                         F.date_format("date", "yyyy-MM-dd").alias("date"),
+                         "description", dollars_plain(F.col("amount")).alias("amount"), "type")
 
 
 def top_merchants(transactions: DataFrame, k: int = TOP_MERCHANTS) -> DataFrame:
