@@ -15,10 +15,14 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.text import merchant
 
-# Relative standard deviation of the distinct-merchant sketch.
-DISTINCT_RSD = 0.01
-# Accuracy of the quantile summaries: rank error at most n / accuracy.
-QUANTILE_ACCURACY = 10000
+# Relative standard deviation of the distinct-merchant sketch: 2% keeps 95%
+# of estimates within 4% and leaves the register array at 4,096 entries
+# (about 3 KB per user and month) for the map-side partial aggregates.
+DISTINCT_RSD = 0.02
+# Accuracy of the quantile summaries: rank error at most n / accuracy, here
+# 0.1% of a group's rows, ten times tighter than needed for a 1% rank bound
+# while keeping each group's summary small.
+QUANTILE_ACCURACY = 1000
 # Share of all expense rows above which a merchant is reported as a heavy hitter.
 HEAVY_HITTER_SHARE = 0.0045
 
