@@ -71,13 +71,6 @@ def forecast_windows(period: str, day) -> tuple[dt.date, dt.date, dt.date]:
     raise ValueError(f"unknown period {period!r}; expected one of {FORECAST_PERIODS}")
 
 
-def lit_date(day) -> Column:
-    return F.lit(to_date(day))
-
-
-def month_of(col: Column | str) -> Column:
-    """First day of the calendar month of a date column."""
-    return F.trunc(F.col(col) if isinstance(col, str) else col, "month")
 
 
 def trunc_by(col: Column, unit: Column) -> Column:
@@ -92,15 +85,3 @@ def budget_unit(period_col: Column) -> Column:
         expr = (F.when(period_col == name, F.lit(unit)) if expr is None
                 else expr.when(period_col == name, F.lit(unit)))
     return expr
-
-
-def next_period(start: Column, unit: Column) -> Column:
-    """Start of the period after the one beginning at ``start``."""
-    return (F.when(unit == "week", F.date_add(start, 7))
-             .when(unit == "month", F.add_months(start, 1))
-             .when(unit == "year", F.add_months(start, 12)))
-
-
-def last_day_or(as_of_col: Column, month_col: Column) -> Column:
-    """Last day of ``month_col``, or ``as_of_col`` when that comes first."""
-    return F.least(F.last_day(month_col), as_of_col)

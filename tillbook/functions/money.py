@@ -22,10 +22,6 @@ def sum_or_zero(col: Column) -> Column:
     return F.coalesce(col, zero())
 
 
-def as_double(col: Column) -> Column:
-    return col.cast("double")
-
-
 def dollars_grouped(value: Column) -> Column:
     """``$1,234.50``: the double rounded half-even on its exact binary value."""
     return F.concat(F.lit("$"), F.format_number(value, 2))
