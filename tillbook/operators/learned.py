@@ -68,10 +68,9 @@ def train_naive_bayes(training: DataFrame, alpha: float = SMOOTHING) -> dict[str
                           (F.log(F.col("docs")) - F.log(total_docs)).alias("log_prior"),
                           F.log(F.lit(alpha) / (F.coalesce("label_tokens", F.lit(0)) + F.lit(alpha) * v))
                           .alias("log_unseen")))
-    weights = (pair_counts.join(label_tokens, "label")
-                          .select("label", "token",
-                                  (F.log(F.col("n") + F.lit(alpha)) - F.log(F.lit(alpha)))
-                                  .alias("bonus")))
+    # Extra log-likelihood of a token seen n times under a label, over an unseen one.
+    weights = pair_counts.select("label", "token",
+                                 (F.log(F.col("n") + F.lit(alpha)) - F.log(F.lit(alpha))).alias("bonus"))
     return {"labels": labels, "weights": weights}
 
 
