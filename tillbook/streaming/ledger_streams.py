@@ -95,23 +95,34 @@ def _daily_sums(parts: DataFrame) -> DataFrame:
         F.sum("transactions").cast("bigint").alias("transactions"))
 
 
-def _compacted_upto(spark: SparkSession, out: str) -> int:
+def _compacted_dir(out: str, name: str) -> str:
+    return f"{out}/compacted" if name == "parts" else f"{out}/{name}_compacted"
+
+
+def _compacted_upto(spark: SparkSession, out: str, name: str = "parts") -> int:
     try:
-        return int(read_pointer(spark, f"{out}/compacted"))
+        return int(read_pointer(spark, _compacted_dir(out, name)))
     except (FileNotFoundError, AnalysisException):
         return -1
 
 
-def _current_parts(spark: SparkSession, out: str) -> DataFrame:
-    """The last compacted version (if any) plus the per-batch parts written after it."""
-    upto = _compacted_upto(spark, out)
+def _current_parts(spark: SparkSession, out: str, name: str = "parts",
+                   before: int | None = None) -> DataFrame | None:
+    """The last compacted version (if any) plus the per-batch parts written after it.
+
+    ``before`` keeps only parts of batches before that id.  Raises when
+    nothing has been written, unless ``before`` is given (then returns None).
+    """
+    upto = _compacted_upto(spark, out, name)
     pieces = []
     if upto >= 0:
-        pieces.append(spark.read.parquet(f"{out}/compacted/upto={upto}"))
-    parts = _read_batches(spark, f"{out}/parts")
+        pieces.append(spark.read.parquet(f"{_compacted_dir(out, name)}/upto={upto}"))
+    parts = _read_batches(spark, f"{out}/{name}", before=before)
     if parts is not None:
         pieces.append(parts.filter(F.col("batch_id") > upto).drop("batch_id"))
     if not pieces:
+        if before is not None:
+            return None
         raise FileNotFoundError(f"no parts under {out}")
     union = pieces[0]
     for piece in pieces[1:]:
@@ -119,7 +130,7 @@ def _current_parts(spark: SparkSession, out: str) -> DataFrame:
     return union
 
 
-def _compact(spark: SparkSession, out: str, reduce) -> int:
+def _compact(spark: SparkSession, out: str, reduce, name: str = "parts") -> int:
     """Fold every part written so far into one compacted table; return its last batch id.
 
     The compacted table is written as a new version (``compacted/upto=N``)
@@ -128,15 +139,16 @@ def _compact(spark: SparkSession, out: str, reduce) -> int:
     Parts are kept; removing compacted parts is left to the storage's own
     retention rules.
     """
-    parts = _read_batches(spark, f"{out}/parts")
+    parts = _read_batches(spark, f"{out}/{name}")
     if parts is None:
         return -1
     upto = int(parts.agg(F.max("batch_id")).first()[0])
-    done = _compacted_upto(spark, out)
+    done = _compacted_upto(spark, out, name)
+    target = _compacted_dir(out, name)
     fresh = parts.filter((F.col("batch_id") > done) & (F.col("batch_id") <= upto)).drop("batch_id")
-    union = fresh if done < 0 else spark.read.parquet(f"{out}/compacted/upto={done}").unionByName(fresh)
-    write_table(reduce(union), f"{out}/compacted/upto={upto}")
-    write_pointer(spark, f"{out}/compacted", str(upto))
+    union = fresh if done < 0 else spark.read.parquet(f"{target}/upto={done}").unionByName(fresh)
+    write_table(reduce(union), f"{target}/upto={upto}")
+    write_pointer(spark, target, str(upto))
     return upto
 
 
@@ -264,13 +276,14 @@ def start_auto_categorize(transactions: DataFrame, categories: DataFrame, out: s
     cols = ["id", "user_id", "name", "type"]
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        earlier = _read_batches(spark, f"{out}/created", before=batch_id)
+        earlier = _current_parts(spark, out, "created", before=batch_id)
         known = categories.select(*cols)
         if earlier is not None:
             known = known.unionByName(earlier.select(*cols))
         moved, created = categorize.auto_categorize(batch, known)
         write_table(created, _batch_dir(f"{out}/created", batch_id))
         write_table(moved, _batch_dir(f"{out}/moved", batch_id))
+        _maybe_compact_created(spark, out, batch_id)
     return _start(transactions, "auto_categorize", checkpoint, handle, trigger_once)
 
 
@@ -278,6 +291,22 @@ def moved_transactions(spark: SparkSession, out: str) -> DataFrame:
     return spark.read.parquet(f"{out}/moved").drop("batch_id")
 
 
+# Every this many batches, the categories created so far are compacted so a
+# batch reads one table plus a few recent parts instead of every batch folder.
+COMPACT_CREATED_EVERY = 4
+
+
+def _maybe_compact_created(spark: SparkSession, out: str, batch_id: int) -> None:
+    """Compact created categories every few batches.
+
+    Safe when a batch is replayed after compaction: created categories have
+    content-derived ids, so a replay finds them already known and recreates
+    nothing, and the moved or imported rows come out the same.
+    """
+    if (batch_id + 1) % COMPACT_CREATED_EVERY == 0:
+        _compact(spark, out, lambda df: df.dropDuplicates(["id"]), "created")
+
+
 # ------------------------------------------------------------ statement import
 
 def start_import_bank_files(files: DataFrame, lines: DataFrame, categories: DataFrame,
@@ -292,7 +321,7 @@ def start_import_bank_files(files: DataFrame, lines: DataFrame, categories: Data
     cols = ["id", "user_id", "name", "type"]
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        earlier = _read_batches(spark, f"{out}/created", before=batch_id)
+        earlier = _current_parts(spark, out, "created", before=batch_id)
         known = categories.select(*cols)
         if earlier is not None:
             known = known.unionByName(earlier.select(*cols))
@@ -300,6 +329,7 @@ def start_import_bank_files(files: DataFrame, lines: DataFrame, categories: Data
         import_statement_batch(batch, lines, known, transactions, target)
         created = spark.read.parquet(f"{target}/new_categories")
         write_table(created, _batch_dir(f"{out}/created", batch_id))
+        _maybe_compact_created(spark, out, batch_id)
     return _start(files, "import_bank_files", checkpoint, handle, trigger_once)
 
 
