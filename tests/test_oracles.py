@@ -16,6 +16,12 @@ CASES = {
     "balance_by_currency": (analytics.balance_by_currency, summary.BALANCE_BY_CURRENCY_SQL),
     "financial_summary": (analytics.financial_summary, summary.FINANCIAL_SUMMARY_SQL),
     "spending_by_category": (analytics.spending_by_category, summary.SPENDING_BY_CATEGORY_SQL),
+    "spending_by_category_q1_2024": (
+        lambda s, d: analytics.spending_by_category(s, d, "2024-01-01", "2024-03-31"),
+        summary.SPENDING_BY_CATEGORY_Q1_2024_SQL),
+    "financial_summary_q1_2024": (
+        lambda s, d: analytics.financial_summary(s, d, "2024-01-01", "2024-03-31"),
+        summary.FINANCIAL_SUMMARY_Q1_2024_SQL),
     "user_activity_overview": (analytics.user_activity_overview, summary.USER_ACTIVITY_OVERVIEW_SQL),
     "period_spend": (analytics.period_spend, forecast.PERIOD_SPEND_SQL),
     "historical_average": (analytics.historical_average, forecast.HISTORICAL_AVERAGE_SQL),

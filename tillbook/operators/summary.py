@@ -172,3 +172,36 @@ select u.id as user_id, count(t.id) as transactions,
 from ledger_users u left join ledger_transactions t on t.user_id = u.id
 group by u.id
 """
+
+# The same two summaries bounded to the first quarter of 2024 (both ends inclusive).
+FINANCIAL_SUMMARY_Q1_2024_SQL = """
+with t as (
+  select user_id,
+         sum(case when type = 'income' then amount end) as inc,
+         sum(case when type = 'expense' then amount end) as exp,
+         sum(case when type = 'income' then amount else -amount end) as net
+  from ledger_transactions where date between date '2024-01-01' and date '2024-03-31'
+  group by user_id),
+b as (select user_id, sum(balance) as bal from ledger_accounts group by user_id)
+select u.id as user_id, coalesce(inc, 0) as total_income, coalesce(exp, 0) as total_expenses,
+       coalesce(net, 0) as net_income, coalesce(bal, 0) as account_balance, 'custom' as period
+from ledger_users u left join t on t.user_id = u.id left join b on b.user_id = u.id
+"""
+
+SPENDING_BY_CATEGORY_Q1_2024_SQL = """
+with s as (
+  select user_id, category_id, sum(amount) as amount
+  from ledger_transactions
+  where type = 'expense' and date between date '2024-01-01' and date '2024-03-31'
+  group by user_id, category_id),
+c as (
+  select c.user_id, c.id as category_id, c.name as category_name, s.amount
+  from ledger_categories c join s on s.user_id = c.user_id and s.category_id = c.id
+  where c.type = 'expense')
+select user_id, category_id, category_name, amount,
+       case when sum(amount) over (partition by user_id) > 0
+            then amount::double / (sum(amount) over (partition by user_id))::double * 100
+            else 0 end as percentage,
+       row_number() over (partition by user_id order by amount desc, category_id) as rank
+from c
+"""
