@@ -137,7 +137,9 @@ def _compact(spark: SparkSession, out: str, reduce, name: str = "parts") -> int:
     and only then published through a pointer, so readers always see either
     the previous or the new compaction, each with the parts after it.
     Parts are kept; removing compacted parts is left to the storage's own
-    retention rules.
+    retention rules.  Run it between micro-batches (from the stream's own
+    batch handler, or while the stream is stopped) so no part is being
+    written while it is read.
     """
     parts = _read_batches(spark, f"{out}/{name}")
     if parts is None:
