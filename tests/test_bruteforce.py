@@ -96,8 +96,9 @@ def test_cleaning_matches_the_rules(spark, request, folder):
         assert have == want, key
 
 
-def test_anomaly_history_equals_monthly_runs(spark, small_dir):
-    ledger = read_ledger(spark, small_dir)
+@pytest.mark.parametrize("folder", ["small_dir", "odd_dir"])
+def test_anomaly_history_equals_monthly_runs(spark, request, folder):
+    ledger = read_ledger(spark, request.getfixturevalue(folder))
     tx, cats = ledger.transactions, ledger.categories
     replay = {(r["month"], r["user_id"], r["category_id"]): r
               for r in history.anomaly_history(tx, cats).collect()}
@@ -114,8 +115,9 @@ def test_anomaly_history_equals_monthly_runs(spark, small_dir):
             assert row["current_monthly"] == pytest.approx(r["current_monthly"])
 
 
-def test_forecast_backtest_equals_monthly_runs(spark, small_dir):
-    ledger = read_ledger(spark, small_dir)
+@pytest.mark.parametrize("folder", ["small_dir", "odd_dir"])
+def test_forecast_backtest_equals_monthly_runs(spark, request, folder):
+    ledger = read_ledger(spark, request.getfixturevalue(folder))
     tx, cats = ledger.transactions, ledger.categories
     replay = {(r["user_id"], r["category_id"], r["month"]): r
               for r in history.forecast_backtest(tx, cats).collect()}
