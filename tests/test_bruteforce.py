@@ -141,8 +141,10 @@ def test_forecast_backtest_equals_monthly_runs(spark, request, folder):
             assert row["actual_spend"] == pytest.approx(r["actual"])
 
 
-def test_import_keeps_every_accepted_record_once(spark, small_dir, scratch_dir):
+@pytest.mark.parametrize("folder", ["small_dir", "odd_dir"])
+def test_import_keeps_every_accepted_record_once(spark, request, folder, scratch_dir):
     from tillbook.plans import maintenance
+    small_dir = request.getfixturevalue(folder)
     imported = maintenance.import_transactions(spark, small_dir, scratch_dir)
     signed = statements.signed_records(spark, small_dir)
     assert imported.count() == signed.count()
