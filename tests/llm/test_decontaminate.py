@@ -41,7 +41,7 @@ def test_equals_comparing_every_window(spark):
     items = [(i, t) for i, t in items if i is not None] + [(94, items[-2][1])]
     frame = spark.createDataFrame([(i, t, 1) for i, t in docs], "doc_id long, text string, row int")
     tests = spark.createDataFrame(items, "item_id long, text string")
-    found = [tuple(r) for r in decontaminate.leaks(frame, tests).collect()]
+    found = [tuple(r) for r in decontaminate.leaks(frame, tests).drop("row").collect()]
     assert sorted(found, key=str) == brute_force(docs, items)
     assert sum(r[2] > 0 for r in found) > 10
 
@@ -49,6 +49,6 @@ def test_equals_comparing_every_window(spark):
 def test_empty_tables(spark):
     docs = spark.createDataFrame([(1, "a b")], "doc_id long, text string")
     items = spark.createDataFrame([(1, "a b")], "item_id long, text string")
-    assert [tuple(r) for r in decontaminate.leaks(docs, items.limit(0)).collect()] == [(1, 2, 0, [])]
+    assert [tuple(r) for r in decontaminate.leaks(docs, items.limit(0)).drop("row").collect()] == [(1, 2, 0, [])]
     assert decontaminate.leaks(docs.limit(0), items).collect() == []
-    assert [tuple(r) for r in decontaminate.leaks(docs, items).collect()] == [(1, 2, 2, ["1"])]
+    assert [tuple(r) for r in decontaminate.leaks(docs, items).drop("row").collect()] == [(1, 2, 2, ["1"])]

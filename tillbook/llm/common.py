@@ -40,6 +40,11 @@ def ascii_lower(text: Column) -> Column:
     return F.translate(text, UPPER, LOWER)
 
 
+def row_key() -> Column:
+    """Tells the rows of ``doc_id`` and ``text`` apart, whichever of them is null or repeated."""
+    return F.concat_ws(":", "doc_id", F.xxhash64("text"))
+
+
 def in_fold(doc_id: Column, folds: int, held_out: int) -> Column:
     """True for ids whose CRC-32 (of the id as text) leaves the remainder ``held_out``."""
     return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % folds == held_out, F.lit(False))

@@ -16,7 +16,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillbook.llm.common import map_rows, read_corpus, staged
+from tillbook.llm.common import map_rows, read_corpus, row_key, staged
 
 #: Words in the window that counts as a leak, and in a fingerprinted gram.
 WINDOW, GRAM = 10, 5
@@ -95,7 +95,7 @@ def item_windows(items: DataFrame, window: int = WINDOW, gram: int = GRAM) -> Da
 
 
 def leaks(docs: DataFrame, items: DataFrame, window: int = WINDOW, gram: int = GRAM) -> DataFrame:
-    """Per row of ``docs``: ``doc_id``, ``n_words``, ``n_hit`` and ``item_ids``.
+    """Per row of ``docs``: ``doc_id``, ``row`` (its ``row_key``), ``n_words``, ``n_hit`` and ``item_ids``.
 
     ``n_hit`` counts the words inside any occurrence of an item's window,
     ``item_ids`` lists the items (as sorted strings) with such a window.  Null
@@ -106,7 +106,7 @@ def leaks(docs: DataFrame, items: DataFrame, window: int = WINDOW, gram: int = G
     # Shorter items need their own grams: at most one size for each length below a window.
     short = sorted(r["size"] for r in tests.filter(F.col("size") < window).select("size").distinct().collect())
     docs = docs.select("doc_id", "text")
-    row = F.concat_ws(":", "doc_id", F.xxhash64("text")).alias("row")
+    row = row_key().alias("row")
 
     def prepare_fingerprints():
         winnower = Winnower(window, gram)
@@ -148,7 +148,7 @@ def leaks(docs: DataFrame, items: DataFrame, window: int = WINDOW, gram: int = G
                     .agg(F.sort_array(F.collect_set("item_id")).alias("item_ids")))
     return (marked.select("doc_id", "row", "n_words")
                   .join(covered.join(sources, "row"), "row", "left")
-                  .select("doc_id", "n_words", F.coalesce("n_hit", F.lit(0)).cast("long").alias("n_hit"),
+                  .select("doc_id", "row", "n_words", F.coalesce("n_hit", F.lit(0)).cast("long").alias("n_hit"),
                           F.coalesce("item_ids", F.array().cast("array<string>")).alias("item_ids")))
 
 

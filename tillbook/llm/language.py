@@ -10,6 +10,7 @@ well as it explains labelled text are rejected.
 from __future__ import annotations
 
 import re
+from collections.abc import Callable
 
 import numpy as np
 import pandas as pd
@@ -173,23 +174,39 @@ def fit(labelled: DataFrame, texts_per_language: int = TEXTS_PER_LANGUAGE) -> La
     counts["gram"] = counts["gram"].to_numpy(np.int64).view(np.uint64)
     models = LanguageModels(languages, counts)
     shared = labelled.sparkSession.sparkContext.broadcast(models)
-    checked = map_rows(sample.filter("held_out").select("text", "language"),
-                       lambda: lambda text, language: [(language, shared.value.cross_entropy(text).tolist())],
-                       "language int, entropy array<double>").toPandas()
+
+    def entropies(texts: DataFrame) -> pd.DataFrame:
+        return map_rows(texts.select("text", "language"),
+                        lambda: lambda text, language: [(language, shared.value.cross_entropy(text).tolist())],
+                        "language int, entropy array<double>").toPandas()
+
+    checked = entropies(sample.filter("held_out"))
+    if not len(checked):  # a handful of texts, none of them held out
+        checked = entropies(sample)
     if len(checked):
         models.calibrate(np.stack(checked["entropy"].to_numpy()), checked["language"].to_numpy())
     return models
 
 
+def detector(spark: SparkSession, models: LanguageModels) -> Callable[[str], Column]:
+    """Function of a text column that gives ``lang_pred``, ``score`` and ``rejected``."""
+    shared = spark.sparkContext.broadcast(models)
+
+    @F.pandas_udf("lang_pred string, score double, rejected boolean")
+    def detect(texts: pd.Series) -> pd.DataFrame:
+        found = [shared.value.identify(None if pd.isna(t) else t) for t in texts]
+        return pd.DataFrame(found, columns=["lang_pred", "score", "rejected"])
+    return detect
+
+
 def identify(docs: DataFrame, models: LanguageModels) -> DataFrame:
     """``doc_id``, ``lang_pred``, ``score`` and ``rejected`` of every row.
 
     Texts that are null or have no letter are ``und`` and rejected.  Ties go to the
     first language by name; repeated rows stay; other columns are ignored.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(models)
-    return map_rows(docs.select("doc_id", "text"), lambda: lambda doc_id, text: [(doc_id, *shared.value.identify(text))],
-                    "doc_id long, lang_pred string, score double, rejected boolean")
+    found = detector(docs.sparkSession, models)("text")
+    return docs.select("doc_id", found.alias("found")).select("doc_id", "found.*")
 
 
 def held_out(doc_id: Column | str = "doc_id") -> Column:

@@ -17,7 +17,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillbook.llm.common import LOWER, UPPER, WORD, read_corpus, staged
+from tillbook.llm.common import LOWER, UPPER, WORD, read_corpus, row_key, staged
 
 
 class Template(NamedTuple):
@@ -84,7 +84,7 @@ def matching_blocks(docs: DataFrame, templates: tuple[Template, ...] = TEMPLATES
     words = F.col("words")
     blocks = F.transform(F.sequence(F.lit(0), F.size(words) - 1, F.lit(half)), lambda s: F.struct(
         s.alias("start"), F.slice(words, s + 1, F.lit(2 * half)).alias("words")))
-    cut = staged(docs.select("doc_id", F.concat_ws(":", "doc_id", F.xxhash64("text")).alias("row"),
+    cut = staged(docs.select("doc_id", row_key().alias("row"),
                              corpus_words(F.col("text")).alias("words"))
                      .select("doc_id", "row", F.size(words).cast("long").alias("n_words"),
                              F.when(F.arrays_overlap(words, rare),
