@@ -122,8 +122,8 @@ class LanguageModels:
     def calibrate(self, entropy: np.ndarray, language: np.ndarray) -> None:
         """Fit the sharpness of the confidence and the limits for rejection to held-out texts.
 
-        A text is rejected beyond 1.5 times the highest cross-entropy of the
-        held-out texts of its language, so text like the labelled one stays;
+        A text is rejected two nats per character beyond the highest cross-entropy
+        of its language's held-out texts, so text like the labelled one stays;
         a language without held-out texts gets the widest limit of the others.
         """
         right, losses = np.arange(len(language)), {}
@@ -132,7 +132,7 @@ class LanguageModels:
             losses[temperature] = -np.log(self._posterior(entropy)[right, language] + 1e-9).mean()
         self.temperature = min(losses, key=losses.get)
         for i in set(language.tolist()):
-            self.limit[i] = 1.5 * entropy[language == i, i].max()
+            self.limit[i] = entropy[language == i, i].max() + 2
         self.limit[np.isinf(self.limit)] = self.limit[np.isfinite(self.limit)].max()
 
     def identify(self, text: str | None) -> tuple[str, float, bool]:
@@ -141,7 +141,8 @@ class LanguageModels:
             return UNKNOWN, 0.0, True
         entropy = self.cross_entropy(text)
         best = int(entropy.argmin())
-        return self.languages[best], float(self._posterior(entropy)[best]), bool(entropy[best] > self.limit[best])
+        limit = self.limit[best] + 8 * len(text) ** -0.5  # a few characters say little
+        return self.languages[best], float(self._posterior(entropy)[best]), bool(entropy[best] > limit)
 
 
 def fit(labelled: DataFrame, texts_per_language: int = TEXTS_PER_LANGUAGE) -> LanguageModels:
