@@ -5,8 +5,10 @@ natural key without a global sort on one task: rows are range-partitioned
 on the key (so partition i holds smaller keys than partition i + 1),
 numbered within their partition by a window on the partition, and each
 partition is shifted by the running total of the sizes before it (one small
-aggregate whose row count is the partition count).  Rerunning on the same
-input gives the same ids.
+aggregate whose row count is the partition count).  Range partitioning samples
+its input anew each time, so the numbered rows are written once, and both the
+sizes and the result are read from there.  Rerunning on the same input gives
+the same ids.
 
 ``content_id`` derives an id from a natural key instead, so that batch jobs,
 streams and restarts that create the same row agree on its id.
@@ -14,11 +16,15 @@ streams and restarts that create the same row agree on its id.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillbook.plans.io import stage
+from tillbook.session import work_dir
+
 
 def max_id(*frames_and_cols: tuple[DataFrame, str]) -> int:
     """Largest id over several (frame, column) pairs; 0 when all are empty."""
@@ -41,8 +47,8 @@ def assign_ids(df: DataFrame, key_cols: Sequence[str], base: int,
     n_buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
     keys = [F.col(c) for c in key_cols]
     ranged = df.repartitionByRange(n_buckets, *keys).withColumn("_bucket", F.spark_partition_id())
-    keyed = ranged.withColumn("_pos", F.row_number().over(
-        Window.partitionBy("_bucket").orderBy(*keys)))
+    keyed = stage(ranged.withColumn("_pos", F.row_number().over(
+        Window.partitionBy("_bucket").orderBy(*keys))), work_dir(spark, "staging", "ids", uuid.uuid4().hex))
     sizes = keyed.groupBy("_bucket").agg(F.max("_pos").alias("_size"))
     offsets = sizes.select(
         "_bucket",
@@ -71,6 +77,17 @@ def content_id(*cols: str) -> F.Column:
     return (hashed.bitwiseAND(F.lit(CONTENT_ID_MASK)).bitwiseOR(F.lit(CONTENT_ID_FLAG))).cast("bigint")
 
 
+def packed_id(high: str, low: str, low_bits: int = 24) -> F.Column:
+    """An id that holds both numbers of a two-part key exactly, so different keys never clash.
+
+    ``low`` must fit into ``low_bits`` bits and ``high`` into what is left of 62.
+    """
+    fits = (F.col(high).between(0, (1 << (62 - low_bits)) - 1) & F.col(low).between(0, (1 << low_bits) - 1))
+    packed = F.lit(CONTENT_ID_FLAG) + F.col(high).cast("bigint") * (1 << low_bits) + F.col(low)
+    return F.when(fits, packed.cast("bigint")).otherwise(
+        F.raise_error(F.lit(f"{high} or {low} is too large for an id")).cast("bigint"))
+
+
 def check_fresh_ids(new: DataFrame, id_col: str, existing: DataFrame, existing_col: str = "id") -> None:
     """Fail when new content-derived ids repeat or collide with existing ids.
 

@@ -19,25 +19,25 @@ from tillbook.functions.ids import assign_ids, content_id, max_id
 
 # A well-formed email: one '@', no white space, a non-empty local part and a
 # domain with a dot that is neither its first nor its last character.
-EMAIL_PATTERN = r"^[^@\s]+@[^@\s]+\.[^@\s]+$"
+EMAIL_PATTERN = r"^[^@\s]+@[^@\s]+\.[^@\s]+\z"
 
 # Standard category catalogue: (name, type, colour).
 DEFAULT_CATALOGUE: tuple[tuple[str, str, str], ...] = (
-    ("Groceries", "expense", "#ff6b6b"),
-    ("Transportation", "expense", "#4ecdc4"),
-    ("Entertainment", "expense", "#45b7d1"),
-    ("Utilities", "expense", "#f9ca24"),
-    ("Healthcare", "expense", "#6c5ce7"),
-    ("Shopping", "expense", "#a29bfe"),
-    ("Restaurants", "expense", "#fd79a8"),
-    ("Gas", "expense", "#fdcb6e"),
-    ("Insurance", "expense", "#e17055"),
-    ("Other", "expense", "#74b9ff"),
-    ("Salary", "income", "#00b894"),
-    ("Freelance", "income", "#00cec9"),
-    ("Investment", "income", "#55a3ff"),
-    ("Gift", "income", "#ff7675"),
-    ("Other Income", "income", "#81ecec"),
+    ("Groceries", "expense", "#2e7d32"),
+    ("Transportation", "expense", "#1565c0"),
+    ("Entertainment", "expense", "#8e24aa"),
+    ("Utilities", "expense", "#ef6c00"),
+    ("Healthcare", "expense", "#c62828"),
+    ("Shopping", "expense", "#00838f"),
+    ("Restaurants", "expense", "#ad1457"),
+    ("Gas", "expense", "#5d4037"),
+    ("Insurance", "expense", "#455a64"),
+    ("Other", "expense", "#757575"),
+    ("Salary", "income", "#1b5e20"),
+    ("Freelance", "income", "#0277bd"),
+    ("Investment", "income", "#4527a0"),
+    ("Gift", "income", "#d84315"),
+    ("Other Income", "income", "#546e7a"),
 )
 
 
@@ -224,14 +224,14 @@ from q where q.email not in (select email from ledger_users)
 # categories left null.
 UPSERT_CATEGORIES_SQL = """
 with cat(name, type, new_color) as (values
-  ('Groceries', 'expense', '#ff6b6b'), ('Transportation', 'expense', '#4ecdc4'),
-  ('Entertainment', 'expense', '#45b7d1'), ('Utilities', 'expense', '#f9ca24'),
-  ('Healthcare', 'expense', '#6c5ce7'), ('Shopping', 'expense', '#a29bfe'),
-  ('Restaurants', 'expense', '#fd79a8'), ('Gas', 'expense', '#fdcb6e'),
-  ('Insurance', 'expense', '#e17055'), ('Other', 'expense', '#74b9ff'),
-  ('Salary', 'income', '#00b894'), ('Freelance', 'income', '#00cec9'),
-  ('Investment', 'income', '#55a3ff'), ('Gift', 'income', '#ff7675'),
-  ('Other Income', 'income', '#81ecec')),
+  ('Groceries', 'expense', '#2e7d32'), ('Transportation', 'expense', '#1565c0'),
+  ('Entertainment', 'expense', '#8e24aa'), ('Utilities', 'expense', '#ef6c00'),
+  ('Healthcare', 'expense', '#c62828'), ('Shopping', 'expense', '#00838f'),
+  ('Restaurants', 'expense', '#ad1457'), ('Gas', 'expense', '#5d4037'),
+  ('Insurance', 'expense', '#455a64'), ('Other', 'expense', '#757575'),
+  ('Salary', 'income', '#1b5e20'), ('Freelance', 'income', '#0277bd'),
+  ('Investment', 'income', '#4527a0'), ('Gift', 'income', '#d84315'),
+  ('Other Income', 'income', '#546e7a')),
 wanted as (select u.id as user_id, cat.* from ledger_users u, cat)
 select c.id, c.user_id, c.name, c.type, coalesce(w.new_color, c.color) as color, c.icon, c.parent_id
 from ledger_categories c left join wanted w on w.user_id = c.user_id and w.name = c.name and w.type = c.type

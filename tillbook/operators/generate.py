@@ -20,20 +20,20 @@ from tillbook.operators.dimensions import DEFAULT_CATALOGUE
 
 ACCOUNT_TYPES = ("checking", "savings", "credit", "investment")
 # Monthly budget base per expense category; each rule draws 0.7 to 1.3 times it.
-BUDGET_BASES = (("Groceries", 800), ("Shopping", 500), ("Utilities", 400), ("Restaurants", 400),
-                ("Transportation", 300), ("Healthcare", 300), ("Entertainment", 200), ("Gas", 200))
+BUDGET_BASES = (("Groceries", 640), ("Utilities", 350), ("Shopping", 280), ("Restaurants", 260),
+                ("Transportation", 180), ("Healthcare", 150), ("Gas", 140), ("Entertainment", 120))
 # Made-up merchant names per category for generated descriptions; other
 # categories get "<category> Transaction".
 MERCHANTS = {
     "Groceries": ("Corner Supermarket", "Green Grocery", "Farmers Market"),
     "Transportation": ("City Bus Pass", "Airport Taxi", "Regional Train"),
     "Entertainment": ("Cinema Tickets", "Concert Hall", "Streaming Plan"),
-    "Utilities": ("Electric Company", "Water Works", "Internet Provider"),
-    "Healthcare": ("Night Pharmacy", "Family Doctor", "Dental Clinic"),
+    "Utilities": ("Northern Power", "Water Works", "Fibre Line"),
+    "Healthcare": ("Night Pharmacy", "Family Doctor", "Smile Dentists"),
     "Shopping": ("Online Store", "Outlet Retail", "Book Shop"),
     "Restaurants": ("Harbour Cafe", "Pizza Corner", "Noodle Bar"),
     "Gas": ("Highway Fuel Stop", "Petrol Station", "Gas Station North"),
-    "Insurance": ("Car Insurance", "Home Policy", "Travel Cover"),
+    "Insurance": ("Motor Policy", "Home Policy", "Travel Cover"),
     "Salary": ("Monthly Payroll",),
 }
 EXPENSE_SHARE = 0.8
@@ -56,11 +56,17 @@ def generate_ledger(users: DataFrame, seed: int = 42, transactions_per_user: int
     stamp = F.lit(dt.datetime.combine(today, dt.time(), tzinfo=dt.timezone.utc)).cast("timestamp")
     people = users.select("id", "email", "first_name", "last_name").withColumn(
         "created_at", stamp).withColumn("updated_at", stamp)
+    # Users are numbered from 0; the ids of all that belongs to them follow from that number.
+    owners = assign_ids(users.select(F.col("id").alias("user_id")), ["user_id"], -1, id_col="owner")
+
+    def numbered(position: F.Column | str, per_user: int) -> F.Column:
+        """Ids 1, 2, 3, ... for ``per_user`` rows of each user, by their position from 0."""
+        place = F.col(position) if isinstance(position, str) else position
+        return (F.col("owner") * per_user + place + 1).cast("bigint")
     uid = F.col("user_id")
 
-    acct = (people.select(F.col("id").alias("user_id"),
-                          F.posexplode(F.array(*[F.lit(t) for t in ACCOUNT_TYPES])).alias("slot", "type")))
-    acct = assign_ids(acct, ["user_id", "slot"], 0)
+    acct = (owners.select("*", F.posexplode(F.array(*[F.lit(t) for t in ACCOUNT_TYPES])).alias("slot", "type"))
+                  .withColumn("id", numbered("slot", len(ACCOUNT_TYPES))))
     balance = F.when(F.col("type") == "credit", _money(-5000, 0, uniform(seed, "credit", uid, F.col("slot")))) \
                .otherwise(_money(100, 50000, uniform(seed, "balance", uid, F.col("slot"))))
     accounts = acct.select("id", "user_id", F.initcap("type").alias("name"), "type",
@@ -70,9 +76,9 @@ def generate_ledger(users: DataFrame, seed: int = 42, transactions_per_user: int
 
     entries = F.array(*[F.struct(F.lit(n).alias("name"), F.lit(t).alias("type"), F.lit(c).alias("color"))
                         for n, t, c in DEFAULT_CATALOGUE])
-    cat = (people.select(F.col("id").alias("user_id"), F.explode(entries).alias("e"))
-                 .select("user_id", "e.name", "e.type", "e.color"))
-    cat = assign_ids(cat, ["user_id", "type", "name"], 0)
+    cat = (owners.select("*", F.posexplode(entries).alias("place", "e"))
+                 .select("user_id", "e.name", "e.type", "e.color",
+                         numbered("place", len(DEFAULT_CATALOGUE)).alias("id")))
     categories = cat.select("id", "user_id", "name", "type", "color",
                             F.lit(None).cast("string").alias("icon"),
                             F.lit(None).cast("bigint").alias("parent_id"),
@@ -83,11 +89,10 @@ def generate_ledger(users: DataFrame, seed: int = 42, transactions_per_user: int
 
     n_exp = sum(1 for _, t, _ in DEFAULT_CATALOGUE if t == "expense")
     n_inc = len(DEFAULT_CATALOGUE) - n_exp
-    rows = people.select(F.col("id").alias("user_id"),
-                         F.explode(F.sequence(F.lit(1), F.lit(transactions_per_user))).alias("k"))
+    rows = owners.select("*", F.explode(F.sequence(F.lit(1), F.lit(transactions_per_user))).alias("k"))
     kind = F.when(uniform(seed, "kind", uid, F.col("k")) < EXPENSE_SHARE, "expense").otherwise("income")
     rows = rows.select(
-        "user_id", "k", kind.alias("type"),
+        "user_id", "k", numbered(F.col("k") - 1, transactions_per_user).alias("id"), kind.alias("type"),
         F.floor(uniform(seed, "account", uid, F.col("k")) * len(ACCOUNT_TYPES)).cast("int").alias("slot"),
         F.date_sub(F.lit(today), F.floor(uniform(seed, "day", uid, F.col("k")) * HISTORY_DAYS).cast("int"))
          .alias("date"))
@@ -100,7 +105,6 @@ def generate_ledger(users: DataFrame, seed: int = 42, transactions_per_user: int
     amount = (F.when(F.col("type") == "expense", _money(5, 500, u_amt))
                .when(F.col("name") == "Salary", _money(2000, 8000, u_amt))
                .otherwise(_money(50, 2000, u_amt)))
-    rows = assign_ids(rows, ["user_id", "k"], 0)
     choices = F.create_map(*[x for name, names in MERCHANTS.items()
                              for x in (F.lit(name), F.array(*[F.lit(m) for m in names]))])
     options = F.try_element_at(choices, F.col("name"))
@@ -115,11 +119,10 @@ def generate_ledger(users: DataFrame, seed: int = 42, transactions_per_user: int
         F.timestamp_seconds(F.unix_date("date").cast("bigint") * 86400).alias("updated_at"))
 
     bases = F.array(*[F.struct(F.lit(n).alias("name"), F.lit(float(b)).alias("base")) for n, b in BUDGET_BASES])
-    rules = (people.select(F.col("id").alias("user_id"), F.explode(bases).alias("b"))
-                   .select("user_id", "b.name", "b.base")
+    rules = (owners.select("*", F.posexplode(bases).alias("place", "b"))
+                   .select("user_id", "b.name", "b.base", numbered("place", len(BUDGET_BASES)).alias("id"))
                    .join(cat.filter(F.col("type") == "expense")
                             .select("user_id", "name", F.col("id").alias("category_id")), ["user_id", "name"]))
-    rules = assign_ids(rules, ["user_id", "name"], 0)
     factor = F.lit(0.7) + uniform(seed, "budget", uid, F.col("category_id")) * F.lit(0.6)
     budget_rules = rules.select(
         "id", "user_id", "category_id",

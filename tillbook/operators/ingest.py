@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillbook.functions.text import strip_ws
 from tillbook.schemas import MONEY
 from tillbook.sources.bank_csv import read_bank_csv
 
@@ -19,9 +20,9 @@ OTHER = "Other"
 
 # yyyy-M-d with one- or two-digit month and day, optionally followed by a
 # space or T and a time of day, which is dropped.
-_DATE = r"^(\d{4}-\d{1,2}-\d{1,2})(?:[ T]\d{1,2}:\d{2}(?::\d{2}(?:\.\d+)?)?)?$"
+_DATE = r"^(\d{4}-\d{1,2}-\d{1,2})(?:[ T](?:[01]?\d|2[0-3]):[0-5]\d(?::[0-5]\d(?:\.\d+)?)?)?\z"
 # Optional sign, digits, optionally a point with one or two digits.
-_AMOUNT = r"^[+-]?\d+(?:\.\d{1,2})?$"
+_AMOUNT = r"^[+-]?\d+(?:\.\d{1,2})?\z"
 
 
 def parse_statement_date(text: F.Column) -> F.Column:
@@ -37,7 +38,7 @@ def clean_bank_rows(records: DataFrame) -> DataFrame:
     """Typed records with ``reason`` null (accepted), 'bad_date' or 'bad_amount'."""
     date = parse_statement_date(F.col("date"))
     amount = parse_statement_amount(F.col("amount"))
-    category = F.when(F.col("category").isNull() | (F.trim(F.col("category")) == ""),
+    category = F.when(F.col("category").isNull() | (strip_ws(F.col("category")) == ""),
                       F.lit(OTHER)).otherwise(F.col("category"))
     typed = records.select(
         "file_id", "line_no", date.alias("date"), amount.alias("amount"),

@@ -29,7 +29,7 @@ SMOOTHING = 1.0
 # Letters and digits form tokens; everything else separates them.
 TOKEN_SPLIT = r"[^\p{L}\p{N}]+"
 # Complete months used by the monthly spend model.
-MODEL_MONTHS = 6
+MONTHLY_DECAY = 0.8
 DEFAULT_AS_OF = dt.date(2024, 6, 28)
 
 
@@ -139,32 +139,33 @@ def monthly_expense_series(transactions: DataFrame, categories: DataFrame, as_of
 
 
 def monthly_spend_model(transactions: DataFrame, categories: DataFrame, as_of=DEFAULT_AS_OF,
-                        months: int = MODEL_MONTHS) -> DataFrame:
+                        decay: float = MONTHLY_DECAY) -> DataFrame:
     """Predicted expense of the month after ``as_of``'s, per expense category.
 
-    The model is the median of the last ``months`` complete months (zeros
-    for months without spend); a month is complete when its last day is on
-    or before ``as_of``.
+    The model is the weighted median of all months up to ``as_of``'s, where a
+    month counts ``decay`` times as much as the one after it and months
+    without spend count as zero.  The running month is scaled up to a whole
+    one and weighs as much as has passed of it.
     """
     as_of = to_date(as_of)
-    last_complete = month_start(as_of) if month_end(as_of) == as_of else add_months(month_start(as_of), -1)
-    first = add_months(last_complete, -(months - 1))
-    target = add_months(month_start(as_of), 1)
-    series = (monthly_expense_series(transactions, categories, as_of)
-              .filter((F.col("month") >= F.lit(first)) & (F.col("month") <= F.lit(last_complete))))
-    spend = series.groupBy("user_id", "category_id").agg(
-        F.collect_list("spent").alias("_spent"))
-    padded = spend.select(
+    current, target = month_start(as_of), add_months(month_start(as_of), 1)
+    passed = as_of.day / month_end(as_of).day
+    age = F.months_between(F.lit(current), F.col("month")).cast("int")
+    running = F.col("month") == F.lit(current)
+    months = monthly_expense_series(transactions, categories, as_of).select(
         "user_id", "category_id",
-        F.concat("_spent", F.array_repeat(F.lit(0.0), F.lit(months) - F.size("_spent")))
-         .alias("_all"))
-    sorted_all = F.array_sort("_all")
-    mid = F.lit(months // 2)
-    if months % 2:
-        med = F.get(sorted_all, mid)
-    else:
-        med = (F.get(sorted_all, mid - 1) + F.get(sorted_all, mid)) / 2.0
-    model = padded.select("user_id", "category_id", med.alias("predicted_spend"))
+        F.struct(F.when(running, F.col("spent") / passed).otherwise(F.col("spent")).alias("spent"),
+                 (F.pow(F.lit(decay), age) * F.when(running, passed).otherwise(1.0)).alias("weight")).alias("_m"))
+    # One entry per month of the history, so the arrays stay short.
+    series = months.groupBy("user_id", "category_id").agg(F.sort_array(F.collect_list("_m")).alias("_months"))
+    every = passed + decay / (1 - decay)
+    seen = F.aggregate("_months", F.lit(0.0), lambda total, m: total + m["weight"])
+    # Months without spend come first in the order of spend.
+    start = F.struct((F.lit(every) - seen).alias("reached"), F.lit(0.0).alias("median"))
+    median = F.aggregate("_months", start, lambda s, m: F.struct(
+        (s["reached"] + m["weight"]).alias("reached"),
+        F.when(s["reached"] < every / 2, m["spent"]).otherwise(s["median"]).alias("median")), lambda s: s["median"])
+    model = series.select("user_id", "category_id", median.alias("predicted_spend"))
     cats = (categories.filter(F.col("type") == "expense")
                       .select("user_id", F.col("id").alias("category_id")))
     return (cats.join(model, ["user_id", "category_id"], "left")

@@ -21,33 +21,25 @@ STATEMENT_ROWS = 100
 TOP_MERCHANTS = 10
 
 
-
 def _newest_first() -> list:
     return [F.col("date").desc(), F.col("created_at").desc(), F.col("id").desc()]
 
 
-# Above this many rows per user, Catalyst's window group limit no longer
-# applies (spark.sql.optimizer.windowGroupLimitThreshold), so the top rows are
-# first cut per (user, salt) and then per user.
-GROUP_LIMIT_THRESHOLD = 1000
+# Hash groups into which each user's rows are first cut.
 SALTS = 64
 
 
 def top_rows_per_user(df: DataFrame, order: list, n: int, position: str = "position") -> DataFrame:
     """Rows 1..n of each user in ``order`` (ties must be broken by ``order``), numbered.
 
-    Up to the threshold a ``row_number`` filter is enough: Catalyst limits
-    each user's rows inside every map task before the shuffle.  Beyond it
-    the rows are first limited per (user, salt) with the salt a hash of the
-    row id, then per user, so a user holding a third of all rows is sorted
-    by many tasks.  Both are exact: a user's first n rows are among the
-    first n rows of each of its salts.
+    The rows are first limited per (user, salt) with the salt a hash of the
+    row id, then per user, so a user holding a third of all rows is sorted by
+    many tasks at any depth.  The cut is exact: a user's first n rows are
+    among the first n rows of each of its salts.
     """
-    by_user = Window.partitionBy("user_id").orderBy(*order)
-    if n <= GROUP_LIMIT_THRESHOLD:
-        return df.withColumn(position, F.row_number().over(by_user)).filter(F.col(position) <= n)
     salted = df.withColumn("_salt", F.pmod(F.xxhash64("id"), F.lit(SALTS)))
     by_salt = Window.partitionBy("user_id", "_salt").orderBy(*order)
+    by_user = Window.partitionBy("user_id").orderBy(*order)
     cut = (salted.withColumn("_n", F.row_number().over(by_salt))
                  .filter(F.col("_n") <= n).drop("_n", "_salt"))
     return cut.withColumn(position, F.row_number().over(by_user)).filter(F.col(position) <= n)

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook import schemas
-from tillbook.functions.ids import CONTENT_ID_FLAG, check_fresh_ids, content_id
+from tillbook.functions.ids import CONTENT_ID_FLAG, check_fresh_ids, packed_id
 from tillbook.operators import categorize, dimensions, generate, ingest
 from tillbook.plans.io import (new_version_id, read_pointer, read_written, write_pointer,
                                write_table)
@@ -57,8 +57,9 @@ def import_statement_batch(files: DataFrame, lines: DataFrame, categories: DataF
 
     Writes, in this order: ``records`` (parsed and typed, the staging
     table), ``rejects`` (file_id, line_no, reason), ``new_categories``
-    (created before any transaction refers to them), ``new_transactions``
-    (ledger columns plus their source file_id and line_no) and
+    (created before any transaction refers to them), ``accepted`` (every
+    accepted record with its category and id), ``new_transactions`` (those not
+    imported before: ledger columns plus their source file_id and line_no) and
     ``file_report`` (accepted and rejected records per file).
     """
     spark = files.sparkSession
@@ -79,7 +80,8 @@ def import_statement_batch(files: DataFrame, lines: DataFrame, categories: DataF
     every = categories.select("id", "user_id", "name", "type").unionByName(
         created.select("id", "user_id", "name", "type"))
     resolved = ingest.resolve_categories(accepted, every)
-    rows = resolved.withColumn("id", content_id("file_id", "line_no"))
+    write_table(resolved.withColumn("id", packed_id("file_id", "line_no")), f"{out}/accepted")
+    rows = read_written(spark, f"{out}/accepted")
     # Records already imported into ``transactions`` (same derived id, same
     # content) are skipped, so importing a file again adds nothing; any
     # other row holding one of the new ids is a collision and fails below.
@@ -101,21 +103,21 @@ def import_statement_batch(files: DataFrame, lines: DataFrame, categories: DataF
 
 def import_transactions(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                         imported_at=None, append_to: str | None = None) -> DataFrame:
-    """Load every uploaded statement; return the imported rows as written.
+    """Load every uploaded statement; return all accepted records, imported now or before.
 
-    With ``append_to`` (a ledger folder whose tables are folders, possibly
-    ``data_dir`` itself) the new categories and then the new transactions
-    are also appended to its tables.
+    The new categories and then the new transactions are appended to the
+    tables of ``append_to``, a ledger folder whose tables are folders (possibly
+    ``data_dir`` itself); by default a ``ledger`` folder under the output folder.
     """
-    out = out_dir or work_dir(spark, "import_transactions")
+    out = out_dir or work_dir(spark, "import_transactions", new_version_id())
     ledger = read_ledger(spark, data_dir)
     files = read_table(spark, data_dir, "bank_files")
     lines = read_table(spark, data_dir, "bank_lines")
     import_statement_batch(files, lines, ledger.categories, ledger.transactions, out, imported_at)
-    if append_to:
-        append_rows(read_written(spark, f"{out}/new_categories"), append_to, "categories")
-        append_rows(read_written(spark, f"{out}/new_transactions"), append_to, "transactions")
-    return read_written(spark, f"{out}/new_transactions").select(
+    target = append_to or f"{out}/ledger"
+    append_rows(read_written(spark, f"{out}/new_categories"), target, "categories")
+    append_rows(read_written(spark, f"{out}/new_transactions"), target, "transactions")
+    return read_written(spark, f"{out}/accepted").select(
         "file_id", "line_no", "user_id", "account_id", "category_id", "amount", "type",
         "description", "date")
 
@@ -125,11 +127,11 @@ def auto_categorize(spark: SparkSession, data_dir: str, out_dir: str | None = No
     """Re-file ``Other`` transactions by keyword; return the moved rows.
 
     Stores the labelled candidates first (so matching runs once), then
-    writes the new categories version, the moved-rows report and the new
-    transactions version in which only moved rows change ``category_id`` and
+    writes the new categories version, the moved rows and their number
+    (``move_report``), and the new transactions version in which only moved rows change ``category_id`` and
     ``updated_at``.
     """
-    out = out_dir or work_dir(spark, "auto_categorize")
+    out = out_dir or work_dir(spark, "auto_categorize", new_version_id())
     ledger = read_ledger(spark, data_dir)
     now = _now(changed_at)
     write_table(categorize.other_candidates(ledger.transactions, ledger.categories),
@@ -141,7 +143,8 @@ def auto_categorize(spark: SparkSession, data_dir: str, out_dir: str | None = No
     created = created.withColumn("created_at", now).withColumn("updated_at", now)
     write_table(ledger.categories.unionByName(created.select(*ledger.categories.columns)),
                 f"{out}/categories")
-    write_table(moved, f"{out}/moved")
+    count = write_table(moved, f"{out}/moved")
+    write_table(spark.createDataFrame([(count,)], "moved bigint"), f"{out}/move_report")
     moved = read_written(spark, f"{out}/moved")
     stamp = dt.datetime.now(dt.timezone.utc) if changed_at is None else changed_at
     write_table(categorize.apply_moves(ledger.transactions, moved, stamp), f"{out}/transactions")
@@ -152,10 +155,10 @@ def register_users(spark: SparkSession, data_dir: str, out_dir: str | None = Non
                    append_to: str | None = None) -> DataFrame:
     """Bulk-register signups; write registered users; return request statuses.
 
-    With ``append_to`` the registered users are also appended to that
-    ledger folder's users table.
+    The registered users are appended to the users table of ``append_to``, by
+    default a ``ledger`` folder under the output folder.
     """
-    out = out_dir or work_dir(spark, "register_users")
+    out = out_dir or work_dir(spark, "register_users", new_version_id())
     users = read_table(spark, data_dir, "users")
     statuses = dimensions.register_users(read_table(spark, data_dir, "signups"), users)
     write_table(statuses, f"{out}/statuses")
@@ -163,14 +166,13 @@ def register_users(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     new_users = dimensions.registered_user_rows(statuses, users)
     check_fresh_ids(new_users, "id", users)
     write_table(new_users, f"{out}/new_users")
-    if append_to:
-        append_rows(read_written(spark, f"{out}/new_users"), append_to, "users")
+    append_rows(read_written(spark, f"{out}/new_users"), append_to or f"{out}/ledger", "users")
     return statuses.select("request_id", "email", "status")
 
 
 def upsert_users(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Merge signups into users by email; write and return the merged table."""
-    out = out_dir or work_dir(spark, "upsert_users")
+    out = out_dir or work_dir(spark, "upsert_users", new_version_id())
     users = read_table(spark, data_dir, "users")
     merged = dimensions.upsert_users(read_table(spark, data_dir, "signups"), users)
     check_fresh_ids(merged.join(users.select("id"), "id", "left_anti"), "id", users)
@@ -181,7 +183,7 @@ def upsert_users(spark: SparkSession, data_dir: str, out_dir: str | None = None)
 def upsert_categories(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                       changed_at=None) -> DataFrame:
     """Give every user the catalogue; write and return the merged categories."""
-    out = out_dir or work_dir(spark, "upsert_categories")
+    out = out_dir or work_dir(spark, "upsert_categories", new_version_id())
     categories = read_table(spark, data_dir, "categories")
     merged = dimensions.upsert_categories(read_table(spark, data_dir, "users"), categories,
                                           changed_at=changed_at)
@@ -195,18 +197,17 @@ def append_accounts(spark: SparkSession, data_dir: str, out_dir: str | None = No
                     append_to: str | None = None) -> DataFrame:
     """Open accounts for known owners; write them; return request statuses.
 
-    With ``append_to`` the opened accounts are also appended to that ledger
-    folder's accounts table.
+    The opened accounts are appended to the accounts table of ``append_to``, by
+    default a ``ledger`` folder under the output folder.
     """
-    out = out_dir or work_dir(spark, "append_accounts")
+    out = out_dir or work_dir(spark, "append_accounts", new_version_id())
     statuses = dimensions.append_accounts(read_table(spark, data_dir, "account_openings"),
                                           read_table(spark, data_dir, "users"),
                                           read_table(spark, data_dir, "accounts"))
     write_table(statuses, f"{out}/statuses")
     statuses = read_written(spark, f"{out}/statuses")
     write_table(dimensions.opened_account_rows(statuses), f"{out}/new_accounts")
-    if append_to:
-        append_rows(read_written(spark, f"{out}/new_accounts"), append_to, "accounts")
+    append_rows(read_written(spark, f"{out}/new_accounts"), append_to or f"{out}/ledger", "accounts")
     return statuses
 
 
@@ -248,7 +249,7 @@ def restore_snapshot(spark: SparkSession, label: str, root: str | None = None) -
 def generate_ledger(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                     seed: int = 42, transactions_per_user: int = 300) -> DataFrame:
     """Generate a five-table ledger for the users of ``data_dir``; return row counts."""
-    out = out_dir or work_dir(spark, "generated_ledger")
+    out = out_dir or work_dir(spark, "generated_ledger", new_version_id())
     tables = generate.generate_ledger(read_table(spark, data_dir, "users"), seed,
                                       transactions_per_user)
     counts = {name: write_table(df, f"{out}/{name}") for name, df in tables.items()}

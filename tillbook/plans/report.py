@@ -142,7 +142,8 @@ def monthly_digest(ledger: Ledger, month=DIGEST_MONTH) -> DataFrame:
         F.sum(F.when(F.col("type") == "expense", F.col("amount"))).alias("expenses"))
     spend = (in_month.filter(F.col("type") == "expense")
                      .groupBy("user_id", "category_id").agg(F.sum("amount").alias("spent"))
-                     .join(cats.select(F.col("id").alias("category_id"), "user_id", "name"),
+                     .join(cats.filter(F.col("type") == "expense")
+                               .select(F.col("id").alias("category_id"), "user_id", "name"),
                            ["category_id", "user_id"]))
     top = spend.groupBy("user_id").agg(
         F.max_by("name", F.struct(F.col("spent"), -F.col("category_id"))).alias("top_category"))
@@ -182,7 +183,7 @@ with m as (
 cs as (
   select t.user_id, t.category_id, c.name, sum(t.amount) as s
   from ledger_transactions t join ledger_categories c on c.id = t.category_id and c.user_id = t.user_id
-  where t.type = 'expense' and t.date between date '2024-06-01' and date '2024-06-30'
+  where t.type = 'expense' and c.type = 'expense' and t.date between date '2024-06-01' and date '2024-06-30'
   group by t.user_id, t.category_id, c.name),
 top as (select user_id, name from (
           select *, row_number() over (partition by user_id order by s desc, category_id) as n from cs)

@@ -58,7 +58,7 @@ def read_bank_csv(files: DataFrame, lines: DataFrame) -> DataFrame:
     positions = headers.select(
         "file_id", F.size("names").alias("_width"),
         *[F.array_position("names", name).alias(f"_pos_{name}") for name in FIELDS])
-    records = (known.filter((F.col("line_no") > 1) & (F.trim(F.col("line")) != ""))
+    records = (known.filter((F.col("line_no") > 1) & (F.col("line") != ""))
                     .select("file_id", "line_no", split_fields(F.col("line")).alias("_cells")))
     joined = records.join(positions, "file_id")
     fits = F.size("_cells") == F.col("_width")
