@@ -25,9 +25,10 @@ def test_base_scores_equal_their_definition_and_attention_learns(spark, small_di
     tokens, kinds = sum(counts.values()) + len(train), len(counts) + 1
     found = lm.document_scores(spark, small_dir).collect()
     assert len(found) == len(rows)
+    cut = lm.Subwords(vocabulary.ranks).cut
     unigram = np.zeros(max(vocabulary.pieces) + 2)
     for words in train.values():
-        np.add.at(unigram, [i for w in words for i in vocabulary.encode_word(" " + w)] + [len(unigram) - 1], 1)
+        np.add.at(unigram, [i for w in words for i in cut(w)] + [len(unigram) - 1], 1)
     log_p = np.log10((unigram + 0.5) / (unigram + 0.5).sum())
     model = plain = 0
     for r in found:
@@ -39,13 +40,13 @@ def test_base_scores_equal_their_definition_and_attention_learns(spark, small_di
         assert math.isclose(r.base_score, expected, rel_tol=1e-9)
         if r.held_out:
             model += r.score
-            plain += sum(log_p[i] for w in words for i in vocabulary.encode_word(" " + w)) + log_p[-1]
+            plain += sum(log_p[i] for w in words for i in cut(w)) + log_p[-1]
     assert model > 0.97 * plain  # likelier than by the frequency of subwords alone
 
 
 def test_each_id_is_scored_once_and_slopes_are_right(vocabulary):
     rng = np.random.default_rng(0)
-    model = lm.AttentionModel(vocabulary, rng.integers(0, 50, max(vocabulary.pieces) + 2).astype(float))
+    model = lm.AttentionModel(lm.Subwords(vocabulary.ranks), rng.integers(0, 50, max(vocabulary.pieces) + 2).astype(float))
     for n in (1, 23, 24, 25, 100):
         ids = rng.integers(0, 5000, n)
         inputs, wanted = model.windows(ids)

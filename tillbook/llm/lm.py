@@ -25,7 +25,13 @@ from tillbook.llm.common import ascii_lower, in_fold, map_rows, read_corpus, sta
 
 #: Tokens seen by one window, and those at its start that only serve as context.
 WINDOW, CONTEXT = 32, 8
-SIZE, CLASSES, OWN_CLASS, ROWS = 16, 128, 96, 4096
+SIZE, CLASSES, OWN_CLASS, ROWS = 16, 64, 48, 4096
+
+#: Windows scored at once, few enough to stay in a processor's cache.
+AT_ONCE = 48
+
+#: Bytes of the longest subword looked for, and words whose subwords a task remembers.
+LONGEST, REMEMBERED = 10, 300_000
 
 #: Words whose counts every task holds; documents of the first training round; later one in so many.
 FREQUENT_WORDS, FIRST_DOCUMENTS, ONE_IN = 100_000, 300, 50
@@ -33,17 +39,59 @@ FREQUENT_WORDS, FIRST_DOCUMENTS, ONE_IN = 100_000, 300, 50
 _MASK = np.where(np.arange(WINDOW) <= np.arange(CONTEXT, WINDOW)[:, None], 0, -1e9).astype(np.float32)
 
 
+def _times(x: np.ndarray, w: np.ndarray) -> np.ndarray:
+    """Matrix product over the last axis, as one product of two matrices."""
+    return (x.reshape(-1, x.shape[-1]) @ w).reshape(*x.shape[:-1], -1)
+
+
+def _total(x: np.ndarray) -> np.ndarray:
+    """Sums over the last axis, which stays; a product with ones is faster than ``sum``."""
+    return _times(x, np.ones((x.shape[-1], 1), x.dtype))
+
+
 def text_words(text: str | None) -> list[str]:
     """Words between ASCII white space, A-Z as a-z."""
     return [w.decode() for w in (text or "").encode("utf-8", "replace").lower().split()]
 
 
+class Subwords:
+    """Cuts words into the longest byte strings of a vocabulary, from left to right.
+
+    The ids of a word are kept as the bytes of 32-bit integers, so those of a
+    text are joined without a Python object for each.
+    """
+
+    def __init__(self, ranks: dict[bytes, int]):
+        self.ranks, self.known = ranks, {}
+
+    def __reduce__(self):
+        return Subwords, (self.ranks,)
+
+    def cut(self, word: str) -> list[int]:
+        data, ranks, at, out = b" " + word.encode("utf-8", "replace"), self.ranks, 0, []
+        while at < len(data):
+            for end in range(min(len(data), at + LONGEST), at, -1):
+                if (rank := ranks.get(data[at:end])) is not None:
+                    out.append(rank)
+                    at = end
+                    break
+        return out
+
+    def __call__(self, words: list[str]) -> np.ndarray:
+        known = self.known
+        if len(known) > REMEMBERED:
+            known.clear()
+        for w in set(words).difference(known):
+            known[w] = np.array(self.cut(w), np.int32).tobytes()
+        return np.frombuffer(b"".join([known[w] for w in words]), np.int32)
+
+
 class AttentionModel:
     """One layer of causal self-attention over subword ids; the last id ends a text."""
 
-    def __init__(self, vocabulary: ByteBpe, counts: np.ndarray):
+    def __init__(self, subwords: Subwords, counts: np.ndarray):
         """``counts``: of each subword id in the training texts, that of the end last."""
-        self.vocabulary, self.end = vocabulary, len(counts) - 1
+        self.subwords, self.end = subwords, len(counts) - 1
         # The most frequent ids have a class each; the others share classes of about equal weight.
         order = np.argsort(-counts, kind="stable")
         rest = np.cumsum(counts[order[OWN_CLASS:]] + 0.5)
@@ -53,6 +101,8 @@ class AttentionModel:
             (rest / rest[-1] * (CLASSES - OWN_CLASS)).astype(int), CLASSES - OWN_CLASS - 1)
         weight = np.bincount(self.kind, counts + 0.5, CLASSES)
         self.log_within = np.log((counts + 0.5) / weight[self.kind])
+        number = np.arange(len(counts))
+        self.row = np.where(number < ROWS * 3 // 4, number, ROWS * 3 // 4 + number % (ROWS // 4))
         rng = np.random.default_rng(3)
         shapes = {"embed": (ROWS, SIZE), "place": (WINDOW, SIZE), "q": (SIZE, SIZE), "k": (SIZE, SIZE),
                   "v": (SIZE, SIZE), "o": (SIZE, SIZE), "out": (SIZE, CLASSES)}
@@ -61,8 +111,7 @@ class AttentionModel:
 
     def ids(self, words: list[str]) -> np.ndarray:
         """Subword ids of a text, the end included."""
-        known = self.vocabulary.known_word
-        return np.array([i for w in words for i in known(" " + w)[0]] + [self.end])
+        return np.append(self.subwords(words), self.end)
 
     def windows(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Overlapping inputs, and for each the ids that it predicts; -1 after the end.
@@ -79,27 +128,30 @@ class AttentionModel:
 
     def _forward(self, inputs: np.ndarray) -> tuple[np.ndarray, ...]:
         w = self.weights
-        rows = np.where(inputs < ROWS * 3 // 4, inputs, ROWS * 3 // 4 + inputs % (ROWS // 4))
+        rows = self.row[inputs]
         x = w["embed"][rows] + w["place"]
         own = x[:, CONTEXT:]
-        q, k, v = own @ w["q"], x @ w["k"], x @ w["v"]
-        a = q @ k.transpose(0, 2, 1) * np.float32(SIZE ** -0.5) + _MASK
-        np.exp(a - a.max(-1, keepdims=True), out=a)
-        a /= a.sum(-1, keepdims=True)
+        q, k, v = _times(own, w["q"] * np.float32(SIZE ** -0.5)), _times(x, w["k"]), _times(x, w["v"])
+        a = q @ k.transpose(0, 2, 1)
+        a += _MASK
+        a -= a.max()  # one maximum for all rows is enough: they differ by far less than floats can hold
+        np.exp(a, out=a)
+        a /= _total(a)
         z = a @ v
-        h = own + z @ w["o"]
-        logits = h @ w["out"] + w["bias"]
-        logits -= logits.max(-1, keepdims=True)
+        h = own + _times(z, w["o"])
+        logits = _times(h, w["out"])
+        logits += w["bias"]
+        logits -= logits.max()
         return rows, x, q, k, v, a, z, h, logits
 
     def log_probability(self, words: list[str]) -> float:
         """Natural logarithm of the probability of a whole text."""
         inputs, wanted = self.windows(self.ids(words))
         total = 0.0
-        for at in range(0, len(inputs), 512):
-            logits, ids = self._forward(inputs[at:at + 512])[-1], wanted[at:at + 512]
+        for at in range(0, len(inputs), AT_ONCE):
+            logits, ids = self._forward(inputs[at:at + AT_ONCE])[-1], wanted[at:at + AT_ONCE]
             own = np.take_along_axis(logits, self.kind[ids][..., None], 2)[..., 0]
-            log_p = own - np.log(np.exp(logits).sum(-1)) + self.log_within[ids]
+            log_p = own - np.log(_total(np.exp(logits, out=logits)))[..., 0] + self.log_within[ids]
             total += float(log_p[ids >= 0].sum(dtype=np.float64))
         return total
 
@@ -109,7 +161,7 @@ class AttentionModel:
         rows, x, q, k, v, a, z, h, logits = self._forward(inputs)
         own, valid = x[:, CONTEXT:], (wanted >= 0)[..., None]
         p = np.exp(logits)
-        p /= p.sum(-1, keepdims=True)
+        p /= _total(p)
         target, n = self.kind[wanted][..., None], max(int(valid.sum()), 1)
         loss = -float((np.log(np.take_along_axis(p, target, 2) + 1e-12) * valid).sum()) / n
         np.put_along_axis(p, target, np.take_along_axis(p, target, 2) - 1, 2)
@@ -122,7 +174,7 @@ class AttentionModel:
         dz = dh @ w["o"].T
         da = dz @ v.transpose(0, 2, 1)
         ds = a * (da - (da * a).sum(-1, keepdims=True)) * scale
-        dq, dk, dv = ds @ k, ds.transpose(0, 2, 1) @ q, a.transpose(0, 2, 1) @ dz
+        dq, dk, dv = ds @ k, ds.transpose(0, 2, 1) @ q / scale, a.transpose(0, 2, 1) @ dz
         dx = dk @ w["k"].T + dv @ w["v"].T
         dx[:, CONTEXT:] += dh + dq @ w["q"].T
         embed = np.zeros_like(w["embed"])
@@ -153,20 +205,23 @@ class AttentionModel:
 
 def word_counts(docs: DataFrame) -> DataFrame:
     """``word`` and ``count`` over all texts."""
-    words = F.regexp_extract_all(ascii_lower(F.col("text")), F.lit(r"[^\x20\x09-\x0D]+"), F.lit(0))
+    text = F.col("text")
+    lowered = F.when(F.octet_length(text) == F.length(text), F.lower(text)).otherwise(ascii_lower(text))
+    words = F.regexp_extract_all(lowered, F.lit(r"[^\x20\x09-\x0D]+"), F.lit(0))
     return docs.select(F.explode(words).alias("word")).groupBy("word").count()
 
 
 def fit(docs: DataFrame, counts: DataFrame, vocabulary: ByteBpe) -> AttentionModel:
     """Attention model from the texts of ``docs`` and their word counts."""
     context = docs.sparkSession.sparkContext
-    encoder, size = context.broadcast(vocabulary), max(vocabulary.pieces) + 2
+    subwords, size = Subwords(vocabulary.ranks), max(vocabulary.pieces) + 2
+    cutter = context.broadcast(subwords)
 
     def count_ids(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        total, encode = np.zeros(size), encoder.value.encode_word
+        total, encode = np.zeros(size), cutter.value.cut
         for batch in batches:
             for word, count in zip(batch["word"], batch["count"]):
-                for i in encode(" " + word):
+                for i in encode(word):
                     total[i] += count
         used = np.flatnonzero(total)
         yield pd.DataFrame({"id": used, "count": total[used]})
@@ -175,7 +230,7 @@ def fit(docs: DataFrame, counts: DataFrame, vocabulary: ByteBpe) -> AttentionMod
     ids = np.zeros(size)
     ids[seen["id"].to_numpy(int)] = seen["count"].to_numpy()
     ids[-1] = documents = docs.count()
-    model = AttentionModel(vocabulary, ids)
+    model = AttentionModel(subwords, ids)
 
     draw = F.pmod(F.xxhash64("text", F.lit("sample")), F.lit(1_000_000))
     first = docs.select("text").filter(draw < int(min(1.0, FIRST_DOCUMENTS / max(documents, 1)) * 1_000_000))
