@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from tillbook.operators import (anomalies, budgets, cashflow, categorize, dimensions, forecast,
-                                hierarchy, listing, quality, summary, trends)
+                                hierarchy, listing, quality, recurring, summary, trends)
 from tillbook.plans import analytics, report
 from tillbook.sources import ledger
 
@@ -43,6 +43,8 @@ CASES = {
     "monthly_cashflow": (analytics.monthly_cashflow, cashflow.MONTHLY_CASHFLOW_SQL),
     "cashflow_summary": (analytics.cashflow_summary, cashflow.CASHFLOW_SUMMARY_SQL),
     "running_account_balance": (analytics.running_account_balance, cashflow.RUNNING_ACCOUNT_BALANCE_SQL),
+    "restated_months": (analytics.restated_months, cashflow.RESTATED_MONTHS_SQL),
+    "recurring_payments": (analytics.recurring_payments, recurring.RECURRING_PAYMENTS_SQL),
     "list_accounts": (analytics.list_accounts, listing.LIST_ACCOUNTS_SQL),
     "page_transactions": (analytics.page_transactions, listing.PAGE_TRANSACTIONS_SQL),
     "top_merchants": (analytics.top_merchants, listing.TOP_MERCHANTS_SQL),

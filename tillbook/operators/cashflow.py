@@ -64,6 +64,28 @@ def running_account_balance(transactions: DataFrame) -> DataFrame:
                         F.sum("day_net").over(running).cast("decimal(28,2)").alias("cumulative_net"))
 
 
+def restated_months(transactions: DataFrame) -> DataFrame:
+    """Months with transactions stored after the month had ended, with their sums then and now.
+
+    A transaction is late when it was stored at or after 00:00 UTC on the first
+    day of the month after its date's.
+    """
+    next_month = F.add_months(F.trunc("date", "month"), 1)
+    late = F.unix_micros("created_at") >= F.unix_date(next_month).cast("bigint") * 86_400_000_000
+
+    def total(kind: str, counted: F.Column) -> F.Column:
+        amount = F.when((F.col("type") == kind) & counted, F.col("amount"))
+        return F.coalesce(F.sum(amount), F.lit(0)).cast("decimal(28,2)")
+
+    every = F.lit(True)
+    return (transactions.filter(F.col("type").isin("income", "expense"))
+                        .groupBy("user_id", F.trunc("date", "month").alias("month"))
+                        .agg(total("income", ~late).alias("income_at_close"), total("income", every).alias("income"),
+                             total("expense", ~late).alias("expense_at_close"), total("expense", every).alias("expense"),
+                             F.count_if(late).alias("late_rows"))
+                        .filter(F.col("late_rows") > 0))
+
+
 # DuckDB statements of the same results (as_of 2024-06-28, 12 months) over the
 # stored tables, used as test oracles.
 
@@ -98,3 +120,15 @@ select account_id, date, day_net,
                           rows between unbounded preceding and current row) as cumulative_net
 from d
 """
+
+RESTATED_MONTHS_SQL = """
+with t as (
+  select user_id, date_trunc('month', date)::date as month, type, amount,
+         created_at >= (date_trunc('month', date) + interval 1 month)::timestamptz as late
+  from ledger_transactions where type in ('income', 'expense'))
+select user_id, month, coalesce(sum(amount) filter (where type = 'income' and not late), 0) as income_at_close,
+       coalesce(sum(amount) filter (where type = 'income'), 0) as income,
+       coalesce(sum(amount) filter (where type = 'expense' and not late), 0) as expense_at_close,
+       coalesce(sum(amount) filter (where type = 'expense'), 0) as expense, count(*) filter (where late) as late_rows
+from t group by user_id, month having count(*) filter (where late) > 0
+"""

@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.operators import (anomalies, approx, budgets, cashflow, categorize, forecast,
-                                hierarchy, history, learned, listing, quality, summary, trends)
+                                hierarchy, history, learned, listing, quality, recurring, summary, trends)
 from tillbook.sources.ledger import ledger_row_counts, read_ledger, read_table
 
 AS_OF = dt.date(2024, 6, 28)
@@ -146,6 +146,14 @@ def running_account_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     return cashflow.running_account_balance(read_table(spark, data_dir, "transactions"))
 
 
+def restated_months(spark: SparkSession, data_dir: str) -> DataFrame:
+    return cashflow.restated_months(read_table(spark, data_dir, "transactions"))
+
+
+def recurring_payments(spark: SparkSession, data_dir: str, min_months: int = 3) -> DataFrame:
+    return recurring.recurring_payments(read_table(spark, data_dir, "transactions"), min_months)
+
+
 def list_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     return listing.list_accounts(read_table(spark, data_dir, "accounts"))
 
