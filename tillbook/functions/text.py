@@ -43,23 +43,13 @@ def keyword_label(description: Column,
                   ) -> Column:
     """Label of the first rule with a keyword inside the lower-cased text.
 
-    One CASE expression of ``contains`` tests; null when nothing matches or
-    the text is null.  The lower-cased text is bound once per row (as the
-    single element of a ``transform``) so the keyword tests share it even
-    where Catalyst pushes the expression into a filter.
+    One CASE expression of ``contains`` tests, which runs inside generated
+    code; null when nothing matches or the text is null.
     """
-    if not rules:
-        return F.lit(None).cast("string")
-
-    def first_rule(text: Column) -> Column:
-        expr = None
-        for label, keywords in rules:
-            test = None
-            for keyword in keywords:
-                hit = text.contains(keyword.lower())
-                test = hit if test is None else (test | hit)
-            expr = (F.when(test, F.lit(label)) if expr is None
-                    else expr.when(test, F.lit(label)))
-        return expr
-
-    return F.transform(F.array(F.lower(description)), first_rule)[0]
+    text, label = F.lower(description), F.lit(None).cast("string")
+    for name, keywords in reversed(rules):
+        found = F.lit(False)
+        for keyword in keywords:
+            found = found | text.contains(keyword.lower())
+        label = F.when(found, F.lit(name)).otherwise(label)
+    return label

@@ -1,8 +1,8 @@
 """Keyword categorization of descriptions and re-filing of ``Other`` rows.
 
 Matching is one CASE expression of substring tests (see
-``functions.text.keyword_label``) on the description, lower-cased once per
-row; no Python runs per row.
+``functions.text.keyword_label``) on the lower-cased description; no Python
+runs per row.
 """
 
 from __future__ import annotations

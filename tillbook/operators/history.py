@@ -1,10 +1,10 @@
 """Replays of month-end analytics over the whole ledger history.
 
-Instead of running a job per month, every daily expense row is tagged with
-the evaluation months it belongs to (a short ``sequence`` of months,
-exploded on the executors), and all evaluation points are aggregated in the
-same two grouped passes.  The work grows with (days of data x months in a
-lookback), never with a driver loop.
+Instead of running a job per month, expenses are summed once per category and
+month, and each monthly sum is copied to the evaluation months whose lookback
+reaches it.  A lookback mostly starts inside a month; for those few evaluation
+months the same aggregation also sums what was spent from that day on.  So no
+single row or day is ever copied, and no loop runs on the driver.
 """
 
 from __future__ import annotations
@@ -21,18 +21,54 @@ from tillbook.operators.forecast import HISTORY_DAYS, forecast_columns
 DEFAULT_AS_OF = dt.date(2024, 6, 28)
 HISTORY_START = dt.date(2022, 1, 1)
 
+# At most so many evaluation dates, the last one inside its month, have lookbacks
+# that start in the same month.
+CUTS = 3
 
-def owned_daily_expense(transactions: DataFrame, categories: DataFrame,
-                        expense_categories_only: bool = False) -> DataFrame:
-    """Expense sum and row count per user, category and day, in categories the user owns."""
-    daily = (transactions.filter(F.col("type") == "expense")
-                         .groupBy("user_id", "category_id", "date")
-                         .agg(F.sum("amount").alias("spent"), F.count(F.lit(1)).alias("n")))
-    cats = categories
-    if expense_categories_only:
-        cats = cats.filter(F.col("type") == "expense")
-    return daily.join(cats.select(F.col("id").alias("category_id"), "user_id"),
+
+def replayed_sums(transactions: DataFrame, categories: DataFrame, as_of: dt.date, days: int,
+                  months_ahead: int = 0) -> DataFrame:
+    """What every evaluation month sees of each month with expenses.
+
+    Evaluation month ``month`` ends on its last day, or on ``as_of`` in that
+    date's month, and looks back to the day ``days`` earlier.  One row per user, category,
+    ``row_month`` and ``month``: ``total`` of the whole ``row_month``, and
+    ``seen`` and ``seen_n``, sum and number of its rows inside the lookback
+    (null if none).  ``months_ahead`` also pairs a month with evaluation
+    months before it, where ``seen`` is null.  Only categories in
+    ``categories`` that belong to the row's user count.
+    """
+    row_month = F.trunc("date", "month")
+
+    def end(month: F.Column) -> F.Column:
+        return F.least(F.last_day(month), F.lit(as_of))
+
+    def cut_month(number: int, first_day: F.Column) -> F.Column:
+        return F.add_months(F.trunc(F.date_add(first_day, days), "month"), number)
+
+    cut_sums = []
+    for i in range(CUTS):
+        inside = F.col("date") >= F.date_sub(end(cut_month(i, row_month)), days)
+        cut_sums += [F.sum(F.when(inside, F.col("amount"))).alias(f"_cut_{i}"),
+                     F.sum(F.when(inside, 1)).alias(f"_cut_n_{i}")]
+    sums = (transactions.filter(F.col("type") == "expense")
+                        .groupBy("user_id", "category_id", row_month.alias("row_month"))
+                        .agg(F.sum("amount").alias("total"), F.count(F.lit(1)).alias("n"), *cut_sums))
+    owned = sums.join(categories.select(F.col("id").alias("category_id"), "user_id"),
                       ["category_id", "user_id"], "left_semi")
+    seeing = F.sequence(F.add_months("row_month", -months_ahead),
+                        F.trunc(F.date_add(F.last_day("row_month"), days), "month"), F.expr("interval 1 month"))
+    pairs = owned.withColumn("month", F.explode(seeing))
+
+    def seen(whole: str, cut: str) -> F.Column:
+        value = F.when(F.col("month") < F.col("row_month"), None).when(
+            F.date_sub(end(F.col("month")), days) <= F.col("row_month"), F.col(whole))
+        for i in range(CUTS):
+            value = value.when(F.col("month") == cut_month(i, F.col("row_month")), F.col(f"{cut}_{i}"))
+        return value
+
+    return pairs.select("user_id", "category_id", "row_month", "month", "total",
+                        seen("total", "_cut").alias("seen"), seen("n", "_cut_n").alias("seen_n"))
 
 
 def anomaly_history(transactions: DataFrame, categories: DataFrame, as_of=DEFAULT_AS_OF,
@@ -43,27 +79,14 @@ def anomaly_history(transactions: DataFrame, categories: DataFrame, as_of=DEFAUL
     month) and only rows dated on or before e count.
     """
     as_of = to_date(as_of)
-    last_month = month_start(as_of)
-    first = month_start(to_date(first_month))
-    daily = owned_daily_expense(transactions, categories).filter(F.col("date") <= F.lit(as_of))
-    row_month = F.trunc("date", "month")
-    tagged = daily.select(
-        "user_id", "category_id", "date", "spent", row_month.alias("row_month"),
-        F.explode(F.sequence(row_month, F.trunc(F.date_add("date", days), "month"),
-                             F.expr("interval 1 month"))).alias("month"))
-    end = F.least(F.last_day("month"), F.lit(as_of))
-    in_base = F.col("date") >= F.date_sub(end, days)
-    in_current = F.col("row_month") == F.col("month")
-    tagged = tagged.filter((F.col("month") >= F.lit(first)) & (F.col("month") <= F.lit(last_month))
-                           & (F.col("date") <= end) & (in_base | in_current))
-    monthly = (tagged.groupBy("month", "user_id", "category_id", "row_month")
-                     .agg(F.sum(F.when(in_base, F.col("spent"))).alias("total"),
-                          F.sum(F.when(in_current, F.col("spent"))).alias("cur")))
+    monthly = replayed_sums(transactions.filter(F.col("date") <= F.lit(as_of)), categories, as_of, days).filter(
+        F.col("month").between(F.lit(month_start(to_date(first_month))), F.lit(month_start(as_of))))
+    seen = F.col("seen").cast("double")
     stats = monthly.groupBy("month", "user_id", "category_id").agg(
-        F.avg(F.col("total").cast("double")).alias("average_monthly"),
-        F.stddev_samp(F.col("total").cast("double")).alias("sd"),
-        F.count("total").alias("months_count"),
-        F.sum("cur").cast("double").alias("current_monthly"))
+        F.avg(seen).alias("average_monthly"),
+        F.stddev_samp(seen).alias("sd"),
+        F.count("seen").alias("months_count"),
+        F.sum(F.when(F.col("row_month") == F.col("month"), F.col("total"))).cast("double").alias("current_monthly"))
     flagged = stats.filter((F.col("months_count") >= 2) & F.col("current_monthly").isNotNull()
                            & (F.col("current_monthly")
                               > F.col("average_monthly") + F.lit(SIGMA_LIMIT) * F.col("sd")))
@@ -78,27 +101,18 @@ def forecast_backtest(transactions: DataFrame, categories: DataFrame, as_of=DEFA
                       first_month=HISTORY_START) -> DataFrame:
     """Month-end monthly forecasts of every past month against the next month's spend."""
     as_of = to_date(as_of)
-    stop = month_start(as_of)
-    first = month_start(to_date(first_month))
-    lookback = HISTORY_DAYS["month"]
-    daily = owned_daily_expense(transactions, categories, expense_categories_only=True)
-    row_month = F.trunc("date", "month")
-    tagged = daily.select(
-        "user_id", "category_id", "date", "spent", "n", row_month.alias("row_month"),
-        F.explode(F.sequence(F.add_months(row_month, -1),
-                             F.trunc(F.date_add("date", lookback), "month"),
-                             F.expr("interval 1 month"))).alias("month"))
-    tagged = tagged.filter((F.col("month") >= F.lit(first)) & (F.col("month") < F.lit(stop)))
-    end = F.last_day("month")
-    in_history = (F.col("date") <= end) & (F.col("date") > F.date_sub(end, lookback))
-    sums = tagged.groupBy("user_id", "category_id", "month").agg(
-        F.sum(F.when(F.col("row_month") == F.col("month"), F.col("spent"))).alias("cur"),
-        F.sum(F.when(F.col("row_month") == F.add_months(F.col("month"), -1), F.col("spent")))
-         .alias("prev"),
-        F.sum(F.when(in_history, F.col("spent"))).alias("hist_total"),
-        F.sum(F.when(in_history, F.col("n"))).alias("hist_n"),
-        F.sum(F.when(F.col("row_month") == F.add_months(F.col("month"), 1), F.col("spent")))
-         .alias("next"))
+    # The history of a forecast leaves out the day at its far end.
+    monthly = replayed_sums(transactions, categories.filter(F.col("type") == "expense"), as_of,
+                            HISTORY_DAYS["month"] - 1, months_ahead=1)
+    monthly = monthly.filter((F.col("month") >= F.lit(month_start(to_date(first_month))))
+                             & (F.col("month") < F.lit(month_start(as_of))))
+
+    def month_total(offset: int) -> F.Column:
+        return F.sum(F.when(F.col("row_month") == F.add_months("month", offset), F.col("total")))
+
+    sums = monthly.groupBy("user_id", "category_id", "month").agg(
+        month_total(0).alias("cur"), month_total(-1).alias("prev"), month_total(1).alias("next"),
+        F.sum("seen").alias("hist_total"), F.sum("seen_n").alias("hist_n"))
     c = F.coalesce(F.col("cur").cast("double"), F.lit(0.0))
     p = F.coalesce(F.col("prev").cast("double"), F.lit(0.0))
     h = F.coalesce(F.col("hist_total").cast("double") / F.col("hist_n").cast("double"), F.lit(0.0))

@@ -26,15 +26,21 @@ def _own_categories(categories: DataFrame) -> DataFrame:
                              F.col("name").alias("category_name"))
 
 
+def _filled(months: str | F.Column, spent: str) -> F.Column:
+    """One (month, amount) for each of ``months``, zero where the map ``spent`` has none."""
+    return F.transform(months, lambda month: F.struct(
+        month.alias("month"), sum_or_zero(F.try_element_at(F.col(spent), month)).alias("amount")))
+
+
 def monthly_category_spend(transactions: DataFrame, categories: DataFrame,
                            as_of=DEFAULT_AS_OF, months: int = 6) -> DataFrame:
     """Zero-filled grid of monthly expense by category name since ``as_of - months``.
 
     Categories of equal name merge whatever their type; months without any
-    expense are absent, not zero.  The grid is built from one aggregate: each
-    user's (month, name, amount) cells are gathered into one row (at most
-    months x names cells, the size of that user's grid) and expanded with two
-    ``explode`` calls, so the transactions are scanned once.
+    expense are absent, not zero.  Every category name has one row with its
+    own amounts and the months of its user, which is then expanded to the
+    user's months, so the work grows with the grid and the transactions are
+    scanned once.
     """
     since = add_months(to_date(as_of), -months)
     sums = (transactions.filter((F.col("type") == "expense") & (F.col("date") >= F.lit(since)))
@@ -43,19 +49,12 @@ def monthly_category_spend(transactions: DataFrame, categories: DataFrame,
     named = (sums.join(_own_categories(categories), ["user_id", "category_id"])
                  .groupBy("user_id", "month", F.col("category_name").alias("category"))
                  .agg(money_sum(F.col("amount")).alias("amount")))
-    cells = named.groupBy("user_id").agg(
-        F.collect_list(F.struct("month", "category", "amount")).alias("cells"))
-    lookup = F.map_from_entries(F.transform(
-        "cells", lambda c: F.struct(F.struct(c["month"], c["category"]), c["amount"])))
-    by_user = cells.select(
-        "user_id",
-        F.array_sort(F.array_distinct(F.transform("cells", lambda c: c["month"]))).alias("months"),
-        F.array_distinct(F.transform("cells", lambda c: c["category"])).alias("names"),
-        lookup.alias("lookup"))
-    grid = (by_user.select("user_id", F.explode("months").alias("month"), "names", "lookup")
-                   .select("user_id", "month", F.explode("names").alias("category"), "lookup"))
-    amount = F.try_element_at(F.col("lookup"), F.struct(F.col("month"), F.col("category")))
-    return grid.select("user_id", "month", "category", sum_or_zero(amount).alias("amount"))
+    rows = named.withColumn("months", F.collect_set("month").over(Window.partitionBy("user_id")))
+    names = rows.groupBy("user_id", "category").agg(
+        F.any_value("months").alias("months"),
+        F.map_from_entries(F.collect_list(F.struct("month", "amount"))).alias("spent"))
+    return names.select("user_id", "category", F.inline(_filled("months", "spent"))).select(
+        "user_id", "month", "category", "amount")
 
 
 def _month_index() -> F.Column:
@@ -105,12 +104,9 @@ def category_spend_history(transactions: DataFrame, categories: DataFrame) -> Da
                       ["user_id", "category_id"], "left_semi")
     spans = owned.groupBy("user_id", "category_id").agg(
         F.min("month").alias("first"), F.max("month").alias("last"),
-        F.map_from_entries(F.collect_list(F.struct("month", "amount"))).alias("lookup"))
-    filled = spans.select(
-        "user_id", "category_id", "lookup",
-        F.explode(F.sequence("first", "last", F.expr("interval 1 month"))).alias("month"))
-    filled = filled.select("user_id", "category_id", "month",
-                           sum_or_zero(F.try_element_at(F.col("lookup"), F.col("month"))).alias("amount"))
+        F.map_from_entries(F.collect_list(F.struct("month", "amount"))).alias("spent"))
+    every = F.sequence("first", "last", F.expr("interval 1 month"))
+    filled = spans.select("user_id", "category_id", F.inline(_filled(every, "spent")))
     running = (Window.partitionBy("category_id").orderBy("month")
                .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     return filled.select("user_id", "category_id", "month", "amount",

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -41,14 +42,30 @@ def new_version_id() -> str:
     return uuid.uuid4().hex
 
 
+def _versions(spark: SparkSession, folder: str) -> list[tuple[int, str]]:
+    """Published versions with their numbers, newest last; one short line for each switch."""
+    try:
+        rows = spark.read.schema("number long, version string").csv(f"{folder}/_current").collect()
+    except AnalysisException as err:
+        if err.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return []
+    return sorted((r["number"], r["version"]) for r in rows)
+
+
 def write_pointer(spark: SparkSession, folder: str, version: str) -> None:
-    """Point ``folder`` at one of its versions (a one-line text file)."""
-    (spark.createDataFrame([(version,)], "value string").coalesce(1)
-          .write.mode("overwrite").text(f"{folder}/_current"))
+    """Point ``folder`` at one of its versions.
+
+    Every switch adds a small file and readers take the newest one, so a stop
+    in the middle leaves the version before in place.
+    """
+    number = max((n for n, _ in _versions(spark, folder)), default=0) + 1
+    (spark.createDataFrame([(number, version)], "number long, version string").coalesce(1)
+          .write.mode("append").csv(f"{folder}/_current"))
 
 
 def read_pointer(spark: SparkSession, folder: str) -> str:
-    row = spark.read.text(f"{folder}/_current").first()
-    if row is None:
+    versions = _versions(spark, folder)
+    if not versions:
         raise FileNotFoundError(f"no current version under {folder}")
-    return row["value"]
+    return versions[-1][1]

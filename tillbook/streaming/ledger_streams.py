@@ -8,7 +8,8 @@ own earlier partial output instead of adding to it: a restart neither skips
 nor repeats input.  Running state that later batches need (running sums,
 the winning signup per email) is kept as one table version per batch, read
 by the next batch; readers of the results union the per-batch folders and
-can query them while the stream runs.
+can query them while the stream runs.  Imported statements and merged users
+become visible through a pointer that moves when a batch is complete.
 """
 
 from __future__ import annotations
@@ -49,6 +50,14 @@ def _read_batches(spark: SparkSession, root: str, schema: str | None = None,
     return df
 
 
+def _published(spark: SparkSession, root: str) -> int:
+    """The last batch whose output under ``root`` is complete; -1 before the first."""
+    try:
+        return int(read_pointer(spark, root))
+    except FileNotFoundError:
+        return -1
+
+
 def _start(stream: DataFrame, name: str, checkpoint: str, handler, trigger_once: bool) -> StreamingQuery:
     writer = (stream.writeStream.queryName(name)
                     .option("checkpointLocation", checkpoint)
@@ -100,10 +109,7 @@ def _compacted_dir(out: str, name: str) -> str:
 
 
 def _compacted_upto(spark: SparkSession, out: str, name: str = "parts") -> int:
-    try:
-        return int(read_pointer(spark, _compacted_dir(out, name)))
-    except (FileNotFoundError, AnalysisException):
-        return -1
+    return _published(spark, _compacted_dir(out, name))
 
 
 def _current_parts(spark: SparkSession, out: str, name: str = "parts",
@@ -317,12 +323,15 @@ def start_import_bank_files(files: DataFrame, lines: DataFrame, categories: Data
     """Import arriving statement files with their lines, one folder per batch.
 
     Categories created by earlier batches are visible to later ones, so each
-    missing category is created once.
+    missing category is created once.  All rows of a batch become visible
+    together, when it is complete; a complete batch is never written again.
     """
     spark = files.sparkSession
     cols = ["id", "user_id", "name", "type"]
 
     def handle(batch: DataFrame, batch_id: int) -> None:
+        if batch_id <= _published(spark, f"{out}/batches"):
+            return
         earlier = _current_parts(spark, out, "created", before=batch_id)
         known = categories.select(*cols)
         if earlier is not None:
@@ -331,12 +340,23 @@ def start_import_bank_files(files: DataFrame, lines: DataFrame, categories: Data
         import_statement_batch(batch, lines, known, transactions, target)
         created = spark.read.parquet(f"{target}/new_categories")
         write_table(created, _batch_dir(f"{out}/created", batch_id))
+        write_pointer(spark, f"{out}/batches", str(batch_id))
         _maybe_compact_created(spark, out, batch_id)
     return _start(files, "import_bank_files", checkpoint, handle, trigger_once)
 
 
 def imported_rows(spark: SparkSession, out: str) -> DataFrame:
-    return spark.read.parquet(f"{out}/batches/*/new_transactions")
+    """Rows of all complete batches, with their file and line."""
+    last = _published(spark, f"{out}/batches")
+    if last < 0:
+        raise FileNotFoundError(f"no complete batch under {out}")
+    return (spark.read.option("basePath", f"{out}/batches").parquet(f"{out}/batches/batch_id=*/new_transactions")
+                 .filter(F.col("batch_id") <= last).drop("batch_id"))
+
+
+def ledger_with_imports(spark: SparkSession, out: str, transactions: DataFrame) -> DataFrame:
+    """The transactions table with the rows of all complete batches appended."""
+    return transactions.unionByName(imported_rows(spark, out).select(transactions.columns))
 
 
 # --------------------------------------------------------------- user upserts
@@ -352,11 +372,14 @@ def start_user_upserts(signups: DataFrame, users: DataFrame, out: str, checkpoin
     ``out/best/batch_id=N`` keeps the latest request per email seen so far;
     ``out/users/batch_id=N`` is the users table after batch N.  Taking the
     latest request is order-free, so redeliveries and late arrivals give the
-    same final table as a batch merge.
+    same final table as a batch merge.  Readers see a users table once it is
+    complete, and the one before until then.
     """
     spark = signups.sparkSession
 
     def handle(batch: DataFrame, batch_id: int) -> None:
+        if batch_id <= _published(spark, f"{out}/users"):
+            return
         prev = spark.read.schema(_BEST_SCHEMA).parquet(_batch_dir(f"{out}/best", batch_id - 1)) \
             if batch_id > 0 else spark.createDataFrame([], _BEST_SCHEMA)
         fresh = dimensions.latest_requests(batch.select("request_id", "email", "first_name",
@@ -365,11 +388,10 @@ def start_user_upserts(signups: DataFrame, users: DataFrame, out: str, checkpoin
         write_table(best, _batch_dir(f"{out}/best", batch_id))
         best = spark.read.parquet(_batch_dir(f"{out}/best", batch_id))
         write_table(dimensions.upsert_users(best, users), _batch_dir(f"{out}/users", batch_id))
+        write_pointer(spark, f"{out}/users", str(batch_id))
     return _start(signups, "user_upserts", checkpoint, handle, trigger_once)
 
 
 def current_users(spark: SparkSession, out: str) -> DataFrame:
     """The users table after the latest completed batch."""
-    versions = spark.read.parquet(f"{out}/users")
-    last = versions.agg(F.max("batch_id")).scalar()
-    return versions.filter(F.col("batch_id") == last).drop("batch_id")
+    return spark.read.parquet(_batch_dir(f"{out}/users", int(read_pointer(spark, f"{out}/users"))))
