@@ -9,7 +9,7 @@ with one equi-join to the smallest id per ``(user_id, name, type)``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.functions.text import strip_ws
@@ -92,3 +92,32 @@ def bank_reject_summary(files: DataFrame, lines: DataFrame) -> DataFrame:
                      .agg(F.count(F.lit(1)).alias("records")))
     return counts.join(files.select("file_id", "user_id"), "file_id").select(
         "file_id", "user_id", "reason", "records")
+
+
+# Lines of one file that are ranked together when records are matched with the ledger.
+RANKED_LINES = 4096
+
+
+def reconcile_statements(files: DataFrame, records: DataFrame, transactions: DataFrame) -> DataFrame:
+    """Whether the ledger holds each accepted record: ``file_id, line_no, found``.
+
+    A record and a ledger row agree when user, account, date, type and amount
+    do.  Each ledger row accounts for one record, the earliest first by the time
+    its file was received, file and line.  Equal records are counted for each stretch
+    of a file before they are ranked, so that many of them do not meet in one sort.
+    ``records`` come from ``statement_records``; they are read twice.
+    """
+    same = ["user_id", "account_id", "date", "type", "amount"]
+    stretch = [*same, "file_id", "stretch"]
+    records = records.withColumn("stretch", F.floor(F.col("line_no") / RANKED_LINES))
+    held = transactions.groupBy(*same).agg(F.count(F.lit(1)).alias("held"))
+    earlier = (Window.partitionBy(*same).orderBy("received_at", "file_id", "stretch")
+               .rowsBetween(Window.unboundedPreceding, -1))
+    left = (records.groupBy(*stretch).agg(F.count(F.lit(1)).alias("records"))
+                   .join(files.select("file_id", "received_at"), "file_id")
+                   .withColumn("taken", F.coalesce(F.sum("records").over(earlier), F.lit(0)))
+                   .join(held, same)
+                   .select(*stretch, (F.col("held") - F.col("taken")).alias("left")))
+    rank = F.row_number().over(Window.partitionBy(*stretch).orderBy("line_no"))
+    return (records.withColumn("rank", rank).join(left, stretch, "left")
+                   .select("file_id", "line_no", F.coalesce(F.col("rank") <= F.col("left"), F.lit(False)).alias("found")))

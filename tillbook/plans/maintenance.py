@@ -22,7 +22,7 @@ from tillbook.operators import categorize, dimensions, generate, ingest
 from tillbook.plans.io import (new_version_id, read_pointer, read_written, write_pointer,
                                write_table)
 from tillbook.session import work_dir
-from tillbook.sources.bank_csv import read_bank_csv
+from tillbook.sources.bank_csv import read_bank_csv, read_statement_folder
 from tillbook.sources.ledger import read_ledger, read_table, table_path
 
 LEDGER_NAMES = ("users", "accounts", "categories", "transactions", "budget_rules")
@@ -122,6 +122,29 @@ def import_transactions(spark: SparkSession, data_dir: str, out_dir: str | None
         "description", "date")
 
 
+def import_statement_folder(spark: SparkSession, data_dir: str, folder: str, out_dir: str | None = None,
+                            imported_at=None, append_to: str | None = None) -> DataFrame:
+    """Load a folder of statement CSV files; return all accepted records.
+
+    Works like ``import_transactions``, but takes the records from the files, each
+    named by its id, and only their users and accounts from the stored table of
+    files.  ``record_no`` counts a file's records after the header.  Rejected records go to
+    ``quarantine`` under the output folder.
+    """
+    out = out_dir or work_dir(spark, "import_statement_folder", new_version_id())
+    ledger = read_ledger(spark, data_dir)
+    write_table(read_statement_folder(spark, folder), f"{out}/lines")
+    import_statement_batch(read_table(spark, data_dir, "bank_files"), read_written(spark, f"{out}/lines"),
+                           ledger.categories, ledger.transactions, out, imported_at)
+    record_no = (F.col("line_no") - 1).cast("long").alias("record_no")
+    write_table(read_written(spark, f"{out}/rejects").select("file_id", record_no, "reason"), f"{out}/quarantine")
+    target = append_to or f"{out}/ledger"
+    append_rows(read_written(spark, f"{out}/new_categories"), target, "categories")
+    append_rows(read_written(spark, f"{out}/new_transactions"), target, "transactions")
+    return read_written(spark, f"{out}/accepted").select(
+        "file_id", record_no, "user_id", "account_id", "category", "amount", "type", "description", "date")
+
+
 def auto_categorize(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                     changed_at=None) -> DataFrame:
     """Re-file ``Other`` transactions by keyword; return the moved rows.

@@ -1,10 +1,12 @@
-"""Read-only jobs over uploaded bank statements: parse, clean, classify, resolve."""
+"""Read-only jobs over uploaded bank statements: parse, clean, classify, resolve, reconcile."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.operators import ingest
+from tillbook.plans.io import new_version_id, stage
+from tillbook.session import work_dir
 from tillbook.sources.bank_csv import read_bank_csv
 from tillbook.sources.ledger import read_table
 
@@ -39,3 +41,11 @@ def resolved_categories(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reject_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest.bank_reject_summary(*_inputs(spark, data_dir))
+
+
+def reconciled_records(spark: SparkSession, data_dir: str, transactions: DataFrame | None = None) -> DataFrame:
+    """Which accepted records the ledger, or the given ``transactions``, holds."""
+    files, lines = _inputs(spark, data_dir)
+    records = stage(ingest.statement_records(files, lines), work_dir(spark, "staging", "records", new_version_id()))
+    held = read_table(spark, data_dir, "transactions") if transactions is None else transactions
+    return ingest.reconcile_statements(files, records, held)

@@ -14,9 +14,14 @@ per file) and joined to the records on ``file_id``.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import uuid
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tillbook.plans.io import stage
+from tillbook.session import work_dir
+
 # The five statement fields, each with the capitalized header spelling that
 # maps onto it; the lower-case spelling is accepted as it is.
 FIELDS = ("date", "description", "amount", "type", "category")
@@ -68,3 +73,45 @@ def read_bank_csv(files: DataFrame, lines: DataFrame) -> DataFrame:
         cols.append(F.when(fits & (pos > 0), F.get(F.col("_cells"), (pos - 1).cast("int")))
                      .alias(name))
     return joined.select("file_id", "line_no", *cols)
+
+
+def read_statement_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """Records of a folder of CSV files as ``file_id, line_no, line``, the header as line 1.
+
+    A file is named by its id (``17.csv``), or lies in a folder ``file_id=17``.
+    Records end in LF or CRLF; quoted fields may hold line breaks, which stay
+    in ``line``.  Empty lines between records are skipped and not counted.
+
+    Files are read line by line, so a large one is shared by many tasks.
+    Whether a line starts a record depends on the quotes before it: they are
+    counted within each piece of a file, then over the few pieces of the file.
+    """
+    raw = spark.read.option("recursiveFileLookup", True).option("lineSep", "\n").text(folder)
+    file_id = F.regexp_extract("_metadata.file_path", r"(?:/|/file_id=)(\d+)(?:\.csv|/[^/]+)$", 1)
+    piece = ["file_id", "piece"]
+    lines = raw.select(file_id.cast("long").alias("file_id"), F.col("_metadata.file_block_start").alias("piece"),
+                       F.monotonically_increasing_id().alias("place"), F.col("value").alias("line"))
+    upto = Window.partitionBy(*piece).orderBy("place").rowsBetween(Window.unboundedPreceding, 0)
+    quotes = F.length("line") - F.length(F.replace("line", F.lit('"'), F.lit("")))
+    before = F.sum(quotes).over(upto) - quotes
+    blank = F.col("line").isin("", "\r")
+    # Records begun so far in the piece, if it starts outside or inside of quotes.
+    counted = stage(lines.withColumn("quotes", quotes).withColumn("before", before)
+                         .withColumn("outside", F.sum((~blank & (F.col("before") % 2 == 0)).cast("long")).over(upto))
+                         .withColumn("inside", F.sum((~blank & (F.col("before") % 2 == 1)).cast("long")).over(upto)),
+                    work_dir(spark, "staging", "statement_lines", uuid.uuid4().hex))
+    earlier = Window.partitionBy("file_id").orderBy("piece").rowsBetween(Window.unboundedPreceding, -1)
+    starts = (counted.groupBy(*piece).agg(F.sum("quotes").alias("quotes"), F.max("outside").alias("outside"),
+                                          F.max("inside").alias("inside"))
+                     .withColumn("open", F.coalesce(F.sum("quotes").over(earlier), F.lit(0)) % 2 == 1)
+                     .withColumn("begun", F.when(F.col("open"), F.col("inside")).otherwise(F.col("outside")))
+                     .select(*piece, "open", F.coalesce(F.sum("begun").over(earlier), F.lit(0)).alias("begun")))
+    numbered = counted.join(starts, piece).select(
+        "file_id", "piece", "place", "line",
+        (F.col("begun") + F.when(F.col("open"), F.col("inside")).otherwise(F.col("outside"))).alias("line_no"),
+        (blank & ((F.col("before") + F.col("open").cast("int")) % 2 == 0)).alias("skipped"))
+    parts = F.sort_array(F.collect_list(F.struct("piece", "place", "line")))
+    whole = F.array_join(F.transform(parts, lambda part: part["line"]), "\n")
+    return (numbered.filter(~F.col("skipped")).groupBy("file_id", "line_no")
+                    .agg(F.regexp_replace(whole, r"\r\z", "").alias("line"))
+                    .select("file_id", F.col("line_no").cast("int").alias("line_no"), "line"))
