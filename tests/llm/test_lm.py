@@ -65,6 +65,20 @@ def test_each_id_is_scored_once_and_slopes_are_right(vocabulary):
         assert np.isclose((losses[0] - losses[1]) / 2e-4, slopes[name][at], rtol=1e-3, atol=1e-7)
 
 
+def test_every_training_text_changes_the_weights(spark, vocabulary, monkeypatch):
+    monkeypatch.setattr(lm, "FIRST_DOCUMENTS", 0)
+    texts = [f"the {a} sees {b} and {b} sees the {a}" for a in ("cat", "dog", "bird") for b in ("rain", "snow", "sun")]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1)
+    found = lm.fit(docs, lm.word_counts(docs), vocabulary)
+    counts = np.zeros(max(vocabulary.pieces) + 2)
+    for text in texts:
+        np.add.at(counts, found.ids(lm.text_words(text)), 1)
+    expected = lm.AttentionModel(found.subwords, counts)
+    expected.train([lm.text_words(t) for t in texts], rounds=1, rate=0.002)
+    for name, w in expected.weights.items():
+        assert np.allclose(found.weights[name], w, atol=1e-5)
+
+
 def test_odd_rows(spark, vocabulary):
     rows = [(1, None, 0.0), (2, "", 0.0), (2, "", 0.0), (None, "A b\nb", 0.0), (4, "b " * 50_000, 0.0)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, base double")

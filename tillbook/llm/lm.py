@@ -5,7 +5,7 @@ the base score.  A causal self-attention model over subword ids gives the main
 score; it predicts a class of ids from the context, and the id within its class
 from corpus counts.  It first learns on a small sample, then every Spark task
 goes on with its own share of the documents and the weights are averaged, so
-what it learns from grows with the corpus.
+it learns from every training text.
 
 Frequent words are looked up in a table of fixed size; all other words are
 joined with the counts by Spark.
@@ -25,7 +25,7 @@ from tillbook.llm.common import ascii_lower, in_fold, map_rows, read_corpus, sta
 
 #: Tokens seen by one window, and those at its start that only serve as context.
 WINDOW, CONTEXT = 32, 8
-SIZE, CLASSES, OWN_CLASS, ROWS = 16, 64, 48, 4096
+SIZE, CLASSES, OWN_CLASS, ROWS = 16, 128, 96, 4096
 
 #: Windows scored at once, few enough to stay in a processor's cache.
 AT_ONCE = 48
@@ -33,8 +33,8 @@ AT_ONCE = 48
 #: Bytes of the longest subword looked for, and words whose subwords a task remembers.
 LONGEST, REMEMBERED = 10, 300_000
 
-#: Words whose counts every task holds; documents of the first training round; later one in so many.
-FREQUENT_WORDS, FIRST_DOCUMENTS, ONE_IN = 100_000, 300, 50
+#: Words whose counts every task holds, and documents of the first training round, about.
+FREQUENT_WORDS, FIRST_DOCUMENTS = 100_000, 300
 
 _MASK = np.where(np.arange(WINDOW) <= np.arange(CONTEXT, WINDOW)[:, None], 0, -1e9).astype(np.float32)
 
@@ -212,7 +212,10 @@ def word_counts(docs: DataFrame) -> DataFrame:
 
 
 def fit(docs: DataFrame, counts: DataFrame, vocabulary: ByteBpe) -> AttentionModel:
-    """Attention model from the texts of ``docs`` and their word counts."""
+    """Attention model from every text of ``docs`` (``doc_id``, ``text``) and their word counts.
+
+    The first round draws rows and not texts, so a large group of copies is neither taken whole nor left out.
+    """
     context = docs.sparkSession.sparkContext
     subwords, size = Subwords(vocabulary.ranks), max(vocabulary.pieces) + 2
     cutter = context.broadcast(subwords)
@@ -232,7 +235,7 @@ def fit(docs: DataFrame, counts: DataFrame, vocabulary: ByteBpe) -> AttentionMod
     ids[-1] = documents = docs.count()
     model = AttentionModel(subwords, ids)
 
-    draw = F.pmod(F.xxhash64("text", F.lit("sample")), F.lit(1_000_000))
+    draw = F.pmod(F.xxhash64("doc_id", "text", F.lit("sample")), F.lit(1_000_000))
     first = docs.select("text").filter(draw < int(min(1.0, FIRST_DOCUMENTS / max(documents, 1)) * 1_000_000))
     model.train([text_words(r["text"]) for r in first.sort("text").collect()], rounds=3, rate=0.01)
 
@@ -251,8 +254,8 @@ def fit(docs: DataFrame, counts: DataFrame, vocabulary: ByteBpe) -> AttentionMod
         if texts:
             yield pd.DataFrame({"place": np.arange(len(flat)), "weight": flat * texts, "texts": float(texts)})
 
-    share = docs.select("text").filter((draw % ONE_IN == 0) & F.col("text").isNotNull())
-    means = (share.mapInPandas(go_on, "place int, weight double, texts double").groupBy("place")
+    texts = docs.select("text").filter("text is not null")
+    means = (texts.mapInPandas(go_on, "place int, weight double, texts double").groupBy("place")
                   .agg((F.sum("weight") / F.sum("texts")).alias("weight")).toPandas().sort_values("place"))
     if len(means):
         flat, at = means["weight"].to_numpy(np.float32), 0
@@ -263,13 +266,13 @@ def fit(docs: DataFrame, counts: DataFrame, vocabulary: ByteBpe) -> AttentionMod
 
 
 def score(docs: DataFrame, training: DataFrame, vocabulary: ByteBpe) -> DataFrame:
-    """Scores of every row of ``docs`` by models of the texts of ``training``.
+    """Scores of every row of ``docs`` by models of the texts of ``training``, both with ``doc_id`` and ``text``.
 
     Returns ``doc_id``, ``n_tokens`` (words and one end), ``n_known`` (of them seen in training),
     ``train_tokens``, ``base_score`` and ``score``, both log10 probabilities.  A null text is
     empty: its only token is the end.  Repeated rows stay; other columns are ignored.
     """
-    training = training.select("text")
+    training = training.select("doc_id", "text")
     counts = staged(word_counts(training), "word-counts")
     ends = training.count()
     totals = counts.agg(F.coalesce(F.sum("count"), F.lit(0)).alias("n"), F.count(F.lit(1)).alias("v")).first()
