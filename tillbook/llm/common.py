@@ -50,6 +50,14 @@ def in_fold(doc_id: Column, folds: int, held_out: int) -> Column:
     return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % folds == held_out, F.lit(False))
 
 
+def sample_limit(wanted: int, total: int) -> int:
+    """Highest 64-bit hash (as ``xxhash64`` gives it) of about ``wanted`` rows out of ``total``.
+
+    The limit is a share of the whole range of hashes, so the sample keeps its expected size in any table.
+    """
+    return max(int(min(1.0, wanted / max(total, 1)) * 2 ** 64) - 1, 0) - 2 ** 63
+
+
 def map_rows(df: DataFrame, prepare: Callable[[], Callable[..., Iterable[tuple]]],
              schema: str | StructType) -> DataFrame:
     """Replace each row by the tuples that a Python function makes of its columns.

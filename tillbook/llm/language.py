@@ -17,7 +17,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillbook.llm.common import in_fold, map_rows, read_corpus
+from tillbook.llm.common import in_fold, map_rows, read_corpus, sample_limit
 
 ORDER = 4
 UNKNOWN = "und"
@@ -156,11 +156,10 @@ def fit(labelled: DataFrame, texts_per_language: int = TEXTS_PER_LANGUAGE) -> La
     languages = sorted(sizes)
     if not languages:
         return LanguageModels([], pd.DataFrame({"gram": [], "language": [], "count": []}, dtype="int64"))
-    share = F.create_map(*[F.lit(x) for i, lang in enumerate(languages)
-                           for x in (lang, int(min(1.0, texts_per_language / sizes[lang]) * 100_000))])
+    limit = F.create_map(*[x for lang in languages
+                           for x in (F.lit(lang), F.lit(sample_limit(texts_per_language, sizes[lang])).cast("long"))])
     number = F.array_position(F.array(*map(F.lit, languages)), F.col("lang")).cast("int") - 1
-    draw = F.pmod(F.xxhash64("text", F.lit("sample")), F.lit(100_000))
-    sample = labelled.filter(draw < share[F.col("lang")]).select(
+    sample = labelled.filter(F.xxhash64("text", F.lit("sample")) <= limit[F.col("lang")]).select(
         "text", number.alias("language"), (F.pmod(F.xxhash64("text"), F.lit(10)) == 0).alias("held_out"))
 
     def prepare():

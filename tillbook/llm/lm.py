@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.llm.bpe import ByteBpe, read_vocabulary
-from tillbook.llm.common import ascii_lower, in_fold, map_rows, read_corpus, staged
+from tillbook.llm.common import ascii_lower, in_fold, map_rows, read_corpus, sample_limit, staged
 
 #: Tokens seen by one window, and those at its start that only serve as context.
 WINDOW, CONTEXT = 32, 8
@@ -235,8 +235,8 @@ def fit(docs: DataFrame, counts: DataFrame, vocabulary: ByteBpe) -> AttentionMod
     ids[-1] = documents = docs.count()
     model = AttentionModel(subwords, ids)
 
-    draw = F.pmod(F.xxhash64("doc_id", "text", F.lit("sample")), F.lit(1_000_000))
-    first = docs.select("text").filter(draw < int(min(1.0, FIRST_DOCUMENTS / max(documents, 1)) * 1_000_000))
+    draw = F.xxhash64("doc_id", "text", F.lit("sample"))
+    first = docs.filter(draw <= sample_limit(FIRST_DOCUMENTS, documents)).select("text")
     model.train([text_words(r["text"]) for r in first.sort("text").collect()], rounds=3, rate=0.01)
 
     shared = context.broadcast(model)

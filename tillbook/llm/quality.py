@@ -16,7 +16,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillbook.llm.common import in_fold, map_rows, read_corpus
+from tillbook.llm.common import in_fold, map_rows, read_corpus, sample_limit
 
 SIZE = 48          # of a word vector
 BUCKETS = 1 << 15  # tokens share vectors by hash, so the vectors have a fixed size
@@ -138,8 +138,7 @@ def fit(labelled: DataFrame, sample: int = SAMPLE) -> QualityModel | None:
     About ``sample`` whole texts, chosen by hash, are used.  None without any rows.
     """
     labelled = labelled.select("text", "quality").filter("text is not null and quality in (0, 1)")
-    share = int(min(1.0, sample / max(labelled.count(), 1)) * 100_000)
-    rows = labelled.filter(F.pmod(F.xxhash64("text", F.lit("sample")), F.lit(100_000)) < share).collect()
+    rows = labelled.filter(F.xxhash64("text", F.lit("sample")) <= sample_limit(sample, labelled.count())).collect()
     rows.sort(key=lambda r: zlib.crc32(r["text"].encode("utf-8", "replace")))
     return QualityModel([r["text"] for r in rows], np.array([r["quality"] for r in rows])) if rows else None
 

@@ -17,7 +17,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillbook.llm.common import ascii_lower, read_corpus
+from tillbook.llm.common import ascii_lower, read_corpus, sample_limit
 
 
 class Rule(NamedTuple):
@@ -132,8 +132,8 @@ class UrlModel:
 def fit(labelled: DataFrame, sample: int = SAMPLE) -> UrlModel | None:
     """Trees from rows with ``url`` and ``blocked`` (boolean), about ``sample`` of them, chosen by hash."""
     labelled = labelled.select("url", "blocked").filter("url is not null and blocked is not null")
-    share = int(min(1.0, sample / max(labelled.count(), 1)) * 100_000)
-    rows = labelled.filter(F.pmod(F.xxhash64("url", F.lit("sample")), F.lit(100_000)) < share).orderBy("url").collect()
+    limit = sample_limit(sample, labelled.count())
+    rows = labelled.filter(F.xxhash64("url", F.lit("sample")) <= limit).orderBy("url").collect()
     return UrlModel([r["url"] for r in rows], np.array([int(r["blocked"]) for r in rows])) if rows else None
 
 
