@@ -26,18 +26,23 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Of near-duplicate documents keep the one with the smallest id.
+    """Of near-duplicate rows keep one: that with the smallest id, and of several texts with this id any fixed one.
 
-    Repeated rows of that id leave one as well.  A row without an id stays.
+    Rows without an id come last, so one of them stays only where no row of its group has an id.
     """
-    found = staged(simhash.near_duplicates(docs, shingle_words=3, max_bits=2).filter("doc_id is not null"), "groups")
-    copies = staged(found.filter("doc_id != component_id").select("doc_id").distinct(), "copies")
-    repeated = staged(found.groupBy("doc_id").count().filter("count > 1").select("doc_id"), "repeated")
-    kept = docs.join(copies, "doc_id", "left_anti").select(docs.columns)
-    if repeated.isEmpty():
-        return kept
-    return kept.join(repeated, "doc_id", "left_anti").select(docs.columns).unionByName(
-        kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(docs.columns))
+    # Ids may be missing or shared by different texts; with the text's hash they tell rows apart.
+    key = F.struct(F.col("doc_id").isNull().alias("no_id"), F.coalesce("doc_id", F.lit(0)).alias("id"),
+                   F.xxhash64("text").alias("text"))
+    found = staged(simhash.near_duplicates(docs.select(key.alias("doc_id"), "text"), shingle_words=3, max_bits=2)
+                          .select(F.col("doc_id").alias("key"), (F.col("doc_id") != F.col("component_id")).alias("copy")),
+                   "groups")
+    copies = staged(found.filter("copy").select("key").distinct(), "copies")
+    repeated = staged(found.filter("not copy").groupBy("key").count().filter("count > 1").select("key"), "repeated")
+    kept = docs.withColumn("key", key).join(copies, "key", "left_anti")
+    if not repeated.isEmpty():
+        kept = kept.join(repeated, "key", "left_anti").unionByName(
+            kept.join(repeated, "key", "left_semi").dropDuplicates(["key"]))
+    return kept.select(docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -32,6 +32,18 @@ def test_each_stage_takes_effect(spark, scratch_dir):
     assert decoded == {i: r.text for i, r in kept.items()}
 
 
+def test_near_duplicates_are_told_apart_by_row(spark):
+    def text(word):
+        return " ".join(f"{word}{i} {i}{word}" for i in range(40))
+    rows = [(1, text("tree")), (2, text("tree")), (2, text("river")), (3, text("cloud")), (3, text("stone")),
+            (None, text("lamp")), (None, text("lamp")), (None, text("LAMP")), (None, text("tree")), (None, text("moss")),
+            (4, text("glass")), (4, text("glass"))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = pipeline.keep_one_of_each_group(spark, docs, "").collect()
+    assert sorted((r.doc_id or 0, r.text.split()[0].lower()) for r in kept) == [
+        (0, "lamp0"), (0, "moss0"), (1, "tree0"), (2, "river0"), (3, "cloud0"), (3, "stone0"), (4, "glass0")]
+
+
 def test_stages_accept_an_empty_table(spark, small_dir):
     docs = read_corpus(spark, small_dir).limit(0)
     for _, stage in pipeline.STAGES:

@@ -16,6 +16,7 @@ import numpy as np
 import xxhash
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from tillbook.llm.common import map_rows, read_corpus, staged
 
@@ -47,7 +48,7 @@ def fingerprints(docs: DataFrame, shingle_words: int) -> DataFrame:
     """``doc_id`` and ``fp`` of every row; A-Z count as a-z, words end at ASCII white space."""
     return map_rows(docs.select("doc_id", "text"),
                     lambda: lambda doc_id, text: [(doc_id, fingerprint(text, shingle_words))],
-                    "doc_id long, fp long")
+                    StructType([docs.schema["doc_id"], StructField("fp", LongType())]))
 
 
 def close_pairs(fps: DataFrame, max_bits: int) -> DataFrame:
@@ -118,7 +119,8 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2)
 
     Null and empty texts share the fingerprint 0 and are linked like any other.
     Repeated rows come back repeated; a row without doc_id gets the component of
-    its fingerprint, null if no row of it has an id.
+    its fingerprint, null if no row of it has an id.  A doc_id may be of any type
+    that has an order.
     """
     marked = staged(fingerprints(docs, shingle_words), "fingerprints")
     owners = staged(marked.groupBy("fp").agg(F.min("doc_id").alias("owner")), "owners")
