@@ -33,3 +33,20 @@ def test_trees_learn_lexical_signs():
     texts = [url(b) for b in labels]
     model = urls.UrlModel(texts[:800], labels[:800])
     assert np.mean((model.predict(texts[800:]) > 0.5) == labels[800:]) > 0.95
+
+
+def test_suffixes_are_counted_over_all_labelled_urls(spark, monkeypatch):
+    rows = [(f"http://{'bad' if i % 100 == 0 else 'good'}.org/{i}.html", i % 100 == 0) for i in range(2000)]
+    pages = spark.createDataFrame(rows + [("http://www.BAD.org/x", None), ("new.org", None), (None, None)],
+                                  "url string, blocked boolean")
+    found = {r.url: r for r in urls.with_suffix_shares(pages).collect()}
+    assert len(found) == 2003
+    assert np.isclose(found["http://www.BAD.org/x"].host_share, 20.1 / 30)
+    assert np.isclose(found["new.org"].host_share, 0.01) and np.isclose(found[None].file_share, 0.01)
+    # Trees fitted on few rows see the shares of all.
+    drawn = []
+    monkeypatch.setattr(urls, "UrlModel", lambda texts, blocked, shares: drawn.append((texts, shares)))
+    urls.fit(urls.with_suffix_shares(pages), sample=200)
+    texts, shares = drawn[0]
+    assert 100 < len(texts) < 300
+    assert all(np.isclose(s[0], found[t].host_share) for t, s in zip(texts, shares))

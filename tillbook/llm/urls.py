@@ -3,12 +3,12 @@
 The urls that a rule judges are the labelled ones.  Regression trees learn from
 their lexical features (length, depth, digits, entropy, parameters, and how
 often urls of the same host suffix or file suffix were blocked) and judge the
-rest.
+rest.  The suffixes are counted over all labelled urls, the trees are fitted on
+a sample.
 """
 
 from __future__ import annotations
 
-import re
 from collections import Counter
 from typing import NamedTuple
 
@@ -17,7 +17,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillbook.llm.common import ascii_lower, read_corpus, sample_limit
+from tillbook.llm.common import ascii_lower, read_corpus, sample_limit, staged
 
 
 class Rule(NamedTuple):
@@ -54,24 +54,41 @@ def matching_rule(host: Column, path: Column, rules: tuple[Rule, ...]) -> Column
     return F.coalesce(*fits, F.lit(None).cast("int"))
 
 
-def _suffixes(url: str) -> tuple[str, str]:
-    host = re.sub(r"^.*?://", "", url, count=1, flags=re.S).split("/")[0].split("?")[0].lower()
-    end = re.search(r"(\.\w{1,6}|/)?(?:[?#].*)?$", url, re.S)
-    return "host " + ".".join(host.split(".")[-2:]), "file " + ((end and end[1]) or "")
+def url_suffixes(url: Column) -> tuple[Column, Column]:
+    """The last two labels of the host, and the file suffix or closing slash; null counts as empty."""
+    url = F.coalesce(url, F.lit(""))
+    host = F.lower(F.regexp_extract(url, r"^(?s:.*?://)?([^/?]*)", 1))
+    return (F.concat(F.lit("host "), F.substring_index(host, ".", -2)),
+            F.concat(F.lit("file "), F.regexp_extract(url, r"(?s)(\.\w{1,6}|/)?(?:[?#].*)?$", 1)))
+
+
+def with_suffix_shares(pages: DataFrame) -> DataFrame:
+    """Add ``host_share`` and ``file_share``: how much of the labelled urls with the same suffix is blocked.
+
+    Labelled rows have ``url`` and ``blocked`` (boolean).  The shares of rare suffixes lean towards
+    that of all labelled urls, which suffixes with fewer than 5 of them get.
+    """
+    host, file = url_suffixes(F.col("url"))
+    pages = pages.withColumn("host_suffix", host).withColumn("file_suffix", file)
+    labelled = pages.filter("url is not null and blocked is not null")
+    share = labelled.agg(F.avg(F.col("blocked").cast("double"))).first()[0] or 0.0
+    shares = staged(labelled.select(F.explode(F.array("host_suffix", "file_suffix")).alias("suffix"), "blocked")
+                            .groupBy("suffix").agg(F.count(F.lit(1)).alias("n"), F.count_if("blocked").alias("hits"))
+                            .filter("n >= 5")
+                            .select("suffix", ((F.col("hits") + 10 * share) / (F.col("n") + 10)).alias("share")), "suffixes")
+    for name in ("host", "file"):
+        own = shares.select(F.col("suffix").alias(f"{name}_suffix"), F.col("share").alias(f"{name}_share"))
+        pages = pages.join(own, f"{name}_suffix", "left").fillna(share, [f"{name}_share"])
+    return pages.drop("host_suffix", "file_suffix")
 
 
 class UrlModel:
     """Boosted regression trees on lexical features; 1 stands for a blocked url."""
 
-    def __init__(self, urls: list[str], blocked: np.ndarray):
-        seen, hits = Counter(), Counter()
-        for url, y in zip(urls, blocked.tolist()):
-            for suffix in _suffixes(url):
-                seen[suffix] += 1
-                hits[suffix] += y
+    def __init__(self, urls: list[str], blocked: np.ndarray, shares: np.ndarray | None = None):
+        """``shares`` has the blocked shares of each url's host suffix and file suffix."""
         self.share = float(blocked.mean())
-        self.suffix = {s: (hits[s] + 10 * self.share) / (n + 10) for s, n in seen.items() if n >= 5}
-        x, y = self.features(urls), blocked.astype(float)
+        x, y = self.features(urls, shares), blocked.astype(float)
         self.cuts = [np.unique(np.quantile(c, np.linspace(0, 1, BINS + 1)[1:-1])) for c in x.T]
         binned = self._binned(x)
         share = np.clip(self.share, 0.01, 0.99)
@@ -83,15 +100,16 @@ class UrlModel:
             self.trees.append(tree)
             total += self._apply(tree, binned)
 
-    def features(self, urls: list[str]) -> np.ndarray:
+    def features(self, urls: list[str], shares: np.ndarray | None = None) -> np.ndarray:
+        """One row per url; without ``shares`` every suffix counts as average."""
         rows = []
         for url in urls:
             n, count = max(len(url), 1), Counter(url)
             entropy = -sum(c / n * np.log2(c / n) for c in count.values())
-            host, file = (self.suffix.get(s, self.share) for s in _suffixes(url))
             rows.append((len(url), url.count("/"), sum(map(str.isdigit, url)) / n, entropy, url.count("&") + url.count("?"),
-                         url.count("="), url.count("-"), url.count("."), host, file))
-        return np.array(rows, float).reshape(-1, 10)
+                         url.count("="), url.count("-"), url.count(".")))
+        shares = np.full((len(urls), 2), self.share) if shares is None else shares
+        return np.hstack([np.array(rows, float).reshape(-1, 8), shares])
 
     def _binned(self, x: np.ndarray) -> np.ndarray:
         return np.stack([np.searchsorted(cuts, c, "left") for cuts, c in zip(self.cuts, x.T)], 1)
@@ -122,19 +140,23 @@ class UrlModel:
             node = 2 * node + 1 + (x[np.arange(len(x)), feature[node]] > cut[node])
         return leaves[node - len(feature)]
 
-    def predict(self, urls: list[str]) -> np.ndarray:
+    def predict(self, urls: list[str], shares: np.ndarray | None = None) -> np.ndarray:
         """Probability that each url is to be blocked."""
-        x = self._binned(self.features(urls))
+        x = self._binned(self.features(urls, shares))
         total = np.full(len(urls), self.start) + sum(self._apply(t, x) for t in self.trees)
         return 1 / (1 + np.exp(-total))
 
 
 def fit(labelled: DataFrame, sample: int = SAMPLE) -> UrlModel | None:
-    """Trees from rows with ``url`` and ``blocked`` (boolean), about ``sample`` of them, chosen by hash."""
-    labelled = labelled.select("url", "blocked").filter("url is not null and blocked is not null")
+    """Trees from rows with ``url``, ``blocked`` (boolean) and the shares of their suffixes.
+
+    About ``sample`` of them are used, chosen by hash.
+    """
+    labelled = labelled.select("url", "blocked", "host_share", "file_share").filter("url is not null and blocked is not null")
     limit = sample_limit(sample, labelled.count())
     rows = labelled.filter(F.xxhash64("url", F.lit("sample")) <= limit).orderBy("url").collect()
-    return UrlModel([r["url"] for r in rows], np.array([int(r["blocked"]) for r in rows])) if rows else None
+    return UrlModel([r["url"] for r in rows], np.array([int(r["blocked"]) for r in rows]),
+                    np.array([(r["host_share"], r["file_share"]) for r in rows])) if rows else None
 
 
 def judge(pages: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
@@ -148,16 +170,17 @@ def judge(pages: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
     pages = pages.select("page_id", "url", host.alias("host"), path.alias("path"))
     pages = pages.withColumn("number", matching_rule(F.col("host"), F.col("path"), rules))
     verdict = F.get(F.array(*[F.lit(r.verdict) for r in rules]), F.col("number"))
-    model = fit(pages.select("url", (verdict == "block").alias("blocked")))
+    pages = with_suffix_shares(pages.withColumn("blocked", verdict == "block"))
+    model = fit(pages)
     shared = pages.sparkSession.sparkContext.broadcast(model)
 
     @F.pandas_udf("double")
-    def blocked_score(urls: pd.Series) -> pd.Series:
-        own = shared.value
-        return pd.Series(own.predict(["" if pd.isna(u) else u for u in urls]) if own else np.zeros(len(urls)))
+    def blocked_score(urls: pd.Series, host_share: pd.Series, file_share: pd.Series) -> pd.Series:
+        own, shares = shared.value, np.stack([host_share, file_share], 1)
+        return pd.Series(own.predict(["" if pd.isna(u) else u for u in urls], shares) if own else np.zeros(len(urls)))
 
     name = F.get(F.array(*[F.lit(r.host + r.path) for r in rules]), F.col("number"))
-    return (pages.withColumn("blocked_score", blocked_score("url"))
+    return (pages.withColumn("blocked_score", blocked_score("url", "host_share", "file_share"))
                  .select("page_id", "host", "path", name.alias("rule"),
                          F.coalesce(verdict, F.when(F.col("blocked_score") >= 0.5, "block").otherwise("allow"))
                           .alias("verdict"), "blocked_score"))
