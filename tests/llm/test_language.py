@@ -15,6 +15,22 @@ def test_held_out_accuracy_and_rejection(spark, small_dir):
     assert not any(r.rejected for r in rows) and all(0 <= r.score <= 1 for r in rows)
 
 
+def test_unlearned_languages_are_rejected_despite_a_wrong_label(spark, small_dir):
+    docs = read_corpus(spark, small_dir.replace("sf0.001", "sf0.01")).select("text", "lang")
+    # A French text labelled as English, made up for the test; it is among those that set the limits.
+    wrong = (docs.filter("lang = 'fr' and pmod(xxhash64(text), 10) = 0").orderBy("text").limit(1)
+                 .withColumn("lang", F.lit("en")))
+    models = language.fit(docs.union(wrong))
+    for text in ("Kaikki ihmiset syntyvät vapaina ja tasavertaisina arvoltaan ja oikeuksiltaan. Heille on annettu järki ja "
+                 "omatunto, ja heidän on toimittava toisiaan kohtaan veljeyden hengessä.",
+                 "Wszyscy ludzie rodzą się wolni i równi pod względem swej godności i swych praw. Są oni obdarzeni rozumem "
+                 "i sumieniem i powinni postępować wobec innych w duchu braterstwa.",
+                 "Bütün insanlar hür, haysiyet ve haklar bakımından eşit doğarlar. Akıl ve vicdana sahiptirler ve "
+                 "birbirlerine karşı kardeşlik zihniyeti ile hareket etmelidirler."):
+        assert models.identify(text)[2]
+    assert not any(models.identify(r.text)[2] for r in docs.filter("lang is not null").limit(200).collect())
+
+
 def test_probabilities_sum_to_one_and_odd_texts(spark):
     rows = [(i, "the cat and the hat sat", "en") for i in range(8)] + [(i, "der hund und die katze " * 2 + str(i), "de")
                                                                        for i in range(8, 40)]

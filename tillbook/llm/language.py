@@ -122,9 +122,10 @@ class LanguageModels:
     def calibrate(self, entropy: np.ndarray, language: np.ndarray) -> None:
         """Fit the sharpness of the confidence and the limits for rejection to held-out texts.
 
-        A text is rejected two nats per character beyond the highest cross-entropy
-        of its language's held-out texts, so text like the labelled one stays;
-        a language without held-out texts gets the widest limit of the others.
+        A text is rejected two nats per character beyond the cross-entropy that 99 in
+        100 held-out texts of its language stay below, so text like the labelled one
+        stays and a few wrong labels do not widen the limit; a language without
+        held-out texts gets the widest limit of the others.
         """
         right, losses = np.arange(len(language)), {}
         for temperature in 2.0 ** np.arange(-2, 8):
@@ -132,7 +133,7 @@ class LanguageModels:
             losses[temperature] = -np.log(self._posterior(entropy)[right, language] + 1e-9).mean()
         self.temperature = min(losses, key=losses.get)
         for i in set(language.tolist()):
-            self.limit[i] = entropy[language == i, i].max() + 2
+            self.limit[i] = np.quantile(entropy[language == i, i], 0.99, method="lower") + 2
         self.limit[np.isinf(self.limit)] = self.limit[np.isfinite(self.limit)].max()
 
     def identify(self, text: str | None) -> tuple[str, float, bool]:
