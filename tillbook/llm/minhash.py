@@ -6,8 +6,8 @@ below a small bound.  What survives is decided on the full sets.
 
 Documents with equal sets enter once.  Members of a band are not all paired with each other: first
 each meets the band's most central member, and only members which that leaves in different
-components are compared further, if their sizes and the shingles that they share with anyone allow
-a link at all.  So a large group of near copies costs little more than its number of rows.
+components are compared further, if they share one of their rarest shingles.  So a large group of
+near copies costs little more than its number of rows.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ from math import comb
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, LongType, StructField, StructType
 
@@ -123,41 +123,41 @@ def members_of_bands(nodes: DataFrame) -> DataFrame:
 
 
 def pairs_left(members: DataFrame, sets: DataFrame, stars: DataFrame, percent: int) -> DataFrame:
-    """Pairs within a band that are in different components, and whose sizes and common shingles allow a link.
+    """Pairs of different components that may be linked, among members of bands which the hub didn't unite.
 
-    A pair can't share the shingles that only one member of all such bands has.  Sizes are compared in
-    classes of two percent, so that members only meet those of a fitting size.
+    With the shingles of a set sorted from rare to frequent, the first one that a pair has in common leaves it
+    no more common ones than follow in either set.  Only shingles that leave enough for a partner of some size
+    are joined, and only with partners of that size.  Copies with many changes start with rare
+    shingles, so they meet few others.
     """
     def component(node: str) -> DataFrame:
         return stars.select(F.col("node").alias(node), F.col("root").alias(f"{node}_root"))
 
     placed = (members.filter("members > 2").join(component("node"), "node", "left").join(component("hub"), "hub", "left")
-                     .select("band", "hub", "node", F.coalesce("node_root", "node").alias("component"),
+                     .select("band", "node", F.coalesce("node_root", "node").alias("component"),
                              (F.coalesce("node_root", "node") != F.coalesce("hub_root", "hub")).alias("apart")))
-    placed = staged(placed.join(placed.filter("apart").select("band").distinct(), "band", "left_semi"), "open-bands")
-    used = sets.join(placed.select("node").distinct(), "node", "left_semi")
-    own = (used.select("node", F.explode("items").alias("item")).groupBy("item")
-               .agg(F.count(F.lit(1)).alias("n"), F.min("node").alias("node")).filter("n = 1")
-               .groupBy("node").agg(F.count(F.lit(1)).alias("own")))
-    # The largest size of a partner that the shingles shared with others leave room for.
-    room = F.floor((100 + percent) * (F.col("size") - F.coalesce("own", F.lit(0))) / percent) - F.col("size")
-    sizes = used.select("node", F.size("items").alias("size")).join(own, "node", "left").withColumn("room", room).drop("own")
+    unfinished = placed.filter("apart").select("band").distinct()
+    nodes = placed.join(unfinished, "band", "left_semi").groupBy("node", "component").agg(F.max("apart").alias("apart"))
+    items = staged(sets.join(nodes, "node").select("node", "component", "apart", F.size("items").alias("size"),
+                                                   F.explode("items").alias("item")), "items")
+    place = F.row_number().over(Window.partitionBy("node").orderBy("n", "item")) - 1
+    # The largest size of a partner for which the shingles from here on are enough.
+    room = F.floor((100 + percent) * (F.col("size") - place) / percent) - F.col("size")
     smallest = F.ceil(F.col("size") * percent / 100)
-    known = staged(placed.join(sizes, "node").filter(F.col("room") >= smallest), "open-members")
+    known = staged(items.join(items.groupBy("item").agg(F.count(F.lit(1)).alias("n")), "item").withColumn("room", room)
+                        .filter((F.col("n") > 1) & (F.col("room") >= smallest)).drop("n"), "first-items")
 
     def size_class(size: Column) -> Column:
         return F.floor(F.log(1.02, size.cast("double"))).cast("int")
 
     s = known.filter("room >= size").withColumn("class", size_class(F.col("size"))).alias("s")
-    partners = F.sequence(size_class(smallest), size_class(F.least("size", "room")))
-    l = known.withColumn("class", F.explode(partners)).alias("l")
-    fits = ((F.col("s.band") == F.col("l.band")) & (F.col("s.class") == F.col("l.class"))
+    l = known.withColumn("class", F.explode(F.sequence(size_class(smallest), size_class(F.least("size", "room"))))).alias("l")
+    fits = ((F.col("s.item") == F.col("l.item")) & (F.col("s.class") == F.col("l.class"))
             & (F.col("s.component") != F.col("l.component"))
-            & (F.col("s.size") <= F.least("l.size", "l.room")) & (F.col("l.size") <= F.col("s.room"))
-            & (F.col("s.node") != F.col("l.hub")) & (F.col("l.node") != F.col("s.hub")))  # those were compared
-    found = s.filter("apart").join(l, fits).select("s.node", F.col("l.node").alias("other")).unionByName(
-        s.filter("not apart").join(l.filter("apart"), fits).select("s.node", F.col("l.node").alias("other")))
-    return found.select(F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b")).distinct()
+            & (F.col("s.size") <= F.least("l.size", "l.room")) & (F.col("l.size") <= F.col("s.room")))
+    pair = F.least("s.node", "l.node").alias("a"), F.greatest("s.node", "l.node").alias("b")
+    return (s.filter("apart").join(l, fits).select(*pair)
+             .unionByName(s.filter("not apart").join(l.filter("apart"), fits).select(*pair)).distinct())
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
