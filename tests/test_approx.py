@@ -9,7 +9,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tillbook.functions.text import merchant
-from tillbook.plans import analytics
+from tillbook.plans import analytics, reach
 from tillbook.sources.ledger import read_ledger, read_table
 
 
@@ -68,3 +68,19 @@ def test_heavy_hitters_meet_thresholds(spark, mid_dir):
             assert m not in got
     for m, est in got.items():
         assert abs(est - exact[m]) <= math.ceil(0.001 * n)
+
+
+def test_merchant_reach_of_any_period(spark, small_dir, scratch_dir):
+    sketches = f"{scratch_dir}/sketches"
+    assert reach.store_daily_merchants(spark, small_dir, sketches) > 0
+    tx = read_table(spark, small_dir, "transactions").filter("type = 'expense' and description is not null")
+    for first, last in (("2023-07-01", "2024-06-28"), ("2022-03-05", "2022-03-05"), ("2022-12-30", "2023-02-01"), ("2024-05-31", "2024-05-01")):
+        exact = {r.user_id: r.n for r in tx.filter(F.col("date").between(first, last)).groupBy("user_id")
+                 .agg(F.countDistinct(merchant(F.col("description"))).alias("n")).collect()}
+        answer = reach.stored_merchant_reach(spark, sketches, first, last)
+        found = {r.user_id: r.est_merchants for r in answer.collect()}
+        assert found.keys() == exact.keys()
+        off = [abs(found[u] - n) / max(n, 1) if abs(found[u] - n) > 1 else 0 for u, n in exact.items()]
+        assert max(off, default=0) <= 0.1 and sum(o > 0.05 for o in off) <= 0.05 * len(off)
+    plan = answer._jdf.queryExecution().toString()
+    assert "ledger_transactions" not in plan and "PartitionFilters: [isnotnull(month" in plan

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from tillbook.operators import (anomalies, budgets, cashflow, categorize, dimensions, forecast,
-                                hierarchy, listing, quality, recurring, summary, trends)
+                                hierarchy, listing, pace, quality, recurring, summary, trends)
 from tillbook.plans import analytics, report
 from tillbook.sources import ledger
 
@@ -45,6 +45,10 @@ CASES = {
     "running_account_balance": (analytics.running_account_balance, cashflow.RUNNING_ACCOUNT_BALANCE_SQL),
     "restated_months": (analytics.restated_months, cashflow.RESTATED_MONTHS_SQL),
     "recurring_payments": (analytics.recurring_payments, recurring.RECURRING_PAYMENTS_SQL),
+    "spend_cube": (analytics.spend_cube, summary.SPEND_CUBE_SQL),
+    "rolling_30_day_spend": (analytics.rolling_30_day_spend, pace.ROLLING_SPEND_SQL),
+    "days_since_income": (analytics.days_since_income, pace.DAYS_SINCE_INCOME_SQL),
+    "budget_calendar": (analytics.budget_calendar, budgets.BUDGET_CALENDAR_SQL),
     "list_accounts": (analytics.list_accounts, listing.LIST_ACCOUNTS_SQL),
     "page_transactions": (analytics.page_transactions, listing.PAGE_TRANSACTIONS_SQL),
     "top_merchants": (analytics.top_merchants, listing.TOP_MERCHANTS_SQL),

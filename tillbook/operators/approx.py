@@ -25,6 +25,9 @@ DISTINCT_RSD = 0.02
 QUANTILE_ACCURACY = 1000
 # Share of all expense rows above which a merchant is reported as a heavy hitter.
 HEAVY_HITTER_SHARE = 0.0045
+# Base-2 logarithm of the registers in a stored merchant sketch: 4,096 registers estimate within
+# 1.6% (one standard deviation), also after merging, and take 4 KB at most; few merchants take less.
+REACH_REGISTERS = 12
 
 
 def _expense_merchants(transactions: DataFrame) -> DataFrame:
@@ -39,6 +42,18 @@ def approx_distinct_merchants(transactions: DataFrame, rsd: float = DISTINCT_RSD
             .agg(F.approx_count_distinct("merchant", rsd).alias("est_merchants")))
 
 
+def daily_merchant_sketches(transactions: DataFrame) -> DataFrame:
+    """One mergeable sketch of the merchants that a user paid on a day."""
+    return (_expense_merchants(transactions).groupBy("user_id", "date")
+            .agg(F.hll_sketch_agg("merchant", REACH_REGISTERS).alias("merchants")))
+
+
+def merchant_reach(sketches: DataFrame, first_date, last_date) -> DataFrame:
+    """Estimated distinct merchants per user from ``first_date`` to ``last_date``, by merging daily sketches."""
+    return (sketches.filter(F.col("date").between(F.lit(first_date), F.lit(last_date))).groupBy("user_id")
+                    .agg(F.hll_sketch_estimate(F.hll_union_agg("merchants")).alias("est_merchants")))
+
+
 def approx_spend_quantiles(transactions: DataFrame, categories: DataFrame,
                            accuracy: int = QUANTILE_ACCURACY) -> DataFrame:
     """Exact count and estimated median and 90th percentile per user and category."""

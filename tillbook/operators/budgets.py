@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.functions.dates import BUDGET_PERIOD_UNITS, budget_unit, to_date, trunc_by, week_start
@@ -115,6 +115,25 @@ def budget_variance_history(rules: DataFrame, transactions: DataFrame,
                       variance.alias("variance"), _status(variance).alias("status"))
 
 
+def budget_calendar(rules: DataFrame) -> DataFrame:
+    """Longest stretches of days on which a user's rules of one period, and their total limit, stay the same.
+
+    A sweep over the days on which rules start or have ended: only these are added up, and rules are
+    never paired with each other.  ``to_date`` is null for a stretch that doesn't end.
+    """
+    valid = rules.filter(F.col("start_date").isNotNull() & (F.col("end_date").isNull() | (F.col("end_date") >= F.col("start_date"))))
+    edges = F.array(F.struct(F.col("start_date").alias("day"), F.lit(1).alias("rules"), F.col("amount").alias("limit")),
+                    F.struct(F.date_add("end_date", 1).alias("day"), F.lit(-1).alias("rules"), (-F.col("amount")).alias("limit")))
+    changes = (valid.select("user_id", "period", F.inline(edges)).filter("day is not null")
+                    .groupBy("user_id", "period", "day").agg(F.sum("rules").alias("rules"), sum_or_zero(F.sum("limit")).alias("limit"))
+                    .filter("rules != 0 or limit != 0"))  # a rule replaced by an equal one changes nothing
+    by_day = Window.partitionBy("user_id", "period").orderBy("day")
+    so_far = by_day.rowsBetween(Window.unboundedPreceding, 0)
+    return changes.select("user_id", "period", F.col("day").alias("from_date"), F.date_sub(F.lead("day").over(by_day), 1).alias("to_date"),
+                          F.sum("rules").over(so_far).alias("rules"),
+                          F.sum("limit").over(so_far).cast("decimal(28,2)").alias("total_limit")).filter("rules > 0")
+
+
 def duplicate_budget_rules(rules: DataFrame) -> DataFrame:
     """Groups of two or more rules with identical content (null end matches null)."""
     keys = ["user_id", "category_id", "amount", "period", "start_date", "end_date"]
@@ -184,3 +203,25 @@ from q left join ledger_transactions t
  and t.date >= q.period_start and t.date < q.period_end
 group by q.rule_id, q.period_start, q.amount
 """
+
+# Every day on which a rule starts or has ended, with the rules in force counted anew.
+BUDGET_CALENDAR_SQL = """
+with r as (
+  select user_id, period, amount, start_date as first_day, end_date + 1 as after
+  from ledger_budget_rules where start_date is not null and (end_date is null or end_date >= start_date)),
+days as (
+  select user_id, period, first_day as day from r union select user_id, period, after from r where after is not null),
+state as (
+  select d.user_id, d.period, d.day, count(r.first_day) as rules, coalesce(sum(r.amount), 0) as total_limit
+  from days d left join r on r.user_id is not distinct from d.user_id and r.period is not distinct from d.period
+                         and r.first_day <= d.day and (r.after is null or r.after > d.day)
+  group by all),
+changed as (
+  select * from state window w as (partition by user_id, period order by day)
+  qualify lag(rules) over w is distinct from rules or lag(total_limit) over w is distinct from total_limit),
+stretch as (
+  select user_id, period, day as from_date, lead(day) over (partition by user_id, period order by day) - 1 as to_date,
+         rules, total_limit
+  from changed)
+select * from stretch where rules > 0
+"""

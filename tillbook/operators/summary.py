@@ -67,6 +67,22 @@ def financial_summary(users: DataFrame, transactions: DataFrame, accounts: DataF
                     F.lit(period).alias("period")))
 
 
+def spend_cube(transactions: DataFrame) -> DataFrame:
+    """Sums and counts for every selection of user, type, category and month, from the grand total down.
+
+    Transactions are read once and reduced to the finest level before the levels above are formed.
+    ``by_*`` say which columns a row is selected by, which tells a missing category from a subtotal.
+    """
+    levels = ["user_id", "type", "category_id", "month"]
+    finest = (transactions.groupBy("user_id", "type", "category_id", F.trunc("date", "month").alias("month"))
+                          .agg(F.sum("amount").alias("amount"), F.count(F.lit(1)).alias("transactions")))
+    selected = [(F.grouping(c) == 0).alias(f"by_{c.removesuffix('_id')}") for c in levels]
+    return (finest.cube(*levels)
+                  .agg(*selected, F.sum("amount").cast("decimal(28,2)").alias("amount"), F.sum("transactions").alias("transactions"))
+                  .filter("transactions > 0")  # no transactions, no grand total
+                  .select("by_user", "by_type", "by_category", "by_month", *levels, "amount", "transactions"))
+
+
 def spending_by_category(transactions: DataFrame, categories: DataFrame,
                          start_date=None, end_date=None) -> DataFrame:
     """Expense spend per expense category with its share of the user's total.
@@ -205,3 +221,10 @@ select user_id, category_id, category_name, amount,
        row_number() over (partition by user_id order by amount desc, category_id) as rank
 from c
 """
+
+SPEND_CUBE_SQL = """
+select grouping(user_id) = 0 as by_user, grouping(type) = 0 as by_type, grouping(category_id) = 0 as by_category,
+       grouping(month) = 0 as by_month, user_id, type, category_id, month, sum(amount) as amount, count(*) as transactions
+from (select *, date_trunc('month', date)::date as month from ledger_transactions)
+group by cube (user_id, type, category_id, month)
+"""

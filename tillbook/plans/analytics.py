@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.operators import (anomalies, approx, budgets, cashflow, categorize, forecast,
-                                hierarchy, history, learned, listing, quality, recurring, summary, trends)
+                                hierarchy, history, learned, listing, pace, quality, recurring, summary, trends)
 from tillbook.sources.ledger import ledger_row_counts, read_ledger, read_table
 
 AS_OF = dt.date(2024, 6, 28)
@@ -44,6 +44,22 @@ def spending_by_category(spark: SparkSession, data_dir: str, start_date=None, en
     return summary.spending_by_category(ledger.transactions, ledger.categories, start_date, end_date)
 
 
+def spend_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+    return summary.spend_cube(read_table(spark, data_dir, "transactions"))
+
+
+def rolling_30_day_spend(spark: SparkSession, data_dir: str, days: int = 30) -> DataFrame:
+    return pace.rolling_spend(read_table(spark, data_dir, "transactions"), days)
+
+
+def days_since_income(spark: SparkSession, data_dir: str) -> DataFrame:
+    return pace.days_since_income(read_table(spark, data_dir, "transactions"))
+
+
+def budget_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
+    return budgets.budget_calendar(read_table(spark, data_dir, "budget_rules"))
+
+
 def user_activity_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     ledger = read_ledger(spark, data_dir)
     return summary.user_activity_overview(ledger.users, ledger.transactions)

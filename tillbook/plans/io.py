@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 COMPRESSION = "zstd"
 
 
-def write_table(df: DataFrame, path: str, mode: str = "overwrite") -> int:
+def write_table(df: DataFrame, path: str, mode: str = "overwrite", partition_by: str | None = None) -> int:
     """Write ``df`` as Parquet and return the number of rows written.
 
     The count is taken by an ``Observation`` during the write itself, so the
@@ -19,7 +19,7 @@ def write_table(df: DataFrame, path: str, mode: str = "overwrite") -> int:
     """
     obs = Observation()
     (df.observe(obs, F.count(F.lit(1)).alias("rows"))
-       .write.mode(mode).option("compression", COMPRESSION).parquet(path))
+       .write.mode(mode).option("compression", COMPRESSION).parquet(path, partitionBy=partition_by))
     return int(obs.get["rows"])
 
 

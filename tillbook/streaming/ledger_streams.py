@@ -29,7 +29,7 @@ from tillbook.plans.maintenance import import_statement_batch
 LATE_AFTER_DAYS = 45
 
 
-def _batch_dir(root: str, batch_id: int) -> str:
+def batch_dir(root: str, batch_id: int) -> str:
     return f"{root}/batch_id={batch_id}"
 
 
@@ -58,7 +58,7 @@ def _published(spark: SparkSession, root: str) -> int:
         return -1
 
 
-def _start(stream: DataFrame, name: str, checkpoint: str, handler, trigger_once: bool) -> StreamingQuery:
+def start_stream(stream: DataFrame, name: str, checkpoint: str, handler, trigger_once: bool) -> StreamingQuery:
     writer = (stream.writeStream.queryName(name)
                     .option("checkpointLocation", checkpoint)
                     .foreachBatch(handler))
@@ -87,12 +87,12 @@ def start_daily_category_spend(transactions: DataFrame, out: str, checkpoint: st
     """
     def handle(batch: DataFrame, batch_id: int) -> None:
         late = batch.filter(is_late())
-        write_table(late, _batch_dir(f"{out}/late", batch_id))
+        write_table(late, batch_dir(f"{out}/late", batch_id))
         on_time = batch.filter(~is_late() & (F.col("type") == "expense"))
         parts = on_time.groupBy("user_id", "category_id", "date").agg(
             money_sum(F.col("amount")).alias("amount"), F.count(F.lit(1)).alias("transactions"))
-        write_table(parts, _batch_dir(f"{out}/parts", batch_id))
-    return _start(transactions, "daily_category_spend", checkpoint, handle, trigger_once)
+        write_table(parts, batch_dir(f"{out}/parts", batch_id))
+    return start_stream(transactions, "daily_category_spend", checkpoint, handle, trigger_once)
 
 
 _DAILY_KEYS = ["user_id", "category_id", "date"]
@@ -112,7 +112,7 @@ def _compacted_upto(spark: SparkSession, out: str, name: str = "parts") -> int:
     return _published(spark, _compacted_dir(out, name))
 
 
-def _current_parts(spark: SparkSession, out: str, name: str = "parts",
+def current_parts(spark: SparkSession, out: str, name: str = "parts",
                    before: int | None = None) -> DataFrame | None:
     """The last compacted version (if any) plus the per-batch parts written after it.
 
@@ -136,7 +136,7 @@ def _current_parts(spark: SparkSession, out: str, name: str = "parts",
     return union
 
 
-def _compact(spark: SparkSession, out: str, reduce, name: str = "parts") -> int:
+def compact(spark: SparkSession, out: str, reduce, name: str = "parts") -> int:
     """Fold every part written so far into one compacted table; return its last batch id.
 
     The compacted table is written as a new version (``compacted/upto=N``)
@@ -162,12 +162,12 @@ def _compact(spark: SparkSession, out: str, reduce, name: str = "parts") -> int:
 
 def daily_category_totals(spark: SparkSession, out: str) -> DataFrame:
     """The current totals table: the last compaction plus the parts written since."""
-    return _daily_sums(_current_parts(spark, out))
+    return _daily_sums(current_parts(spark, out))
 
 
 def compact_daily_category_spend(spark: SparkSession, out: str) -> int:
-    """Compact the daily-spend parts (see ``_compact``)."""
-    return _compact(spark, out, _daily_sums)
+    """Compact the daily-spend parts (see ``compact``)."""
+    return compact(spark, out, _daily_sums)
 
 
 # ------------------------------------------------------------ financial summary
@@ -181,8 +181,8 @@ def start_financial_summary(transactions: DataFrame, out: str, checkpoint: str,
             money_sum(F.when(F.col("type") == "expense", F.col("amount"))).alias("expense"),
             money_sum(F.when(F.col("type") == "income", F.col("amount"))
                        .otherwise(-F.col("amount"))).alias("net"))
-        write_table(parts, _batch_dir(f"{out}/parts", batch_id))
-    return _start(transactions, "financial_summary", checkpoint, handle, trigger_once)
+        write_table(parts, batch_dir(f"{out}/parts", batch_id))
+    return start_stream(transactions, "financial_summary", checkpoint, handle, trigger_once)
 
 
 def _user_sums(parts: DataFrame) -> DataFrame:
@@ -193,14 +193,14 @@ def _user_sums(parts: DataFrame) -> DataFrame:
 
 
 def compact_financial_summary(spark: SparkSession, out: str) -> int:
-    """Compact the per-user summary parts (see ``_compact``)."""
-    return _compact(spark, out, _user_sums)
+    """Compact the per-user summary parts (see ``compact``)."""
+    return compact(spark, out, _user_sums)
 
 
 def financial_summary_totals(spark: SparkSession, out: str, users: DataFrame,
                              accounts: DataFrame) -> DataFrame:
     """All-time totals of every user from the parts written so far."""
-    totals = _user_sums(_current_parts(spark, out)).select(
+    totals = _user_sums(current_parts(spark, out)).select(
         "user_id", F.col("income").alias("total_income"), F.col("expense").alias("total_expenses"),
         F.col("net").alias("net_income"))
     return (summary.account_balance(users, accounts).join(totals, "user_id", "left")
@@ -235,7 +235,7 @@ def start_budget_alerts(transactions: DataFrame, rules: DataFrame, out: str, che
                         .filter((F.col("date") >= F.col("start_date"))
                                 & (F.col("end_date").isNull() | (F.col("date") <= F.col("end_date"))))
                         .withColumn("period_start", trunc_by(F.col("date"), F.col("unit"))))
-        prev = spark.read.schema(_STATE_SCHEMA).parquet(_batch_dir(f"{out}/state", batch_id - 1)) \
+        prev = spark.read.schema(_STATE_SCHEMA).parquet(batch_dir(f"{out}/state", batch_id - 1)) \
             if batch_id > 0 else spark.createDataFrame([], _STATE_SCHEMA)
         arrival = (Window.partitionBy("rule_id", "period_start")
                    .orderBy("created_at", "id").rowsBetween(Window.unboundedPreceding, 0))
@@ -251,8 +251,8 @@ def start_budget_alerts(transactions: DataFrame, rules: DataFrame, out: str, che
                      F.struct("created_at", "id")).alias("a"))
         alerts = first.select("rule_id", "period_start", "a.transaction_id", "a.spend_at_alert",
                               "a.alert_at")
-        write_table(alerts, _batch_dir(f"{out}/alerts", batch_id))
-        alerts = spark.read.parquet(_batch_dir(f"{out}/alerts", batch_id))
+        write_table(alerts, batch_dir(f"{out}/alerts", batch_id))
+        alerts = spark.read.parquet(batch_dir(f"{out}/alerts", batch_id))
         added = feeding.groupBy("rule_id", "period_start").agg(money_sum(F.col("amount")).alias("add"))
         state = (prev.join(added, ["rule_id", "period_start"], "full_outer")
                      .join(alerts.select("rule_id", "period_start", F.lit(True).alias("new_alert")),
@@ -262,8 +262,8 @@ def start_budget_alerts(transactions: DataFrame, rules: DataFrame, out: str, che
                              .cast("decimal(28,2)").alias("spent"),
                              (F.coalesce("alerted", F.lit(False))
                               | F.coalesce("new_alert", F.lit(False))).alias("alerted")))
-        write_table(state, _batch_dir(f"{out}/state", batch_id))
-    return _start(transactions, "budget_alerts", checkpoint, handle, trigger_once)
+        write_table(state, batch_dir(f"{out}/state", batch_id))
+    return start_stream(transactions, "budget_alerts", checkpoint, handle, trigger_once)
 
 
 def budget_alerts_table(spark: SparkSession, out: str) -> DataFrame:
@@ -284,15 +284,15 @@ def start_auto_categorize(transactions: DataFrame, categories: DataFrame, out: s
     cols = ["id", "user_id", "name", "type"]
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        earlier = _current_parts(spark, out, "created", before=batch_id)
+        earlier = current_parts(spark, out, "created", before=batch_id)
         known = categories.select(*cols)
         if earlier is not None:
             known = known.unionByName(earlier.select(*cols))
         moved, created = categorize.auto_categorize(batch, known)
-        write_table(created, _batch_dir(f"{out}/created", batch_id))
-        write_table(moved, _batch_dir(f"{out}/moved", batch_id))
+        write_table(created, batch_dir(f"{out}/created", batch_id))
+        write_table(moved, batch_dir(f"{out}/moved", batch_id))
         _maybe_compact_created(spark, out, batch_id)
-    return _start(transactions, "auto_categorize", checkpoint, handle, trigger_once)
+    return start_stream(transactions, "auto_categorize", checkpoint, handle, trigger_once)
 
 
 def moved_transactions(spark: SparkSession, out: str) -> DataFrame:
@@ -312,7 +312,7 @@ def _maybe_compact_created(spark: SparkSession, out: str, batch_id: int) -> None
     nothing, and the moved or imported rows come out the same.
     """
     if (batch_id + 1) % COMPACT_CREATED_EVERY == 0:
-        _compact(spark, out, lambda df: df.dropDuplicates(["id"]), "created")
+        compact(spark, out, lambda df: df.dropDuplicates(["id"]), "created")
 
 
 # ------------------------------------------------------------ statement import
@@ -332,17 +332,17 @@ def start_import_bank_files(files: DataFrame, lines: DataFrame, categories: Data
     def handle(batch: DataFrame, batch_id: int) -> None:
         if batch_id <= _published(spark, f"{out}/batches"):
             return
-        earlier = _current_parts(spark, out, "created", before=batch_id)
+        earlier = current_parts(spark, out, "created", before=batch_id)
         known = categories.select(*cols)
         if earlier is not None:
             known = known.unionByName(earlier.select(*cols))
-        target = _batch_dir(f"{out}/batches", batch_id)
+        target = batch_dir(f"{out}/batches", batch_id)
         import_statement_batch(batch, lines, known, transactions, target)
         created = spark.read.parquet(f"{target}/new_categories")
-        write_table(created, _batch_dir(f"{out}/created", batch_id))
+        write_table(created, batch_dir(f"{out}/created", batch_id))
         write_pointer(spark, f"{out}/batches", str(batch_id))
         _maybe_compact_created(spark, out, batch_id)
-    return _start(files, "import_bank_files", checkpoint, handle, trigger_once)
+    return start_stream(files, "import_bank_files", checkpoint, handle, trigger_once)
 
 
 def imported_rows(spark: SparkSession, out: str) -> DataFrame:
@@ -380,18 +380,18 @@ def start_user_upserts(signups: DataFrame, users: DataFrame, out: str, checkpoin
     def handle(batch: DataFrame, batch_id: int) -> None:
         if batch_id <= _published(spark, f"{out}/users"):
             return
-        prev = spark.read.schema(_BEST_SCHEMA).parquet(_batch_dir(f"{out}/best", batch_id - 1)) \
+        prev = spark.read.schema(_BEST_SCHEMA).parquet(batch_dir(f"{out}/best", batch_id - 1)) \
             if batch_id > 0 else spark.createDataFrame([], _BEST_SCHEMA)
         fresh = dimensions.latest_requests(batch.select("request_id", "email", "first_name",
                                                         "last_name", "requested_at"))
         best = dimensions.latest_requests(prev.unionByName(fresh))
-        write_table(best, _batch_dir(f"{out}/best", batch_id))
-        best = spark.read.parquet(_batch_dir(f"{out}/best", batch_id))
-        write_table(dimensions.upsert_users(best, users), _batch_dir(f"{out}/users", batch_id))
+        write_table(best, batch_dir(f"{out}/best", batch_id))
+        best = spark.read.parquet(batch_dir(f"{out}/best", batch_id))
+        write_table(dimensions.upsert_users(best, users), batch_dir(f"{out}/users", batch_id))
         write_pointer(spark, f"{out}/users", str(batch_id))
-    return _start(signups, "user_upserts", checkpoint, handle, trigger_once)
+    return start_stream(signups, "user_upserts", checkpoint, handle, trigger_once)
 
 
 def current_users(spark: SparkSession, out: str) -> DataFrame:
     """The users table after the latest completed batch."""
-    return spark.read.parquet(_batch_dir(f"{out}/users", int(read_pointer(spark, f"{out}/users"))))
+    return spark.read.parquet(batch_dir(f"{out}/users", int(read_pointer(spark, f"{out}/users"))))
