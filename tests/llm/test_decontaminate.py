@@ -16,7 +16,7 @@ def brute_force(docs, items, window=10):
             for i in range(len(words) - size + 1):
                 if tuple(words[i:i + size]) in wanted:
                     hit.update(range(i, i + size))
-                    found.add(str(item_id))
+                    found.update([] if item_id is None else [str(item_id)])
         out.append((doc_id, len(words), len(hit), sorted(found)))
     return sorted(out, key=str)
 
@@ -38,7 +38,7 @@ def test_equals_comparing_every_window(spark):
             words[at:at] = passage[:cut] if rng.random() < 0.5 else passage[cut:]
         docs.append((i, " ".join(words)))
     docs += [(70, None), (71, "one-two three"), (71, "one-two three"), (71, "one two"), (None, items[5][1])]
-    items = [(i, t) for i, t in items if i is not None] + [(94, items[-2][1])]
+    items += [(94, items[-2][1])]
     frame = spark.createDataFrame([(i, t, 1) for i, t in docs], "doc_id long, text string, row int")
     tests = spark.createDataFrame(items, "item_id long, text string")
     found = [tuple(r) for r in decontaminate.leaks(frame, tests).drop("row").collect()]

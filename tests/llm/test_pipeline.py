@@ -48,3 +48,17 @@ def test_stages_accept_an_empty_table(spark, small_dir):
     docs = read_corpus(spark, small_dir).limit(0)
     for _, stage in pipeline.STAGES:
         assert stage(spark, docs, small_dir).collect() == []
+
+
+def test_columns_of_any_name_come_back_unchanged(spark, small_dir):
+    # The credential is made up for the test.
+    names = ["key", "found_spans", "found_blob", "leaking_row", "row", "blob", "spans", "doc", "a.b", "fp"]
+    rows = [(i, f"the house number {i} stands near the river of town {i * i} " * 5 + ("AKIA" + "Q7" * 10 if i == 3 else ""), "en", *names)
+            for i in range(6)]
+    schema = "doc_id long, text string, lang string, " + ", ".join(f"`{n}` string" for n in names)
+    docs = spark.createDataFrame(rows, schema)
+    for _, stage in pipeline.STAGES[:4]:
+        docs = stage(spark, docs, small_dir)
+        assert docs.columns == ["doc_id", "text", "lang", *names]
+    found = docs.collect()
+    assert len(found) > 3 and all(tuple(r)[3:] == tuple(names) for r in found)

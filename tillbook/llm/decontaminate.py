@@ -100,7 +100,7 @@ def leaks(docs: DataFrame, items: DataFrame, window: int = WINDOW, gram: int = G
     ``n_hit`` counts the words inside any occurrence of an item's window,
     ``item_ids`` lists the items (as sorted strings) with such a window.  Null
     texts have no words.  Repeated rows get equal results; rows that share an
-    id are told apart by their text.
+    id are told apart by their text.  Items without an id count for ``n_hit``, but can't be listed.
     """
     tests = staged(item_windows(items, window, gram), "windows")
     # Shorter items need their own grams: at most one size for each length below a window.
@@ -147,7 +147,7 @@ def leaks(docs: DataFrame, items: DataFrame, window: int = WINDOW, gram: int = G
     sources = (found.select("row", F.explode("items").alias("item_id")).groupBy("row")
                     .agg(F.sort_array(F.collect_set("item_id")).alias("item_ids")))
     return (marked.select("doc_id", "row", "n_words")
-                  .join(covered.join(sources, "row"), "row", "left")
+                  .join(covered.join(sources, "row", "left"), "row", "left")
                   .select("doc_id", "row", "n_words", F.coalesce("n_hit", F.lit(0)).cast("long").alias("n_hit"),
                           F.coalesce("item_ids", F.array().cast("array<string>")).alias("item_ids")))
 
