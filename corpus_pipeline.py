@@ -28,7 +28,8 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Of near-duplicate rows keep one: that with the smallest id, and of several texts with this id any fixed one.
 
-    Rows without an id come last, so one of them stays only where no row of its group has an id.
+    Null and empty texts are near-duplicates of each other.  Rows without an id come last, so one of them stays only
+    where no row of its group has an id.
     """
     # Ids may be missing or shared by different texts; with the text's hash they tell rows apart.
     key = F.struct(F.col("doc_id").isNull().alias("no_id"), F.coalesce("doc_id", F.lit(0)).alias("id"),
@@ -38,31 +39,35 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str)
                    "groups")
     copies = staged(found.filter("copy").select("key").distinct(), "copies")
     repeated = staged(found.filter("not copy").groupBy("key").count().filter("count > 1").select("key"), "repeated")
-    kept = docs.withColumn("key", key).join(copies, "key", "left_anti")
+    kept = docs.select(F.struct("*").alias("doc"), key.alias("key")).join(copies, "key", "left_anti")
     if not repeated.isEmpty():
         kept = kept.join(repeated, "key", "left_anti").unionByName(
             kept.join(repeated, "key", "left_semi").dropDuplicates(["key"]))
-    return kept.select(docs.columns)
+    return kept.select("doc.*")
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents that share ten consecutive words, or a whole shorter item, with the benchmark."""
+    """Drop documents that share ten consecutive words, or a whole shorter item, with the benchmark.
+
+    Texts without words stay; repeated rows stay or go together.
+    """
     found = decontaminate.leaks(docs, read_corpus(spark, data_dir, "benchmark"))
-    leaking = staged(found.filter("n_hit > 0").select(F.col("row").alias("leaking_row")).distinct(), "leaking")
-    return docs.join(leaking, row_key() == leaking["leaking_row"], "left_anti")
+    leaking = staged(found.filter("n_hit > 0").select("row").distinct(), "leaking")
+    return docs.select(F.struct("*").alias("doc"), row_key().alias("row")).join(leaking, "row", "left_anti").select("doc.*")
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Replace secrets in the texts by a mark, and count the characters of changed texts anew."""
+    """Replace secrets in the texts by a mark, and count the characters of changed texts anew.
+
+    Every row stays; null texts stay null.
+    """
     _, scanned = secrets.scan(docs)
-    found = scanned.filter(F.size("spans") > 0).select(F.col("blob").alias("found_blob"), F.col("spans").alias("found_spans"))
-    text = F.when(F.col("found_spans").isNull(), F.col("text")).otherwise(secrets.redact(F.col("text"), F.col("found_spans")))
-    marked = docs.join(found, F.sha2(F.col("text").cast("binary"), 256) == found["found_blob"], "left")
-    marked = marked.withColumn("text", text)
+    found = scanned.filter(F.size("spans") > 0).select("blob", "spans")
+    rows = docs.select(F.struct("*").alias("doc"), F.sha2(F.col("text").cast("binary"), 256).alias("blob")).join(found, "blob", "left")
+    clean = F.col("doc").withField("text", secrets.redact(F.col("doc.text"), F.col("spans")))
     if "n_chars" in docs.columns:
-        count = F.when(F.col("found_spans").isNull(), F.col("n_chars")).otherwise(F.length("text"))
-        marked = marked.withColumn("n_chars", count.cast(docs.schema["n_chars"].dataType))
-    return marked.select(docs.columns)
+        clean = clean.withField("n_chars", F.length(clean["text"]).cast(docs.schema["n_chars"].dataType))
+    return rows.select(F.when(F.col("spans").isNull(), F.col("doc")).otherwise(clean).alias("doc")).select("doc.*")
 
 
 def encode(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
