@@ -80,12 +80,11 @@ def content_id(*cols: str) -> F.Column:
 def packed_id(high: str, low: str, low_bits: int = 24) -> F.Column:
     """An id that holds both numbers of a two-part key exactly, so different keys never clash.
 
-    ``low`` must fit into ``low_bits`` bits and ``high`` into what is left of 62.
+    Keys with a ``low`` of more bits, or a ``high`` that doesn't fit into what is left of 62, get a hashed id instead.
     """
     fits = (F.col(high).between(0, (1 << (62 - low_bits)) - 1) & F.col(low).between(0, (1 << low_bits) - 1))
     packed = F.lit(CONTENT_ID_FLAG) + F.col(high).cast("bigint") * (1 << low_bits) + F.col(low)
-    return F.when(fits, packed.cast("bigint")).otherwise(
-        F.raise_error(F.lit(f"{high} or {low} is too large for an id")).cast("bigint"))
+    return F.when(fits, packed.cast("bigint")).otherwise(content_id(high, low))
 
 
 def check_fresh_ids(new: DataFrame, id_col: str, existing: DataFrame, existing_col: str = "id") -> None:

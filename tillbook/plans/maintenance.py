@@ -13,17 +13,18 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook import schemas
-from tillbook.functions.ids import CONTENT_ID_FLAG, check_fresh_ids, packed_id
+from tillbook.functions.ids import CONTENT_ID_FLAG, check_fresh_ids, content_id, packed_id
 from tillbook.operators import categorize, dimensions, generate, ingest
 from tillbook.plans.io import (new_version_id, read_pointer, read_written, write_pointer,
                                write_table)
 from tillbook.session import work_dir
 from tillbook.sources.bank_csv import read_bank_csv, read_statement_folder
-from tillbook.sources.ledger import read_ledger, read_table, table_path
+from tillbook.sources.ledger import load_table, read_ledger, read_table, table_path
 
 LEDGER_NAMES = ("users", "accounts", "categories", "transactions", "budget_rules")
 
@@ -51,8 +52,24 @@ def _category_rows(keys: DataFrame, now: F.Column) -> DataFrame:
                        now.alias("created_at"), now.alias("updated_at"))
 
 
-def import_statement_batch(files: DataFrame, lines: DataFrame, categories: DataFrame,
-                           transactions: DataFrame, out: str, imported_at=None) -> dict[str, int]:
+def held_rows(spark: SparkSession, data_dir: str, append_to: str | None, logical: str) -> DataFrame:
+    """A ledger table with what earlier runs have appended to a ledger folder of its own."""
+    stored, schema = schemas.LEDGER_TABLES[logical]
+    rows = read_table(spark, data_dir, logical)
+    if append_to is None or append_to.rstrip("/") == data_dir.rstrip("/"):
+        return rows
+    try:
+        added = load_table(spark, append_to, stored, schema)
+    except AnalysisException as err:
+        if err.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return rows
+    # The folder may have started as a copy of the ledger.
+    return rows.unionByName(added.join(rows.select("id"), "id", "left_anti"))
+
+
+def import_statement_batch(files: DataFrame, lines: DataFrame, categories: DataFrame, transactions: DataFrame,
+                           out: str, imported_at=None, row_id: F.Column | None = None) -> dict[str, int]:
     """Import the statements of ``files`` into new tables under ``out``.
 
     Writes, in this order: ``records`` (parsed and typed, the staging
@@ -60,7 +77,8 @@ def import_statement_batch(files: DataFrame, lines: DataFrame, categories: DataF
     (created before any transaction refers to them), ``accepted`` (every
     accepted record with its category and id), ``new_transactions`` (those not
     imported before: ledger columns plus their source file_id and line_no) and
-    ``file_report`` (accepted and rejected records per file).
+    ``file_report`` (accepted and rejected records per file).  ``row_id`` derives a row's id from its
+    ``file_id`` and ``line_no``; by default it holds both numbers.
     """
     spark = files.sparkSession
     now = _now(imported_at)
@@ -80,7 +98,7 @@ def import_statement_batch(files: DataFrame, lines: DataFrame, categories: DataF
     every = categories.select("id", "user_id", "name", "type").unionByName(
         created.select("id", "user_id", "name", "type"))
     resolved = ingest.resolve_categories(accepted, every)
-    write_table(resolved.withColumn("id", packed_id("file_id", "line_no")), f"{out}/accepted")
+    write_table(resolved.withColumn("id", packed_id("file_id", "line_no") if row_id is None else row_id), f"{out}/accepted")
     rows = read_written(spark, f"{out}/accepted")
     # Records already imported into ``transactions`` (same derived id, same
     # content) are skipped, so importing a file again adds nothing; any
@@ -110,10 +128,10 @@ def import_transactions(spark: SparkSession, data_dir: str, out_dir: str | None
     ``data_dir`` itself); by default a ``ledger`` folder under the output folder.
     """
     out = out_dir or work_dir(spark, "import_transactions", new_version_id())
-    ledger = read_ledger(spark, data_dir)
+    categories, transactions = (held_rows(spark, data_dir, append_to, t) for t in ("categories", "transactions"))
     files = read_table(spark, data_dir, "bank_files")
     lines = read_table(spark, data_dir, "bank_lines")
-    import_statement_batch(files, lines, ledger.categories, ledger.transactions, out, imported_at)
+    import_statement_batch(files, lines, categories, transactions, out, imported_at)
     target = append_to or f"{out}/ledger"
     append_rows(read_written(spark, f"{out}/new_categories"), target, "categories")
     append_rows(read_written(spark, f"{out}/new_transactions"), target, "transactions")
@@ -132,10 +150,11 @@ def import_statement_folder(spark: SparkSession, data_dir: str, folder: str, out
     ``quarantine`` under the output folder.
     """
     out = out_dir or work_dir(spark, "import_statement_folder", new_version_id())
-    ledger = read_ledger(spark, data_dir)
+    categories, transactions = (held_rows(spark, data_dir, append_to, t) for t in ("categories", "transactions"))
     write_table(read_statement_folder(spark, folder), f"{out}/lines")
+    # Files are read without their empty lines, so the ids must differ from those of stored lines.
     import_statement_batch(read_table(spark, data_dir, "bank_files"), read_written(spark, f"{out}/lines"),
-                           ledger.categories, ledger.transactions, out, imported_at)
+                           categories, transactions, out, imported_at, content_id("file_id", "line_no"))
     record_no = (F.col("line_no") - 1).cast("long").alias("record_no")
     write_table(read_written(spark, f"{out}/rejects").select("file_id", record_no, "reason"), f"{out}/quarantine")
     target = append_to or f"{out}/ledger"

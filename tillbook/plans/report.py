@@ -110,8 +110,11 @@ def spending_report(ledger: Ledger, as_of=AS_OF, days: int = 30, trend_months: i
 
 def write_report_json(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                       as_of=AS_OF, generated_at=None) -> DataFrame:
-    """Write every user's report as one JSON line (nulls kept); read the lines back."""
-    out = out_dir or work_dir(spark, "reports")
+    """Write every user's report as one JSON line (nulls kept); read the lines back.
+
+    Without ``out_dir`` each run gets a folder of its own.
+    """
+    out = out_dir or work_dir(spark, "reports", new_version_id())
     report = spending_report(read_ledger(spark, data_dir), as_of, generated_at=generated_at)
     (report.write.mode("overwrite")
            .option("ignoreNullFields", "false")
