@@ -65,6 +65,32 @@ def test_each_id_is_scored_once_and_slopes_are_right(vocabulary):
         assert np.isclose((losses[0] - losses[1]) / 2e-4, slopes[name][at], rtol=1e-3, atol=1e-7)
 
 
+def test_scores_equal_a_plain_computation(vocabulary):
+    """One subword at a time, with its own window and a softmax over all classes."""
+    rng = np.random.default_rng(1)
+    model = lm.AttentionModel(lm.Subwords(vocabulary.ranks), rng.integers(0, 50, max(vocabulary.pieces) + 2).astype(float))
+    texts = [[], ["one"], "a longer text about rivers and bridges with many different words in it".split() * 9]
+    model.train(texts, rounds=3, rate=0.05)
+    w = {k: v.astype(np.float64) for k, v in model.weights.items()}
+
+    def softmax(x):
+        return np.exp(x - x.max()) / np.exp(x - x.max()).sum()
+
+    def expected(ids):
+        total = 0.0
+        for i, came in enumerate(ids):
+            first = i // (lm.WINDOW - lm.CONTEXT) * (lm.WINDOW - lm.CONTEXT) - lm.CONTEXT
+            before = [model.end if j < 1 else ids[j - 1] for j in range(first, i + 1)]
+            x = w["embed"][model.row[before]] + w["place"][:len(before)]
+            h = x[-1] + softmax(x @ w["k"] @ (x[-1] @ w["q"]) / lm.SIZE ** 0.5) @ x @ w["v"] @ w["o"]
+            within = [softmax(h @ w["out"][g] + w["bias"][g]) for g in range(lm.GROUPS)]
+            classes = np.concatenate([p * q for p, q in zip(softmax(h @ w["group"] + w["group_bias"]), within)])
+            assert np.isclose(classes.sum(), 1)
+            total += np.log(classes[model.kind[came]]) + model.log_within[came]
+        return total
+    assert np.allclose(model.log_probabilities(texts), [expected(model.ids(t)) for t in texts], rtol=1e-4)
+
+
 def test_every_training_text_changes_the_weights(spark, vocabulary, monkeypatch):
     monkeypatch.setattr(lm, "FIRST_DOCUMENTS", 0)
     texts = [f"the {a} sees {b} and {b} sees the {a}" for a in ("cat", "dog", "bird") for b in ("rain", "snow", "sun")]

@@ -21,12 +21,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.llm.bpe import ByteBpe, read_vocabulary
-from tillbook.llm.common import ascii_lower, in_fold, map_rows, read_corpus, sample_limit, staged
+from tillbook.llm.common import ascii_lower, in_fold, read_corpus, sample_limit, staged
 
 #: Tokens seen by one window, and those at its start that only serve as context.
 WINDOW, CONTEXT = 32, 8
 SIZE, CLASSES, OWN_CLASS, ROWS = 16, 128, 96, 4096
 
+#: A class is predicted in two steps, first its group and then the class within it.
+GROUPS = 8
+GROUP = CLASSES // GROUPS
+
 #: Windows scored at once, few enough to stay in a processor's cache.
 AT_ONCE = 48
 
@@ -36,7 +40,7 @@ LONGEST, REMEMBERED = 10, 300_000
 #: Words whose counts every task holds, and documents of the first training round, about.
 FREQUENT_WORDS, FIRST_DOCUMENTS = 100_000, 300
 
-_MASK = np.where(np.arange(WINDOW) <= np.arange(CONTEXT, WINDOW)[:, None], 0, -1e9).astype(np.float32)
+_MASK = (np.arange(WINDOW) <= np.arange(CONTEXT, WINDOW)[:, None]).astype(np.float32)
 
 
 def _times(x: np.ndarray, w: np.ndarray) -> np.ndarray:
@@ -44,11 +48,23 @@ def _times(x: np.ndarray, w: np.ndarray) -> np.ndarray:
     return (x.reshape(-1, x.shape[-1]) @ w).reshape(*x.shape[:-1], -1)
 
 
+def _exp(x: np.ndarray) -> np.ndarray:
+    """Exponentials in place. Scores are held within 60, so every row's sum is above zero and finite without its maximum."""
+    np.clip(x, -60, 60, out=x)
+    return np.exp(x, out=x)
+
+
 def _total(x: np.ndarray) -> np.ndarray:
     """Sums over the last axis, which stays; a product with ones is faster than ``sum``."""
     return _times(x, np.ones((x.shape[-1], 1), x.dtype))
 
 
+def _log_chosen(scores: np.ndarray, chosen: np.ndarray) -> np.ndarray:
+    """Log-probability of one choice in each row; the scores are used up."""
+    own = np.clip(scores[np.arange(len(chosen)), chosen], -60, 60)
+    return own - np.log(_total(_exp(scores))[:, 0])
+
+
 def text_words(text: str | None) -> list[str]:
     """Words between ASCII white space, A-Z as a-z."""
     return [w.decode() for w in (text or "").encode("utf-8", "replace").lower().split()]
@@ -105,9 +121,11 @@ class AttentionModel:
         self.row = np.where(number < ROWS * 3 // 4, number, ROWS * 3 // 4 + number % (ROWS // 4))
         rng = np.random.default_rng(3)
         shapes = {"embed": (ROWS, SIZE), "place": (WINDOW, SIZE), "q": (SIZE, SIZE), "k": (SIZE, SIZE),
-                  "v": (SIZE, SIZE), "o": (SIZE, SIZE), "out": (SIZE, CLASSES)}
+                  "v": (SIZE, SIZE), "o": (SIZE, SIZE), "group": (SIZE, GROUPS), "out": (GROUPS, SIZE, GROUP)}
         self.weights = {n: rng.normal(0, 0.3 if n == "embed" else 0.1, s).astype(np.float32) for n, s in shapes.items()}
-        self.weights["bias"] = np.log(weight / weight.sum()).astype(np.float32)
+        weight = weight.reshape(GROUPS, GROUP)
+        self.weights["group_bias"] = np.log(weight.sum(1) / weight.sum()).astype(np.float32)
+        self.weights["bias"] = np.log(weight / weight.sum(1, keepdims=True)).astype(np.float32)
 
     def ids(self, words: list[str]) -> np.ndarray:
         """Subword ids of a text, the end included."""
@@ -126,61 +144,95 @@ class AttentionModel:
         inputs[CONTEXT + 1:CONTEXT + len(ids)] = ids[:-1]
         return np.lib.stride_tricks.sliding_window_view(inputs, WINDOW)[::step], wanted.reshape(n, step)
 
-    def _forward(self, inputs: np.ndarray) -> tuple[np.ndarray, ...]:
+    def _attend(self, inputs: np.ndarray) -> tuple[np.ndarray, ...]:
+        """What attention makes of every place that predicts, last in the result, and the steps that lead there."""
         w = self.weights
         rows = self.row[inputs]
-        x = w["embed"][rows] + w["place"]
+        x = w["embed"].take(rows, 0)
+        x += w["place"]
         own = x[:, CONTEXT:]
         q, k, v = _times(own, w["q"] * np.float32(SIZE ** -0.5)), _times(x, w["k"]), _times(x, w["v"])
         a = q @ k.transpose(0, 2, 1)
-        a += _MASK
-        a -= a.max()  # one maximum for all rows is enough: they differ by far less than floats can hold
-        np.exp(a, out=a)
+        _exp(a)
+        a *= _MASK
         a /= _total(a)
         z = a @ v
-        h = own + _times(z, w["o"])
-        logits = _times(h, w["out"])
-        logits += w["bias"]
-        logits -= logits.max()
-        return rows, x, q, k, v, a, z, h, logits
-
-    def log_probability(self, words: list[str]) -> float:
-        """Natural logarithm of the probability of a whole text."""
-        inputs, wanted = self.windows(self.ids(words))
-        total = 0.0
-        for at in range(0, len(inputs), AT_ONCE):
-            logits, ids = self._forward(inputs[at:at + AT_ONCE])[-1], wanted[at:at + AT_ONCE]
-            own = np.take_along_axis(logits, self.kind[ids][..., None], 2)[..., 0]
-            log_p = own - np.log(_total(np.exp(logits, out=logits)))[..., 0] + self.log_within[ids]
-            total += float(log_p[ids >= 0].sum(dtype=np.float64))
-        return total
+        return rows, x, q, k, v, a, z, own + _times(z, w["o"])
+
+    def _by_group(self, h: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, list[tuple[int, slice]]]:
+        """Places that predict, sorted by the group of what came: its classes, the order, and where each group is."""
+        kinds = self.kind[ids]
+        order = np.argsort((kinds // GROUP).astype(np.int8), kind="stable")
+        kinds = kinds[order]
+        ends = np.searchsorted(kinds, np.arange(GROUPS + 1) * GROUP)
+        return h.take(order, 0), kinds, order, [(g, slice(ends[g], ends[g + 1])) for g in range(GROUPS) if ends[g] < ends[g + 1]]
+
+    def log_probabilities(self, texts: list[list[str]]) -> np.ndarray:
+        """Natural logarithm of the probability of each whole text."""
+        ids = [self.ids(words) for words in texts]
+        inputs, wanted = (np.concatenate(x) for x in zip(*map(self.windows, ids)))
+        found, w = [], self.weights
+        for start in range(0, len(inputs), 16 * AT_ONCE):
+            h = np.concatenate([self._attend(inputs[at:at + AT_ONCE])[-1]
+                                for at in range(start, min(start + 16 * AT_ONCE, len(inputs)), AT_ONCE)])
+            came = wanted[start:start + 16 * AT_ONCE].reshape(-1)
+            h, came = h.reshape(-1, SIZE)[came >= 0], came[came >= 0]
+            h, kinds, order, groups = self._by_group(h, came)
+            sorted_p = _log_chosen(h @ w["group"] + w["group_bias"], kinds // GROUP)
+            for g, at in groups:
+                sorted_p[at] += _log_chosen(h[at] @ w["out"][g] + w["bias"][g], kinds[at] - g * GROUP)
+            log_p = self.log_within[came]
+            log_p[order] += sorted_p
+            found.append(log_p)
+        return np.add.reduceat(np.concatenate(found), np.cumsum([0, *map(len, ids[:-1])]))
 
     def slopes(self, inputs: np.ndarray, wanted: np.ndarray) -> tuple[float, dict[str, np.ndarray]]:
         """Mean loss per predicted class, and its derivatives by the weights."""
         w, scale = self.weights, np.float32(SIZE ** -0.5)
-        rows, x, q, k, v, a, z, h, logits = self._forward(inputs)
-        own, valid = x[:, CONTEXT:], (wanted >= 0)[..., None]
-        p = np.exp(logits)
-        p /= _total(p)
-        target, n = self.kind[wanted][..., None], max(int(valid.sum()), 1)
-        loss = -float((np.log(np.take_along_axis(p, target, 2) + 1e-12) * valid).sum()) / n
-        np.put_along_axis(p, target, np.take_along_axis(p, target, 2) - 1, 2)
-        p *= valid / np.float32(n)
+        rows, x, q, k, v, a, z, h = self._attend(inputs)
+        own_x, ids = x[:, CONTEXT:], wanted.reshape(-1)
+        valid = np.flatnonzero(ids >= 0)
+        n = np.float32(max(len(valid), 1))
+        h, kinds, order, groups = self._by_group(h.reshape(-1, SIZE).take(valid, 0), ids[valid])
+        slopes = {name: np.zeros_like(w[name]) for name in ("embed", "out", "bias")}
+        lost = []
+
+        def by_scores(scores: np.ndarray, chosen: np.ndarray) -> np.ndarray:
+            """The loss's derivatives by the scores."""
+            p, own = _exp(scores), (np.arange(len(chosen)), chosen)
+            p /= _total(p)
+            lost.append(-float(np.log(p[own]).sum()))
+            p[own] -= 1
+            p /= n
+            return p
+
+        p = by_scores(h @ w["group"] + w["group_bias"], kinds // GROUP)
+        slopes |= {"group": h.T @ p, "group_bias": p.sum(0)}
+        dh = p @ w["group"].T
+        for g, at in groups:
+            p = by_scores(h[at] @ w["out"][g] + w["bias"][g], kinds[at] - g * GROUP)
+            dh[at] += p @ w["out"][g].T
+            slopes["out"][g], slopes["bias"][g] = h[at].T @ p, p.sum(0)
 
         def by(left: np.ndarray, right: np.ndarray) -> np.ndarray:
             return left.reshape(-1, left.shape[-1]).T @ right.reshape(-1, right.shape[-1])
 
-        dh = p @ w["out"].T
-        dz = dh @ w["o"].T
+        every = np.zeros((len(ids), SIZE), np.float32)
+        every[valid[order]] = dh
+        dh = every.reshape(own_x.shape)
+        dz = _times(dh, w["o"].T)
         da = dz @ v.transpose(0, 2, 1)
-        ds = a * (da - (da * a).sum(-1, keepdims=True)) * scale
+        da *= a
+        ds = da - a * _total(da)
+        ds *= scale
         dq, dk, dv = ds @ k, ds.transpose(0, 2, 1) @ q / scale, a.transpose(0, 2, 1) @ dz
-        dx = dk @ w["k"].T + dv @ w["v"].T
-        dx[:, CONTEXT:] += dh + dq @ w["q"].T
-        embed = np.zeros_like(w["embed"])
-        np.add.at(embed, rows, dx)
-        return loss, {"embed": embed, "place": dx.sum(0), "q": by(own, dq), "k": by(x, dk), "v": by(x, dv),
-                      "o": by(z, dh), "out": by(h, p), "bias": p.sum((0, 1))}
+        dx = _times(dk, w["k"].T) + _times(dv, w["v"].T)
+        dx[:, CONTEXT:] += dh + _times(dq, w["q"].T)
+        flat = rows.reshape(-1)
+        order = np.argsort(flat.astype(np.int16), kind="stable")
+        first = np.flatnonzero(np.diff(flat[order], prepend=-1))
+        slopes["embed"][flat[order[first]]] = np.add.reduceat(dx.reshape(-1, SIZE)[order], first)
+        return sum(lost) / float(n), slopes | {"place": dx.sum(0), "q": by(own_x, dq), "k": by(x, dk), "v": by(x, dv), "o": by(z, dh)}
 
     def train(self, texts: list[list[str]], rounds: int, rate: float) -> None:
         """Adam over batches of 256 windows."""
@@ -282,18 +334,20 @@ def score(docs: DataFrame, training: DataFrame, vocabulary: ByteBpe) -> DataFram
     context = docs.sparkSession.sparkContext
     model, table = context.broadcast(fit(training, counts, vocabulary)), context.broadcast(frequent)
 
-    def prepare():
+    def score_batch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         own, known = model.value, table.value
-
-        def scored(doc_id, text):
-            words = text_words(text)
-            found = [known[w] for w in words if w in known]
-            rare = [w for w in words if w not in known] if len(found) < len(words) else []
-            return [(doc_id, len(words) + 1, len(found), sum(found), rare, own.log_probability(words) / np.log(10))]
-        return scored
-
-    scored = staged(map_rows(docs.select("doc_id", "text"), prepare,
-                             "doc_id long, n_tokens long, found long, base double, rare array<string>, score double")
+        for batch in batches:
+            for at in range(0, len(batch), 50):
+                part = batch.iloc[at:at + 50]
+                texts = [text_words(t) for t in part["text"]]
+                found = [[known[w] for w in words if w in known] for words in texts]
+                yield pd.DataFrame({
+                    "doc_id": part["doc_id"], "n_tokens": [len(words) + 1 for words in texts], "found": [len(f) for f in found],
+                    "base": [float(sum(f)) for f in found], "rare": [[w for w in words if w not in known] for words in texts],
+                    "score": own.log_probabilities(texts) / np.log(10)})
+
+    scored = staged(docs.select("doc_id", "text").mapInPandas(
+        score_batch, "doc_id long, n_tokens long, found long, base double, rare array<string>, score double")
                     .withColumn("row", F.monotonically_increasing_id()), "scored")
     count = F.coalesce("count", F.lit(0))
     rare = (scored.select("row", F.explode("rare").alias("word")).groupBy("row", "word").agg(F.count(F.lit(1)).alias("n"))
