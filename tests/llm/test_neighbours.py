@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pytest
 
 from tillbook.llm import neighbours
 from tillbook.llm.common import read_corpus
@@ -32,6 +33,23 @@ def test_recall_and_exact_scores(spark, small_dir):
     assert all(abs(s - scores.get((q, i), s)) < 1e-12 for q, near in found.items() for i, s in near)
 
 
+@pytest.mark.parametrize("kind", ["independent", "correlated", "wide"])
+def test_recall_on_vectors_of_unequal_length(spark, kind):
+    rng = np.random.default_rng(1)
+    data = rng.normal(size=(4000, 64))
+    if kind != "independent":
+        data = rng.normal(size=(4000, 12)) @ rng.normal(size=(12, 64)) + 0.3 * data
+    if kind == "wide":
+        data *= np.exp(rng.normal(size=(4000, 1)) * 0.5)
+    rows = list(enumerate(data.astype(np.float32).tolist()))
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<float>")
+    index, queries = neighbours.build_index(table, 20), table.filter("vec_id % 20 = 0")
+    expected = {(q, i) for q, near in brute_force(rows, range(0, 4000, 20), 20).items() for i, _ in near}
+    found = {(r.query_id, r.vec_id) for r in neighbours.nearest(queries, index, 20).collect()}
+    assert len(found & expected) >= 0.9 * len(expected)
+    assert {(r.query_id, r.vec_id) for r in neighbours.nearest(queries, index, 20, exact=True).collect()} == expected
+
+
 def test_copies_ties_and_odd_vectors(spark):
     rng = np.random.default_rng(0)
     rows = [(i, [1.0, 2.0, 0.5]) for i in range(60)] + [(i, rng.normal(0, 0.5, 3).tolist()) for i in range(60, 90)]

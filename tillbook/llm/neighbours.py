@@ -3,8 +3,10 @@
 Distinct vectors are dealt into shards by hash, and each shard gets a directed
 graph: greedy searches propose neighbours of a vector, and of those only the
 ones are kept that no kept neighbour is much closer to, which leaves long edges
-in many directions.  Queries walk every shard's graph with a beam; the nearest
-of all shards are scored again in double precision.  The graphs are a written
+in many directions.  Graphs link vectors by direction.  Where lengths differ, every
+vector also has edges to those with the largest product, and a query walks on
+along them from the vectors that share its direction.  Queries walk every shard's
+graph with a beam; the nearest of all shards are scored again in double precision.  The graphs are a written
 table, so searches and lost executors reuse them.
 """
 
@@ -24,6 +26,9 @@ SHARD, QUERY_BLOCK = 8192, 2048
 
 EDGES, BEAM, RELAX = 24, 64, 1.2
 
+#: Edges to the largest products, only where vectors differ in length by more than a thousandth.
+PRODUCTS = 24
+
 INDEX = "dims int, shard int, size int, vectors binary, graph binary, ids array<array<long>>"
 
 
@@ -31,30 +36,36 @@ class Graph:
     """A pruned neighbour graph over the rows of ``vectors``; missing edges are -1."""
 
     def __init__(self, vectors: np.ndarray, edges: np.ndarray | None = None):
-        # One more coordinate makes all rows equally long: the largest inner
-        # product with a query is then the smallest distance to it.
-        squares = (vectors.astype(np.float32) ** 2).sum(1)
-        self.longest = float(squares.max())
-        self.rows = np.column_stack([vectors, np.sqrt(np.maximum(self.longest - squares, 0))]).astype(np.float32)
+        length = np.linalg.norm(vectors.astype(np.float64), axis=1)
+        self.rows = (vectors / length[:, None]).astype(np.float32)
+        self.length = (length / length.max()).astype(np.float32)
+        self.even = bool(self.length.min() > 0.999)
         n = len(vectors)
         rng = np.random.default_rng(n)
         centre = int((self.rows @ self.rows.mean(0)).argmax())
         self.entries = np.unique([centre, *rng.integers(0, n, 15).tolist()])
         self.edges = self._build(rng) if edges is None else edges
 
-    def search(self, queries: np.ndarray, beam: int = BEAM) -> tuple[np.ndarray, np.ndarray]:
-        """The nearest rows found for each query, best first, and their inner products; -1 where there are fewer."""
+    def largest(self, queries: np.ndarray, beam: int = BEAM) -> np.ndarray:
+        """Rows found with the largest inner products for each query, best first; -1 where there are fewer."""
+        found = self.search(queries, beam)
+        return found if self.even else self.search(queries, beam, found)
+
+    def search(self, queries: np.ndarray, beam: int = BEAM, start: np.ndarray | None = None) -> np.ndarray:
+        """A walk by direction from fixed entries or, if it has a ``start`` for each query, by inner product from there."""
         b, n, width = len(queries), len(self.rows), 4
-        beam = max(beam, len(self.entries))
+        weight = np.ones(n, np.float32) if start is None else self.length
+        start = np.tile(self.entries, (b, 1)) if start is None else start
+        beam = max(beam, start.shape[1])
         seen = np.zeros((b, n + 1), bool)
         seen[:, -1] = True  # the place of missing edges
         ids = np.full((b, beam), -1)
         score = np.full((b, beam), -np.inf, np.float32)
-        ids[:, :len(self.entries)] = self.entries
-        score[:, :len(self.entries)] = queries @ self.rows[self.entries].T
-        seen[:, self.entries] = True
-        done = ids < 0
+        ids[:, :start.shape[1]] = start
+        score[:, :start.shape[1]] = np.where(start < 0, -np.inf, np.einsum("bkd,bd->bk", self.rows[start], queries) * weight[start])
         at = np.arange(b)[:, None]
+        seen[at, start] = True
+        done = ids < 0
         while not done.all():
             best = np.argsort(np.where(done, np.inf, -score), axis=1, kind="stable")[:, :width]
             fresh = ~done[at, best]
@@ -64,14 +75,13 @@ class Graph:
             near[:, 1:][near[:, 1:] == near[:, :-1]] = -1
             near[seen[at, near]] = -1
             seen[at, near] = True
-            found = np.einsum("bkd,bd->bk", self.rows[near], queries)
+            found = np.einsum("bkd,bd->bk", self.rows[near], queries) * weight[near]
             found[near < 0] = -np.inf
             ids, score = np.concatenate([ids, near], 1), np.concatenate([score, found], 1)
             done = np.concatenate([done, near < 0], 1)
             top = np.argpartition(-score, beam - 1, axis=1)[:, :beam]
             ids, score, done = ids[at, top], score[at, top], done[at, top]
-        order = np.argsort(-score, axis=1, kind="stable")
-        return ids[at, order], score[at, order]
+        return ids[at, np.argsort(-score, axis=1, kind="stable")]
 
     def _prune(self, own: np.ndarray, near: np.ndarray) -> np.ndarray:
         """From each row's candidates keep the nearest, drop those much closer to it than to the row, and repeat."""
@@ -79,9 +89,9 @@ class Graph:
         near[:, 1:][near[:, 1:] == near[:, :-1]] = -1
         near[near == own[:, None]] = -1
         rows, at = self.rows[near], np.arange(len(own))
-        far = 2 * (self.longest - np.einsum("bkd,bd->bk", rows, self.rows[own]))
+        far = 2 * (1 - np.einsum("bkd,bd->bk", rows, self.rows[own]))
         far[near < 0] = np.inf
-        between = 2 * (self.longest - rows @ rows.transpose(0, 2, 1))
+        between = 2 * (1 - rows @ rows.transpose(0, 2, 1))
         out = np.full((len(own), EDGES), -1)
         for i in range(EDGES):
             pick = far.argmin(1)
@@ -103,9 +113,12 @@ class Graph:
             order = rng.permutation(n)
             for at in range(0, n, 512):
                 own = order[at:at + 512]
-                found, _ = self.search(self.rows[own])
+                found = self.search(self.rows[own])
                 self.edges[own] = self._prune(own, np.concatenate([found, self.edges[own]], 1))
                 self._link_back(own)
+        for _ in range(0 if self.even else 2):  # the second walk profits from the edges of the first
+            found = [self.largest(self.rows[at:at + 512], 2 * BEAM)[:, :PRODUCTS] for at in range(0, n, 512)]
+            self.edges = np.concatenate([self.edges[:, :EDGES], np.concatenate(found)], 1)
         return self.edges
 
     def _link_back(self, own: np.ndarray) -> None:
@@ -152,9 +165,11 @@ def build_index(vectors: DataFrame, k: int, shard_rows: int = SHARD) -> DataFram
     return staged(dealt.groupBy("dims", "shard").applyInPandas(build, INDEX), "graphs")
 
 
-def nearest(queries: DataFrame, index: DataFrame, k: int, block_rows: int = QUERY_BLOCK) -> DataFrame:
+def nearest(queries: DataFrame, index: DataFrame, k: int, block_rows: int = QUERY_BLOCK, exact: bool = False) -> DataFrame:
     """``query_id``, ``rank``, ``vec_id`` and ``score``: the ``k`` largest inner products found for each query.
 
+    With ``exact`` every vector of a shard is compared with each query instead of walking the graph.
+
     A query's own id is no candidate; ties go to the smaller id.  Vectors that are
     null, zero or not finite take no part, and vectors of another length are no candidates.
     """
@@ -174,10 +189,13 @@ def nearest(queries: DataFrame, index: DataFrame, k: int, block_rows: int = QUER
         vectors, out = np.array(part["embedding"].tolist(), np.float32), []
         for at in range(0, len(vectors), 512):
             own = vectors[at:at + 512]
-            found = graph.search(np.pad(own, ((0, 0), (0, 1))), max(BEAM, 2 * k))[0][:, :k + 1]
-            exact = (data[found].astype(float) * own[:, None].astype(float)).sum(2)
+            if exact:
+                found = np.argsort(-(own.astype(float) @ data.T.astype(float)), axis=1, kind="stable")[:, :k + 1]
+            else:
+                found = graph.largest(own, max(BEAM, 2 * k))[:, :k + 1]
+            score = (data[found].astype(float) * own[:, None].astype(float)).sum(2)
             i, j = np.nonzero(found >= 0)
-            out.append(pd.DataFrame({"query_id": part["query_id"].to_numpy()[at + i], "score": exact[i, j],
+            out.append(pd.DataFrame({"query_id": part["query_id"].to_numpy()[at + i], "score": score[i, j],
                                      "ids": [row["ids"][x] for x in found[i, j]]}))
         return pd.concat(out)
 
