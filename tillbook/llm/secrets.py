@@ -8,12 +8,15 @@ appends them, and joins the findings back to every row that holds the content.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from typing import NamedTuple
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.llm.common import read_corpus, staged
+from tillbook.session import work_dir
 
 
 class Rule(NamedTuple):
@@ -49,6 +52,21 @@ def rule_version(rules: tuple[Rule, ...]) -> Column:
     return F.sha2(F.lit(repr([tuple(r) for r in rules])).cast("binary"), 256)
 
 
+def running(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
+    """Combines every element of an array with all before it, as a running sum does.
+
+    Each pass doubles the stretch that an element covers, so long arrays take few passes over them.
+    """
+    passes = F.ceil(F.log2(F.greatest(F.size(values), F.lit(2)))).cast("int")
+    return F.aggregate(F.sequence(F.lit(0), passes - 1), values, lambda seen, k: F.transform(
+        seen, lambda x, i: F.coalesce(combine(x, F.get(seen, i - F.pow(F.lit(2), k).cast("int"))), x)))
+
+
+def bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """An expression that uses a value several times, which is computed once."""
+    return F.transform(F.array(value), use)[0]
+
+
 def rule_spans(text: Column, number: int, rule: Rule) -> Column:
     """Leftmost non-overlapping matches of one rule in code points; ``stop`` is exclusive.
 
@@ -56,20 +74,18 @@ def rule_spans(text: Column, number: int, rule: Rule) -> Column:
     of gaps and matches add up to the positions.
     """
     pattern = F.lit(rule.pattern)
-    found = F.arrays_zip(F.split(text, rule.pattern, -1).alias("gap"),
-                         F.regexp_extract_all(text, pattern, F.lit(0)).alias("match"),
-                         F.regexp_extract_all(text, pattern, F.lit(rule.group)).alias("part"))
-    nothing = F.struct(F.lit(0).alias("at"), F.array().cast(SPANS).alias("spans"))
-
-    def add(seen: Column, m: Column) -> Column:
-        start = seen["at"] + F.length(m["gap"])
-        stop = start + F.coalesce(F.length(m["match"]), F.lit(0))
-        span = F.array(F.struct(start.alias("start"), F.lit(number).alias("kind"), stop.alias("stop")))
-        return F.struct(stop.alias("at"),
-                        F.when(F.length(m["part"]) >= rule.least, F.concat(seen["spans"], span))
-                         .otherwise(seen["spans"]).alias("spans"))
-
-    return F.when(text.rlike(rule.pattern), F.aggregate(found, nothing, add, lambda seen: seen["spans"])) \
+    pieces = F.zip_with(F.split(text, rule.pattern, -1), F.regexp_extract_all(text, pattern, F.lit(0)), lambda gap, match: F.struct(
+        (F.length(gap) + F.coalesce(F.length(match), F.lit(0))).alias("both"), F.length(match).alias("match")))
+    parts = F.transform(F.regexp_extract_all(text, pattern, F.lit(rule.group)), F.length)
+
+    def spans(found: Column) -> Column:
+        stops = running(found["pieces"]["both"], lambda x, before: x + before)
+        placed = F.zip_with(stops, F.arrays_zip(found["pieces"]["match"].alias("match"), found["parts"].alias("part")),
+                            lambda stop, m: F.struct((stop - m["match"]).alias("start"), F.lit(number).alias("kind"),
+                                                     stop.alias("stop"), (m["part"] >= rule.least).alias("counts")))
+        return F.transform(F.filter(placed, lambda s: s["counts"]), lambda s: s.dropFields("counts"))
+
+    return F.when(text.rlike(rule.pattern), bound(F.struct(pieces.alias("pieces"), parts.alias("parts")), spans).cast(SPANS)) \
             .otherwise(F.array().cast(SPANS))
 
 
@@ -107,16 +123,15 @@ def scan(versions: DataFrame, ledger: DataFrame | None = None,
 
 def redact(text: Column, spans: Column, mark: str = "[secret]") -> Column:
     """The text with every span, or run of overlapping spans, replaced by ``mark``."""
-    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("kept"))
+    def cut(found: Column) -> Column:
+        # Where the text goes on after each span and all before it.
+        after = running(found["stop"], F.greatest)
+        ends = F.concat(F.array(F.lit(0)), after)
+        kept = F.zip_with(F.concat(found["start"], F.array(F.length(text))), ends, lambda start, end: F.when(
+            start >= end, F.substring(text, end + 1, start - end)))
+        return F.array_join(F.filter(kept, lambda piece: piece.isNotNull()), mark)
 
-    def cut(seen: Column, span: Column) -> Column:
-        piece = F.concat(F.substring(text, seen["at"] + 1, span["start"] - seen["at"]), F.lit(mark))
-        return F.struct(F.greatest(seen["at"], span["stop"]).alias("at"),
-                        F.when((span["start"] >= seen["at"]), F.concat(seen["kept"], F.array(piece)))
-                         .otherwise(seen["kept"]).alias("kept"))
-
-    return F.aggregate(spans, start, cut, lambda seen: F.concat(
-        F.array_join(seen["kept"], ""), F.substring(text, seen["at"] + 1, F.length(text))))
+    return F.when(F.size(spans) == 0, text).otherwise(bound(spans, cut))
 
 
 def span_text(spans: Column, rules: tuple[Rule, ...] = RULES) -> Column:
@@ -125,11 +140,33 @@ def span_text(spans: Column, rules: tuple[Rule, ...] = RULES) -> Column:
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", F.get(kinds, s["kind"]), s["start"], s["stop"])), ",")
 
 
-def document_secrets(spark: SparkSession, data_dir: str, ledger: DataFrame | None = None) -> DataFrame:
-    """Secrets in every document: counts of the reported kinds, and all spans."""
-    found, _ = scan(read_corpus(spark, data_dir), ledger)
+def scan_new(versions: DataFrame, folder: str, rules: tuple[Rule, ...] = RULES) -> DataFrame:
+    """Findings of every row, as ``scan`` gives them, with the ledger kept as a table in ``folder``.
+
+    Contents that the table holds for these rules are not scanned again; all others are appended to it.
+    """
+    try:
+        ledger = versions.sparkSession.read.schema(f"blob string, rules string, spans {SPANS}").parquet(folder)
+    except AnalysisException as err:
+        if err.getCondition() != "PATH_NOT_FOUND":
+            raise
+        ledger = None
+    found, scanned = scan(versions, ledger, rules)
+    scanned.write.mode("append").parquet(folder)
+    return found
+
+
+def document_secrets(spark: SparkSession, data_dir: str, ledger: str | None = None) -> DataFrame:
+    """Secrets in every document: counts of the reported kinds, and all spans.
+
+    The ledger's folder lies below the shared checkpoint folder unless one is given.
+    """
+    found = scan_new(read_corpus(spark, data_dir), ledger or work_dir(spark, "llm", "secret-ledger"))
     reported = F.filter("spans", lambda s: s["kind"] < len(REPORTED))
-    counts = [F.size(F.filter("spans", lambda s, i=i: s["kind"] == i)).cast("long").alias(f"n_{kind}")
-              for i, kind in enumerate(REPORTED)]
+
+    def number_of(kind: int) -> Column:
+        return F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long")
+
+    counts = [number_of(i).alias(f"n_{kind}") for i, kind in enumerate(REPORTED)]
     return found.select("doc_id", *counts, F.sha2(span_text(reported).cast("binary"), 256).alias("base_sha256"),
                         span_text(F.col("spans")).alias("spans"))
