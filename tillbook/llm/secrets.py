@@ -8,6 +8,7 @@ appends them, and joins the findings back to every row that holds the content.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 from typing import NamedTuple
 
@@ -159,9 +160,10 @@ def scan_new(versions: DataFrame, folder: str, rules: tuple[Rule, ...] = RULES)
 def document_secrets(spark: SparkSession, data_dir: str, ledger: str | None = None) -> DataFrame:
     """Secrets in every document: counts of the reported kinds, and all spans.
 
-    The ledger's folder lies below the shared checkpoint folder unless one is given.
+    Runs that are given the same ``ledger`` folder scan only what is new; without one, a run scans all texts and
+    starts a ledger of its own.
     """
-    found = scan_new(read_corpus(spark, data_dir), ledger or work_dir(spark, "llm", "secret-ledger"))
+    found = scan_new(read_corpus(spark, data_dir), ledger or work_dir(spark, "llm", "secret-ledger", uuid.uuid4().hex))
     reported = F.filter("spans", lambda s: s["kind"] < len(REPORTED))
 
     def number_of(kind: int) -> Column:
