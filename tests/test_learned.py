@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 import datetime as dt
+import math
 import os
+import re
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -46,3 +49,28 @@ def test_monthly_model_beats_the_rule_based_forecast(ledger):
                        .agg(F.sum("abs_error")).first()[0])
     assert error <= baseline
     assert predicted.filter(F.col("predicted_spend") < 0).count() == 0
+
+
+def test_suggestions_equal_a_plain_classifier(spark):
+    """Rows made up for the test: repeated tokens, texts without tokens or with unknown ones only, and a tie."""
+    training = [("food", "Corner Bakery"), ("food", "corner market market"), ("travel", "Night train"), ("travel", "corner cab"), ("rest", "--")]
+    docs = [(1, "Corner bakery"), (2, "corner corner TRAIN"), (3, "zzz"), (4, "!!"), (5, "Corner bakery"), (6, "")]
+
+    def tokens(text):
+        return re.findall(r"[^\W_]+", text.lower())
+
+    labels = {label: Counter(t for l, text in training if l == label for t in tokens(text)) for label, _ in training}
+    vocabulary = len({t for counts in labels.values() for t in counts})
+    expected = {}
+    for i, text in docs:
+        scores = {label: math.log(sum(l == label for l, _ in training) / len(training)) + sum(
+            math.log((counts[t] + 1) / (sum(counts.values()) + vocabulary)) for t in tokens(text)) for label, counts in labels.items()}
+        best = max(scores, key=lambda label: (round(scores[label], 9), label))
+        expected[i] = best, 1 / sum(math.exp(s - scores[best]) for s in scores.values())
+    model = learned.train_naive_bayes(spark.createDataFrame(training, "label string, description string"))
+    found = learned.score_naive_bayes(model, spark.createDataFrame(docs, "id long, description string")).collect()
+    assert {r.id: r.suggested_category for r in found} == {i: best for i, (best, _) in expected.items()}
+    assert all(math.isclose(r.confidence, expected[r.id][1], rel_tol=1e-9) for r in found) and len(found) == len(docs)
+    empty = learned.train_naive_bayes(spark.createDataFrame([], "label string, description string"))
+    assert learned.score_naive_bayes(empty, spark.createDataFrame(docs, "id long, description string")).filter(
+        "suggested_category is null and confidence is null").count() == len(docs)

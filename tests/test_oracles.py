@@ -5,8 +5,8 @@ from __future__ import annotations
 import pytest
 
 from tillbook.operators import (anomalies, budgets, cashflow, categorize, dimensions, forecast,
-                                hierarchy, listing, pace, quality, recurring, summary, trends)
-from tillbook.plans import analytics, report
+                                hierarchy, listing, merchants, pace, quality, recurring, summary, trends)
+from tillbook.plans import analytics, merchants as merchant_jobs, report
 from tillbook.sources import ledger
 
 from oracle import assert_same
@@ -52,6 +52,7 @@ CASES = {
     "list_accounts": (analytics.list_accounts, listing.LIST_ACCOUNTS_SQL),
     "page_transactions": (analytics.page_transactions, listing.PAGE_TRANSACTIONS_SQL),
     "top_merchants": (analytics.top_merchants, listing.TOP_MERCHANTS_SQL),
+    "merchant_directory": (merchant_jobs.merchant_directory, merchants.MERCHANT_DIRECTORY_SQL),
     "spending_by_tag": (analytics.spending_by_tag, listing.SPENDING_BY_TAG_SQL),
     "match_keywords": (analytics.match_keywords, categorize.MATCH_KEYWORDS_SQL),
     "category_name_variants": (analytics.category_name_variants, categorize.CATEGORY_NAME_VARIANTS_SQL),

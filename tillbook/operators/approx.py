@@ -58,13 +58,12 @@ def approx_spend_quantiles(transactions: DataFrame, categories: DataFrame,
                            accuracy: int = QUANTILE_ACCURACY) -> DataFrame:
     """Exact count and estimated median and 90th percentile per user and category."""
     owned = categories.select(F.col("id").alias("category_id"), "user_id")
-    tx = (transactions.filter(F.col("type") == "expense")
-                      .join(owned, ["category_id", "user_id"], "left_semi"))
     q = F.percentile_approx(F.col("amount").cast("double"), [0.5, 0.9], accuracy)
-    return (tx.groupBy("user_id", "category_id")
-              .agg(F.count(F.lit(1)).alias("transactions"), q.alias("_q"))
-              .select("user_id", "category_id", "transactions",
-                      F.col("_q")[0].alias("est_median"), F.col("_q")[1].alias("est_p90")))
+    return (transactions.filter(F.col("type") == "expense").groupBy("user_id", "category_id")
+                        .agg(F.count(F.lit(1)).alias("transactions"), q.alias("_q"))
+                        .join(owned, ["category_id", "user_id"], "left_semi")
+                        .select("user_id", "category_id", "transactions",
+                                F.col("_q")[0].alias("est_median"), F.col("_q")[1].alias("est_p90")))
 
 
 def approx_top_merchants(transactions: DataFrame, share: float = HEAVY_HITTER_SHARE) -> DataFrame:

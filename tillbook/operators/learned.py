@@ -1,13 +1,10 @@
 """Learned models over the ledger, trained and applied as Spark jobs.
 
-``suggest_categories`` is a multinomial naive Bayes text classifier written
-as grouped aggregates: token counts per (label, token), label totals and
-priors are small tables built with ``groupBy``; scoring explodes each
-description's tokens, joins them to the per-token weights and sums per
-(transaction, label).  Labels whose weights no token of a description
-touches share a closed-form score that depends only on the number of
-tokens, so the exact posterior normalizer is a join on that count rather
-than a product of every description with every label.
+``suggest_categories`` is a multinomial naive Bayes text classifier.  Counts of
+tokens per label are grouped aggregates; each token then holds one array of
+weights, with a place for every label.  A description's score is the sum of its
+tokens' arrays, so equal descriptions are scored once and no row is made for a
+pair of description and label.
 
 ``monthly_spend_model`` predicts next month's expense per category from the
 median of the last complete months, zero months included.
@@ -68,57 +65,41 @@ def train_naive_bayes(training: DataFrame, alpha: float = SMOOTHING) -> dict[str
                           (F.log(F.col("docs")) - F.log(total_docs)).alias("log_prior"),
                           F.log(F.lit(alpha) / (F.coalesce("label_tokens", F.lit(0)) + F.lit(alpha) * v))
                           .alias("log_unseen")))
+    # Labels in one order, which the places of the weights follow.
+    ordered = labels.agg(F.sort_array(F.collect_list(F.struct("label", "log_prior", "log_unseen"))).alias("labels"))
     # Extra log-likelihood of a token seen n times under a label, over an unseen one.
-    weights = pair_counts.select("label", "token",
-                                 (F.log(F.col("n") + F.lit(alpha)) - F.log(F.lit(alpha))).alias("bonus"))
-    return {"labels": labels, "weights": weights}
+    bonus = F.log(F.col("n") + F.lit(alpha)) - F.log(F.lit(alpha))
+    weights = (pair_counts.groupBy("token")
+                          .agg(F.map_from_entries(F.collect_list(F.struct("label", bonus))).alias("bonus"))
+                          .withColumn("labels", ordered.scalar())
+                          .select("token", F.transform("labels", lambda l: F.coalesce(
+                              F.element_at("bonus", l["label"]), F.lit(0.0))).alias("weights")))
+    return {"labels": ordered, "weights": weights}
 
 
 def score_naive_bayes(model: dict[str, DataFrame], docs: DataFrame) -> DataFrame:
-    """Best label and its posterior probability for each (id, description)."""
-    labels, weights = model["labels"], model["weights"]
-    # Tokens of the scored descriptions are checkpointed: several branches
-    # below read them, and the descriptions are then tokenized once.
-    toks = docs.select("id", description_tokens(F.col("description")).alias("tokens")).checkpoint()
-    sizes = toks.select("id", F.size("tokens").cast("double").alias("k"))
-    exploded = toks.select("id", F.explode("tokens").alias("token"))
-    matched = (exploded.join(weights, "token")
-                       .groupBy("id", "label").agg(F.sum("bonus").alias("bonus")))
-    # Score of a label for a description of k tokens: log_prior + k * log_unseen + bonus.
-    longest = sizes.agg(F.max("k").cast("int")).scalar()
-    base_by_k = (labels.select("label", "log_prior", "log_unseen",
-                               F.explode(F.sequence(F.lit(0), F.coalesce(longest, F.lit(0))))
-                               .alias("k_int"))
-                       .withColumn("k", F.col("k_int").cast("double"))
-                       .select("k", "label",
-                               (F.col("log_prior") + F.col("k") * F.col("log_unseen")).alias("base")))
-    top_base = base_by_k.groupBy("k").agg(
-        F.max("base").alias("m_k"),
-        F.max_by("label", F.struct("base", F.col("label"))).alias("top_label"))
-    base_sum = (base_by_k.join(top_base, "k")
-                         .groupBy("k").agg(F.sum(F.exp(F.col("base") - F.col("m_k"))).alias("s_k")))
-    scored = (matched.join(sizes, "id")
-                     .join(base_by_k, ["k", "label"])
-                     .withColumn("score", F.col("base") + F.col("bonus")))
-    per_doc = scored.groupBy("id", "k").agg(
-        F.max_by("label", F.struct("score", "label")).alias("best_matched"),
-        F.max("score").alias("best_score"),
-        F.collect_list(F.struct("base", "score")).alias("hits"))
-    every = (sizes.join(per_doc.drop("k"), "id", "left")
-                  .join(top_base, "k").join(base_sum, "k"))
-    # Unmatched labels keep their base score; the best unmatched one is at most m_k.
-    best_is_matched = F.col("best_score").isNotNull() & (F.col("best_score") >= F.col("m_k"))
-    ref = F.when(best_is_matched, F.col("best_score")).otherwise(F.col("m_k"))
-    hits = F.coalesce(F.col("hits"), F.array().cast("array<struct<base:double,score:double>>"))
-    correction = F.aggregate(
-        hits, F.lit(0.0),
-        lambda acc, h: acc + F.exp(h["score"] - ref) - F.exp(h["base"] - ref))
-    z = F.col("s_k") * F.exp(F.col("m_k") - ref) + correction
-    return every.select(
-        "id",
-        F.when(best_is_matched, F.col("best_matched")).otherwise(F.col("top_label"))
-         .alias("suggested_category"),
-        F.least(F.lit(1.0), F.greatest(F.lit(0.0), F.lit(1.0) / z)).alias("confidence"))
+    """Best label and its posterior probability for each (id, description).
+
+    Both are null for a model without labels.
+    """
+    checkpoint_root(docs.sparkSession)
+    # Tokens hold no blanks, so joined by blanks they stand for the description.
+    docs = docs.select("id", F.array_join(description_tokens(F.col("description")), " ").alias("words")).checkpoint()
+    texts = docs.select("words").distinct()
+    found = (texts.select("words", F.explode(F.split("words", " ")).alias("token")).join(model["weights"], "token")
+                  .groupBy("words").agg(F.collect_list("weights").alias("found")))
+    tokens = F.when(F.col("words") == "", 0).otherwise(F.size(F.split("words", " ")))
+    unseen = F.transform("labels", lambda l: l["log_prior"] + F.col("tokens") * l["log_unseen"])
+    scores = F.aggregate(F.coalesce("found", F.array().cast("array<array<double>>")), F.col("unseen"),
+                         lambda total, w: F.zip_with(total, w, lambda x, y: x + y))
+    scored = (texts.join(found, "words", "left").withColumn("labels", model["labels"].scalar())
+                   .withColumn("tokens", tokens).withColumn("unseen", unseen)
+                   .select("words", F.zip_with(scores, "labels", lambda x, l: F.struct(
+                       x.alias("score"), l["label"].alias("label"))).alias("scores"))
+                   .withColumn("best", F.array_max("scores")))
+    total = F.aggregate("scores", F.lit(0.0), lambda t, x: t + F.exp(x["score"] - F.col("best.score")))
+    return docs.join(scored.select("words", F.col("best.label").alias("suggested_category"),
+                                   F.when(F.col("best").isNotNull(), 1 / total).alias("confidence")), "words").drop("words")
 
 
 def suggest_categories(transactions: DataFrame, categories: DataFrame) -> DataFrame:
@@ -133,9 +114,9 @@ def monthly_expense_series(transactions: DataFrame, categories: DataFrame, as_of
     owned = categories.filter(F.col("type") == "expense").select(
         F.col("id").alias("category_id"), "user_id")
     return (transactions.filter((F.col("type") == "expense") & (F.col("date") <= F.lit(as_of)))
-                        .join(owned, ["category_id", "user_id"], "left_semi")
                         .groupBy("user_id", "category_id", F.trunc("date", "month").alias("month"))
-                        .agg(F.sum("amount").cast("double").alias("spent")))
+                        .agg(F.sum("amount").cast("double").alias("spent"))
+                        .join(owned, ["category_id", "user_id"], "left_semi"))
 
 
 def monthly_spend_model(transactions: DataFrame, categories: DataFrame, as_of=DEFAULT_AS_OF,

@@ -11,11 +11,14 @@ sign, date) run in the same pass without any join.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.dates import to_date
+from tillbook.plans.io import stage
+from tillbook.session import work_dir
 
 DEFAULT_AS_OF = dt.date(2024, 6, 28)
 KNOWN_TYPES = ("income", "expense", "transfer")
@@ -47,7 +50,10 @@ def ledger_integrity_check(transactions: DataFrame, users: DataFrame, accounts:
                (F.col("category_id").isNotNull() & F.col("_cat_owner").isNull(), "no_category"),
                (F.col("_cat_owner").isNotNull() & (F.col("_cat_owner") != F.col("user_id")),
                 "category_owner")).alias("ref_problems"))
-    bad_refs = ref_codes.filter(F.size("ref_problems") > 0)
+    # Once written, the size of the failing references is known: a small table is broadcast, and
+    # the transactions are not shuffled.
+    bad_refs = stage(ref_codes.filter(F.size("ref_problems") > 0),
+                     work_dir(transactions.sparkSession, "staging", "bad_references", uuid.uuid4().hex))
     rows = transactions.select(
         "id", "user_id", "account_id", "category_id",
         _codes((~F.col("type").isin(*KNOWN_TYPES) | F.col("type").isNull(), "bad_type"),
@@ -66,9 +72,15 @@ def ledger_integrity_check(transactions: DataFrame, users: DataFrame, accounts:
 
 
 def duplicate_import_candidates(transactions: DataFrame) -> DataFrame:
-    """Groups of two or more transactions with the same bank-row content."""
+    """Groups of two or more transactions with the same bank-row content.
+
+    Only hashes are counted over all transactions; rows whose hash repeats are then grouped by their content.
+    """
     keys = ["user_id", "account_id", "amount", "type", "date", "description"]
-    return (transactions.groupBy(*keys)
+    hashed = transactions.withColumn("_hash", F.xxhash64(*keys))
+    repeated = stage(hashed.groupBy("_hash").count().filter(F.col("count") >= 2).select("_hash"),
+                     work_dir(transactions.sparkSession, "staging", "repeated_rows", uuid.uuid4().hex))
+    return (hashed.join(repeated, "_hash", "left_semi").groupBy(*keys)
                         .agg(F.count(F.lit(1)).alias("copies"),
                              F.sort_array(F.collect_list("id")).alias("ids"))
                         .filter(F.col("copies") >= 2))

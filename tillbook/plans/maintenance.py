@@ -212,14 +212,29 @@ def register_users(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     return statuses.select("request_id", "email", "status")
 
 
+def check_merged_ids(merged: DataFrame, before: DataFrame) -> None:
+    """Fail when a merged table, as written, gives an id to more rows than it had ``before`` the merge.
+
+    New rows get content ids, so only ids in their range are counted.
+    """
+    def counted(table: DataFrame, name: str) -> DataFrame:
+        return table.filter(F.col("id") >= F.lit(CONTENT_ID_FLAG)).groupBy("id").agg(F.count(F.lit(1)).alias(name))
+
+    held = counted(before, "held")
+    if not (counted(merged, "rows").filter(F.col("rows") > 1).join(held, "id", "left")
+            .filter(F.col("rows") > F.coalesce("held", F.lit(1))).isEmpty()):
+        raise ValueError("new ids repeat or collide with existing ids")
+
+
 def upsert_users(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Merge signups into users by email; write and return the merged table."""
     out = out_dir or work_dir(spark, "upsert_users", new_version_id())
     users = read_table(spark, data_dir, "users")
     merged = dimensions.upsert_users(read_table(spark, data_dir, "signups"), users)
-    check_fresh_ids(merged.join(users.select("id"), "id", "left_anti"), "id", users)
     write_table(merged, f"{out}/users")
-    return read_written(spark, f"{out}/users")
+    merged = read_written(spark, f"{out}/users")
+    check_merged_ids(merged, users)
+    return merged
 
 
 def upsert_categories(spark: SparkSession, data_dir: str, out_dir: str | None = None,
@@ -229,9 +244,10 @@ def upsert_categories(spark: SparkSession, data_dir: str, out_dir: str | None =
     categories = read_table(spark, data_dir, "categories")
     merged = dimensions.upsert_categories(read_table(spark, data_dir, "users"), categories,
                                           changed_at=changed_at)
-    check_fresh_ids(merged.join(categories.select("id"), "id", "left_anti"), "id", categories)
     write_table(merged, f"{out}/categories")
-    return read_written(spark, f"{out}/categories").select(
+    merged = read_written(spark, f"{out}/categories")
+    check_merged_ids(merged, categories)
+    return merged.select(
         "id", "user_id", "name", "type", "color", "icon", "parent_id")
 
 
