@@ -31,7 +31,7 @@ def other_candidates(transactions: DataFrame, categories: DataFrame,
                         .select(F.col("id").alias("category_id"), "user_id"))
     return (transactions.join(others, ["category_id", "user_id"], "left_semi")
                         .select("id", "user_id", F.col("category_id").alias("old_category_id"),
-                                keyword_label(F.col("description"), rules).alias("label"))
+                                keyword_label(F.col("description"), rules).alias("label"), "date")
                         .filter(F.col("label").isNotNull()))
 
 

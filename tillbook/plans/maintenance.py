@@ -19,9 +19,11 @@ from pyspark.sql import functions as F
 
 from tillbook import schemas
 from tillbook.functions.ids import CONTENT_ID_FLAG, check_fresh_ids, content_id, packed_id
+from tillbook.functions.text import DEFAULT_KEYWORD_RULES
 from tillbook.operators import categorize, dimensions, generate, ingest
 from tillbook.plans.io import (new_version_id, read_pointer, read_written, write_pointer,
                                write_table)
+from tillbook.plans.months import month_folders, month_number, read_months, write_months
 from tillbook.session import work_dir
 from tillbook.sources.bank_csv import read_bank_csv, read_statement_folder
 from tillbook.sources.ledger import load_table, read_ledger, read_table, table_path
@@ -164,32 +166,44 @@ def import_statement_folder(spark: SparkSession, data_dir: str, folder: str, out
         "file_id", record_no, "user_id", "account_id", "category", "amount", "type", "description", "date")
 
 
-def auto_categorize(spark: SparkSession, data_dir: str, out_dir: str | None = None,
-                    changed_at=None) -> DataFrame:
+def auto_categorize(spark: SparkSession, data_dir: str, root: str | None = None, changed_at=None,
+                    rules=DEFAULT_KEYWORD_RULES) -> DataFrame:
     """Re-file ``Other`` transactions by keyword; return the moved rows.
 
     Stores the labelled candidates first (so matching runs once), then
     writes the new categories version, the moved rows and their number
     (``move_report``), and the new transactions version in which only moved rows change ``category_id`` and
-    ``updated_at``.
+    ``updated_at``.  The first run below ``root`` starts from the ledger of ``data_dir`` and stores it by month; later
+    ones, say with more rules, start from the run before and write only the months that hold moved rows.
     """
-    out = out_dir or work_dir(spark, "auto_categorize", new_version_id())
-    ledger = read_ledger(spark, data_dir)
+    root, version = root or work_dir(spark, "auto_categorize", new_version_id()), new_version_id()
+    out = f"{root}/{version}"
+    try:
+        before = f"{root}/{read_pointer(spark, root)}"
+    except FileNotFoundError:
+        before, folders = None, {}
+        transactions, categories = (read_table(spark, data_dir, t) for t in ("transactions", "categories"))
+    else:
+        folders, categories = month_folders(spark, before), read_written(spark, f"{before}/categories")
+        transactions = read_months(spark, list(folders.values()))
     now = _now(changed_at)
-    write_table(categorize.other_candidates(ledger.transactions, ledger.categories),
+    write_table(categorize.other_candidates(transactions, categories, rules).withColumn("month", month_number()),
                 f"{out}/candidates")
     candidates = read_written(spark, f"{out}/candidates")
-    moved, created = categorize.auto_categorize(ledger.transactions, ledger.categories,
-                                                candidates=candidates)
-    check_fresh_ids(created, "id", ledger.categories)
+    moved, created = categorize.auto_categorize(transactions, categories, candidates=candidates)
+    check_fresh_ids(created, "id", categories)
     created = created.withColumn("created_at", now).withColumn("updated_at", now)
-    write_table(ledger.categories.unionByName(created.select(*ledger.categories.columns)),
-                f"{out}/categories")
+    write_table(categories.unionByName(created.select(*categories.columns)), f"{out}/categories")
     count = write_table(moved, f"{out}/moved")
     write_table(spark.createDataFrame([(count,)], "moved bigint"), f"{out}/move_report")
     moved = read_written(spark, f"{out}/moved")
+    if before is not None:
+        # Every candidate moves, so these are the months that change.
+        changed = {r["month"] for r in candidates.select("month").distinct().collect()}
+        transactions = read_months(spark, [folders.pop(m) for m in changed])
     stamp = dt.datetime.now(dt.timezone.utc) if changed_at is None else changed_at
-    write_table(categorize.apply_moves(ledger.transactions, moved, stamp), f"{out}/transactions")
+    write_months(categorize.apply_moves(transactions, moved, stamp), out, folders)
+    write_pointer(spark, root, version)
     return moved
 
 
