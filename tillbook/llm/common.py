@@ -58,6 +58,15 @@ def sample_limit(wanted: int, total: int) -> int:
     return max(int(min(1.0, wanted / max(total, 1)) * 2 ** 64) - 1, 0) - 2 ** 63
 
 
+def drawn(rows: DataFrame, row_id: str, content: str) -> Column:
+    """Hash that decides whether a row joins a sample, compared with ``sample_limit``.
+
+    It covers the row's id, if ``rows`` have that column, so that each of many
+    copies is drawn by itself and the sample keeps its size.
+    """
+    return F.xxhash64(*[c for c in (row_id, content) if c in rows.columns], F.lit("sample"))
+
+
 def map_rows(df: DataFrame, prepare: Callable[[], Callable[..., Iterable[tuple]]],
              schema: str | StructType) -> DataFrame:
     """Replace each row by the tuples that a Python function makes of its columns.

@@ -17,7 +17,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillbook.llm.common import in_fold, map_rows, read_corpus, sample_limit
+from tillbook.llm.common import drawn, in_fold, map_rows, read_corpus, sample_limit
 
 ORDER = 4
 UNKNOWN = "und"
@@ -150,9 +150,9 @@ def fit(labelled: DataFrame, texts_per_language: int = TEXTS_PER_LANGUAGE) -> La
     """Models from rows with ``text`` and ``lang``; rows without either are left out.
 
     Each language is learned from about ``texts_per_language`` whole texts, chosen
-    by the hash of the text; a tenth of them sets the limits instead.
+    by the hash of ``doc_id`` (if given) and text; a tenth of them sets the limits instead.
     """
-    labelled = labelled.select("text", "lang").filter("length(text) > 0 and lang is not null")
+    labelled = labelled.filter("length(text) > 0 and lang is not null")
     sizes = {r["lang"]: r["count"] for r in labelled.groupBy("lang").count().collect()}
     languages = sorted(sizes)
     if not languages:
@@ -160,7 +160,7 @@ def fit(labelled: DataFrame, texts_per_language: int = TEXTS_PER_LANGUAGE) -> La
     limit = F.create_map(*[x for lang in languages
                            for x in (F.lit(lang), F.lit(sample_limit(texts_per_language, sizes[lang])).cast("long"))])
     number = F.array_position(F.array(*map(F.lit, languages)), F.col("lang")).cast("int") - 1
-    sample = labelled.filter(F.xxhash64("text", F.lit("sample")) <= limit[F.col("lang")]).select(
+    sample = labelled.filter(drawn(labelled, "doc_id", "text") <= limit[F.col("lang")]).select(
         "text", number.alias("language"), (F.pmod(F.xxhash64("text"), F.lit(10)) == 0).alias("held_out"))
 
     def prepare():

@@ -16,7 +16,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillbook.llm.common import in_fold, map_rows, read_corpus, sample_limit
+from tillbook.llm.common import drawn, in_fold, map_rows, read_corpus, sample_limit
 
 SIZE = 48          # of a word vector
 BUCKETS = 1 << 15  # tokens share vectors by hash, so the vectors have a fixed size
@@ -135,10 +135,11 @@ class QualityModel:
 def fit(labelled: DataFrame, sample: int = SAMPLE) -> QualityModel | None:
     """Model from rows with ``text`` and ``quality`` (0 or 1); rows without either are left out.
 
-    About ``sample`` whole texts, chosen by hash, are used.  None without any rows.
+    About ``sample`` whole texts are used, chosen by the hash of their ``doc_id`` (if given) and text.  None without any rows.
     """
-    labelled = labelled.select("text", "quality").filter("text is not null and quality in (0, 1)")
-    rows = labelled.filter(F.xxhash64("text", F.lit("sample")) <= sample_limit(sample, labelled.count())).collect()
+    labelled = labelled.filter("text is not null and quality in (0, 1)")
+    limit = sample_limit(sample, labelled.count())
+    rows = labelled.filter(drawn(labelled, "doc_id", "text") <= limit).select("text", "quality").collect()
     rows.sort(key=lambda r: zlib.crc32(r["text"].encode("utf-8", "replace")))
     return QualityModel([r["text"] for r in rows], np.array([r["quality"] for r in rows])) if rows else None
 

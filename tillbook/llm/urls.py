@@ -17,7 +17,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillbook.llm.common import ascii_lower, read_corpus, sample_limit, staged
+from tillbook.llm.common import ascii_lower, drawn, read_corpus, sample_limit, staged
 
 
 class Rule(NamedTuple):
@@ -150,11 +150,12 @@ class UrlModel:
 def fit(labelled: DataFrame, sample: int = SAMPLE) -> UrlModel | None:
     """Trees from rows with ``url``, ``blocked`` (boolean) and the shares of their suffixes.
 
-    About ``sample`` of them are used, chosen by hash.
+    About ``sample`` of them are used, chosen by the hash of their ``page_id`` (if given) and url.
     """
-    labelled = labelled.select("url", "blocked", "host_share", "file_share").filter("url is not null and blocked is not null")
+    labelled = labelled.filter("url is not null and blocked is not null")
     limit = sample_limit(sample, labelled.count())
-    rows = labelled.filter(F.xxhash64("url", F.lit("sample")) <= limit).orderBy("url").collect()
+    rows = (labelled.filter(drawn(labelled, "page_id", "url") <= limit)
+                    .select("url", "blocked", "host_share", "file_share").orderBy("url").collect())
     return UrlModel([r["url"] for r in rows], np.array([int(r["blocked"]) for r in rows]),
                     np.array([(r["host_share"], r["file_share"]) for r in rows])) if rows else None
 
