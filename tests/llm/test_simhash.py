@@ -53,6 +53,13 @@ def test_close_pairs_equal_all_pairs(spark):
         assert len(found) == len(set(found)) and set(found) == expected
 
 
+def test_pairs_are_joined_without_a_broadcast(spark, scratch_dir):
+    """A stored table looks small enough to broadcast, but each of its rows enters the join 64 times."""
+    spark.range(1000).select(F.xxhash64("id").alias("fp")).write.parquet(f"{scratch_dir}/fps")
+    plan = simhash.close_pairs(spark.read.parquet(f"{scratch_dir}/fps"), 2)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_smallest_reachable_on_chains_and_cycles(spark):
     rng = random.Random(5)
     nodes = list(range(-40, 260))

@@ -64,7 +64,9 @@ def close_pairs(fps: DataFrame, max_bits: int) -> DataFrame:
                                   F.col("fp").bitwiseAND(F.lit(signed(mask & ~(1 << bit)))).alias("rest"))
                          for lo, hi, mask in zip(edges, edges[1:], masks) for bit in range(lo, hi)])
     index = fps.select("fp", F.explode(variants).alias("v")).select("fp", "v.bit", "v.rest")
-    a, b = index.alias("a"), index.alias("b")
+    # The table looks as small as the fingerprints it is made from, but has 64 rows for each; without
+    # the hint Spark may gather it on the driver and broadcast it.
+    a, b = index.alias("a").hint("merge"), index.alias("b")
     differing = F.col("a.fp").bitwiseXOR(F.col("b.fp"))
     # Segments that agree within a bit also agree in other variants; the pair counts in the
     # first such segment only, at its differing bit or else at the segment's first bit.
