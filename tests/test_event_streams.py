@@ -50,6 +50,19 @@ def test_a_payment_stored_within_grace_prevents_the_alert(spark, run):
     assert events.missed_payments(spark, out).isEmpty()
 
 
+def test_state_of_many_merchants_lies_in_few_groups(spark, run):
+    paid = [row(10 * m + i, f"2024-0{i}-28", description=f"Shop {m}", user=m % 7) for m in range(3000) for i in (1, 2, 3)]
+    queries = []
+
+    def start(*args):
+        queries.append(events.start_missed_payments(*args))
+        return queries[-1]
+    out = run(start, paid, [row(1, "2024-05-04", type="income")])
+    assert 0 < queries[0].recentProgress[-1]["stateOperators"][0]["numRowsTotal"] <= events.GROUPS
+    found = {(r.user_id, r.merchant, r.month, r.last_date) for r in events.missed_payments(spark, out).collect()}
+    assert found == {(m % 7, f"shop {m}", dt.date(2024, 4, 1), dt.date(2024, 3, 28)) for m in range(3000)}
+
+
 def test_transfer_pairs_wait_for_either_side_and_forget(spark, run, scratch_dir):
     first = [row(1, "2024-01-01"), row(2, "2024-01-02", amount=0)], [row(50, "2024-01-09", account=2)]
     second = [row(3, "2024-01-12")], [row(51, "2024-01-12", account=1), row(52, "2024-01-13", account=2), row(53, "2024-03-01", account=2)]

@@ -1,6 +1,6 @@
 """Streams that relate transactions to each other over time.
 
-``start_missed_payments`` keeps state per user and merchant, with timers that run out when an
+``start_missed_payments`` keeps state of every user and merchant, with timers that run out when an
 expected payment has not come.  ``start_transfer_pairs`` joins two streams within a time bound.
 ``start_spending_sessions`` gathers purchases into bursts.
 
@@ -14,13 +14,13 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from tillbook.functions.dates import add_months, month_start
 from tillbook.functions.money import money_sum
 from tillbook.functions.text import merchant
 from tillbook.plans.io import write_table
@@ -38,24 +38,45 @@ def with_event_time(condition: Column) -> Column:
 
 # ------------------------------------------------------------- missed payments
 
-ALERTS = "user_id long, merchant string, month date, last_date date"
-#: Days with a payment, each with the microsecond in which its first payment was stored, and the next month to check.
-SEEN = "days array<date>, stored array<long>, next_month date"
+#: Groups into which users and merchants are dealt. Each has one state and one timer, so a batch costs
+#: a call per group and not one per merchant. A running stream's checkpoint depends on the number.
+GROUPS = 1024
 
+ALERTS = "payer string, month int, last_day int"
+#: One entry for each payer (user and merchant) and month (from January 1970) with a payment: the microsecond in which
+#: its first payment was stored, and its last day paid by the time the next month is checked. Then the time of the last check.
+SEEN = "payer array<string>, month array<int>, stored array<long>, last_day array<int>, checked long"
+MONTHS = ["payer", "month", "stored", "last_day"]
+#: Stands for no day at all.
+NEVER = -2 ** 31
 
-def check_time(month: dt.date, grace_days: int) -> int:
-    """The microsecond (UTC) at which a month is checked: some days after it has ended."""
-    day = add_months(month, 1) + dt.timedelta(days=grace_days)
-    return (day - dt.date(1970, 1, 1)).days * 86_400_000_000
 
+def check_time(month: np.ndarray, grace_days: int) -> np.ndarray:
+    """The microseconds (UTC) at which months are checked: some days after they have ended."""
+    return ((np.asarray(month, "datetime64[M]") + 1).astype("datetime64[D]").astype(np.int64) + grace_days) * 86_400_000_000
 
-def missed_month(days: dict[dt.date, int], month: dt.date, min_months: int, grace_days: int) -> dt.date | None:
-    """The last payment before a month without one, if every one of the ``min_months`` months before had one."""
-    known = [day for day, stored in days.items() if stored < check_time(month, grace_days)]
-    months = {month_start(day) for day in known}
-    if month in months or any(add_months(month, -k) not in months for k in range(1, min_months + 1)):
-        return None
-    return max(day for day in known if day < month)
+
+def missed_months(paid: pd.DataFrame, after: int, until: int, min_months: int, grace_days: int) -> pd.DataFrame:
+    """Months without a payment after ``min_months`` months with one, of those checked after one time and until another.
+
+    ``paid`` has the columns ``MONTHS``, sorted by payer and month.
+    """
+    check = check_time(paid["month"] + 1, grace_days)
+    missed = (check > after) & (check <= until)
+    if missed.any():
+        # Consecutive months of a payer have consecutive places, and no others do.
+        place = paid["payer"].ne(paid["payer"].shift()).cumsum().to_numpy() * 1_000_000 + paid["month"].to_numpy()
+        stored = paid["stored"].to_numpy()
+
+        def known(shift: int) -> np.ndarray:
+            """Whether the month that lies ``shift`` months on had a payment by the time of the check."""
+            return (np.roll(place, -shift) == place + shift) & (np.roll(stored, -shift) < check)
+
+        missed &= ~known(1)
+        for k in range(min_months):
+            missed &= known(-k)
+    found = paid.loc[missed, ["payer", "month", "last_day"]]
+    return found.assign(month=found["month"] + 1)
 
 
 def start_missed_payments(transactions: DataFrame, out: str, checkpoint: str, min_months: int = 3, grace_days: int = 3,
@@ -63,42 +84,44 @@ def start_missed_payments(transactions: DataFrame, out: str, checkpoint: str, mi
     """One alert for each month in which a payment that came every month before is missing.
 
     A month is checked once, ``grace_days`` days after its end, as soon as any transaction has been stored by then.
-    What is stored later neither raises nor withdraws an alert.  State holds a few months of payment days per
-    user and merchant, and goes once it can't lead to an alert any more.
+    What is stored later neither raises nor withdraws an alert.  State holds a few months per user and merchant, and
+    a month goes once it can't lead to an alert any more.
     """
     def follow(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        days, month = {}, None
+        parts, checked = [], 0
         if state.exists:
-            known, stored, month = state.get
-            days = dict(zip(known, stored))
+            *columns, checked = state.get
+            parts.append(pd.DataFrame(dict(zip(MONTHS, columns))))
         for rows in () if state.hasTimedOut else batches:
-            for day, stored in zip(rows["date"], rows["stored"]):
-                days[day] = min(stored, days.get(day, stored))
-        if month is None:
-            # Months checked before the first payment was stored can't have missed any.
-            first = dt.date(1970, 1, 1) + dt.timedelta(microseconds=min(days.values()))
-            month = add_months(month_start(first), -2)
-        now, alerts = state.getCurrentWatermarkMs() * 1000, []
-        while days and check_time(month, grace_days) <= now:
-            last = missed_month(days, month, min_months, grace_days)
-            if last:
-                alerts.append((*key, month, last))
-            month = add_months(month, 1)
-            days = {d: s for d, s in days.items() if d >= add_months(month, -min_months)}
-        if days:
-            state.update((list(days), list(days.values()), month))
+            in_time = rows["stored"] < check_time(rows["month"] + 1, grace_days)
+            parts.append(rows[MONTHS].assign(last_day=rows["last_day"].where(in_time, NEVER)))
+        paid = pd.concat(parts).groupby(["payer", "month"], as_index=False).agg({"stored": "min", "last_day": "max"})
+        now = state.getCurrentWatermarkMs() * 1000
+        alerts = missed_months(paid, checked, now, min_months, grace_days)
+        paid = paid[check_time(paid["month"] + min_months, grace_days) > now]
+        if len(paid):
+            state.update((*[paid[c].tolist() for c in MONTHS], now))
+            month = np.datetime64(now - grace_days * 86_400_000_000, "us").astype("datetime64[M]")
             # Timers run out once the watermark is past them, so one millisecond early.
-            state.setTimeoutTimestamp(max(check_time(month, grace_days) // 1000 - 1, now // 1000 + 1))
+            state.setTimeoutTimestamp(max(int(check_time(month, grace_days)) // 1000 - 1, now // 1000 + 1))
         else:
             state.remove()
-        yield pd.DataFrame(alerts, columns=["user_id", "merchant", "month", "last_date"])
+        yield alerts
 
+    day = F.col("date")
+    payer = F.concat_ws(":", F.coalesce(F.col("user_id").cast("string"), F.lit("")), merchant(F.col("description")))
     payments = (transactions.withWatermark("created_at", "0 seconds")
                             .filter(with_event_time((F.col("type") == "expense") & F.col("description").isNotNull()))
-                            .select("user_id", merchant(F.col("description")).alias("merchant"), "date", "created_at",
-                                    F.unix_micros("created_at").alias("stored")))
-    alerts = payments.groupBy("user_id", "merchant").applyInPandasWithState(
+                            .select(payer.alias("payer"), ((F.year(day) - 1970) * 12 + F.month(day) - 1).alias("month"),
+                                    F.unix_date(day).alias("last_day"), "created_at", F.unix_micros("created_at").alias("stored"))
+                            .withColumn("group", F.pmod(F.xxhash64("payer"), F.lit(GROUPS))))
+    found = payments.groupBy("group").applyInPandasWithState(
         follow, ALERTS, SEEN, "append", GroupStateTimeout.EventTimeTimeout)
+    user = F.substring_index("payer", ":", 1)
+    alerts = found.select(F.when(user != "", user).cast("long").alias("user_id"),
+                          F.substring(F.col("payer"), F.length(user) + 2, F.length("payer")).alias("merchant"),
+                          F.add_months(F.lit(dt.date(1970, 1, 1)), F.col("month")).alias("month"),
+                          F.date_from_unix_date("last_day").alias("last_date"))
     return start_stream(alerts, "missed_payments", checkpoint,
                         lambda batch, batch_id: write_table(batch, batch_dir(f"{out}/alerts", batch_id)), trigger_once)
 
