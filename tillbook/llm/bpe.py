@@ -35,7 +35,7 @@ PLAIN_TEXT = "[\x00-\x1b\x20-\x7e\u00c0-\u024f]*"
 
 NO_PAIR = 1 << 40
 
-#: Words whose ids a task remembers (about 100 MB).
+#: Words whose ids a task remembers (about 100 MB; twice that with their texts and bytes).
 REMEMBERED_WORDS = 400_000
 
 
@@ -47,6 +47,7 @@ class ByteBpe:
         self.pieces = {rank: piece for piece, rank in ranks.items()}
         self._find, self._find_plain = regex.compile(SPLIT).findall, re.compile(PLAIN_SPLIT).findall
         self._is_plain = re.compile(PLAIN_TEXT).fullmatch
+        self.known_ids = lru_cache(REMEMBERED_WORDS)(self.encode_word)
         self.known_word = lru_cache(REMEMBERED_WORDS)(self.describe_word)
 
     def __reduce__(self):
@@ -108,7 +109,7 @@ class ByteBpe:
         return self._find_plain(text) if self._is_plain(text) else self._find(text)
 
     def encode(self, text: str) -> list[int]:
-        return [i for ids, _, _ in map(self.known_word, self.words(text)) for i in ids]
+        return [i for ids in map(self.known_ids, self.words(text)) for i in ids]
 
     def decode(self, ids: Iterable[int]) -> bytes:
         return b"".join(map(self.pieces.__getitem__, ids))

@@ -72,7 +72,7 @@ def map_rows(df: DataFrame, prepare: Callable[[], Callable[..., Iterable[tuple]]
     """Replace each row by the tuples that a Python function makes of its columns.
 
     ``prepare`` runs once per task and returns the function.  Rows travel in
-    Arrow batches; results leave in batches of at most 10,000 rows.
+    Arrow batches; results leave after every 500 of them, so few large results lie in memory at once.
     """
     schema = schema if isinstance(schema, StructType) else StructType.fromDDL(schema)
     arrow = to_arrow_schema(schema)
@@ -84,15 +84,15 @@ def map_rows(df: DataFrame, prepare: Callable[[], Callable[..., Iterable[tuple]]
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         function = prepare()
         for incoming in batches:
-            rows: list[tuple] = []
             for start in range(0, incoming.num_rows, 500):
+                rows: list[tuple] = []
                 part = incoming.slice(start, 500)
                 for values in zip(*(c.to_pylist() for c in part.columns)):
                     rows.extend(function(*values))
                     if len(rows) >= 10_000:
                         yield batch(rows)
                         rows = []
-            if rows:
-                yield batch(rows)
+                if rows:
+                    yield batch(rows)
 
     return df.mapInArrow(run, schema)
