@@ -5,6 +5,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tillbook.llm import lm
@@ -65,6 +66,23 @@ def test_each_id_is_scored_once_and_slopes_are_right(vocabulary):
         assert np.isclose((losses[0] - losses[1]) / 2e-4, slopes[name][at], rtol=1e-3, atol=1e-7)
 
 
+def test_words_of_many_texts_are_cut_as_one_by_one(vocabulary):
+    texts = ["left out", " The cat\tsees\x0bthe CAT\n", None, "", "  ", "\u00c9t\u00e9\u00a0x \u00e0 la \x1cfin", "x" * 500 + " y",
+             " ".join(f"word{i}ing" for i in range(200))]
+    words, codes, counts = lm.coded_words(pa.array(texts)[1:])
+    expected = [lm.text_words(t) for t in texts[1:]]
+    assert counts.tolist() == [len(t) for t in expected]
+    assert [words[c].as_py() for c in codes.tolist()] == [w for t in expected for w in t]
+    subwords = lm.Subwords(vocabulary.ranks)
+    ids, sizes = subwords.cut_all(words)
+    alone = [subwords.cut(w) for w in words.to_pylist()]
+    assert ids.tolist() == [i for w in alone for i in w] and sizes.tolist() == [len(w) for w in alone]
+    model = lm.AttentionModel(subwords, np.ones(max(vocabulary.pieces) + 2))
+    ids, lengths = model.batch_ids(words, codes, counts)
+    assert ids.tolist() == [i for t in expected for i in [*(i for w in t for i in subwords.cut(w)), model.end]]
+    assert lengths.sum() == len(ids)
+
+
 def test_scores_equal_a_plain_computation(vocabulary):
     """One subword at a time, with its own window and a softmax over all classes."""
     rng = np.random.default_rng(1)

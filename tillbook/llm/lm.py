@@ -16,12 +16,13 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.llm.bpe import ByteBpe, read_vocabulary
-from tillbook.llm.common import ascii_lower, in_fold, read_corpus, sample_limit, staged
+from tillbook.llm.common import in_fold, read_corpus, sample_limit, staged
 
 #: Tokens seen by one window, and those at its start that only serve as context.
 WINDOW, CONTEXT = 32, 8
@@ -32,10 +33,10 @@ GROUPS = 8
 GROUP = CLASSES // GROUPS
 
 #: Windows scored at once, few enough to stay in a processor's cache.
-AT_ONCE = 48
+AT_ONCE = 32
 
-#: Bytes of the longest subword looked for, and words whose subwords a task remembers.
-LONGEST, REMEMBERED = 10, 300_000
+#: Bytes of the longest subword looked for, and how many words are cut one by one rather than together.
+LONGEST, FEW_WORDS = 10, 30
 
 #: Words whose counts every task holds, and documents of the first training round, about.
 FREQUENT_WORDS, FIRST_DOCUMENTS = 100_000, 300
@@ -59,6 +60,11 @@ def _total(x: np.ndarray) -> np.ndarray:
     return _times(x, np.ones((x.shape[-1], 1), x.dtype))
 
 
+def _sums(x: np.ndarray) -> np.ndarray:
+    """Sums of the columns, as a product with ones too."""
+    return np.ones(len(x), x.dtype) @ x
+
+
 def _log_chosen(scores: np.ndarray, chosen: np.ndarray) -> np.ndarray:
     """Log-probability of one choice in each row; the scores are used up."""
     own = np.clip(scores[np.arange(len(chosen)), chosen], -60, 60)
@@ -70,21 +76,50 @@ def text_words(text: str | None) -> list[str]:
     return [w.decode() for w in (text or "").encode("utf-8", "replace").lower().split()]
 
 
-class Subwords:
-    """Cuts words into the longest byte strings of a vocabulary, from left to right.
+def coded_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """Words of many texts, as ``text_words`` finds them.
 
-    The ids of a word are kept as the bytes of 32-bit integers, so those of a
-    text are joined without a Python object for each.
+    Returns the distinct words, the place of every word among them, and the number of words of each text.
     """
+    found = pc.ascii_split_whitespace(pc.ascii_lower(pc.fill_null(texts, "")))
+    coded, ends = found.flatten().dictionary_encode(), found.offsets.to_numpy()
+    codes, words = coded.indices.to_numpy(), coded.dictionary
+    # White space at either end of a text leaves an empty string there.
+    empty = pc.index(words, "").as_py()
+    if empty >= 0:
+        real = codes != empty
+        ends, codes = np.concatenate([[0], np.cumsum(real)])[ends], codes[real]
+    return words, codes, np.diff(ends)
+
+
+class Subwords:
+    """Cuts words into the longest byte strings of a vocabulary, from left to right."""
 
     def __init__(self, ranks: dict[bytes, int]):
-        self.ranks, self.known = ranks, {}
+        self.ranks = ranks
+        # A tree of the entries. No word has a space after the one put before it, so such entries can't occur.
+        usable = [p for p in ranks if len(p) <= LONGEST and b" " not in p[1:]]
+        inner = {b"": 0}
+        for p in usable:
+            for n in range(1, len(p)):
+                inner.setdefault(p[:n], len(inner))
+        pieces = list({**dict.fromkeys(inner), **dict.fromkeys(usable)})
+        #: For each inner node and next byte the piece that they make; 0, the empty piece, if there is none.
+        self.next = np.zeros(len(inner) * 256, np.int32)
+        for number, p in enumerate(pieces[1:], 1):
+            self.next[inner[p[:-1]] * 256 + p[-1]] = number
+        self.node = np.array([inner.get(p, 0) * 256 for p in pieces])
+        self.rank = np.array([ranks.get(p, -1) for p in pieces])
 
     def __reduce__(self):
         return Subwords, (self.ranks,)
 
     def cut(self, word: str) -> list[int]:
-        data, ranks, at, out = b" " + word.encode("utf-8", "replace"), self.ranks, 0, []
+        """Ids of one word."""
+        return self._cut(b" " + word.encode("utf-8", "replace"))
+
+    def _cut(self, data: bytes) -> list[int]:
+        ranks, at, out = self.ranks, 0, []
         while at < len(data):
             for end in range(min(len(data), at + LONGEST), at, -1):
                 if (rank := ranks.get(data[at:end])) is not None:
@@ -93,13 +128,42 @@ class Subwords:
                     break
         return out
 
-    def __call__(self, words: list[str]) -> np.ndarray:
-        known = self.known
-        if len(known) > REMEMBERED:
-            known.clear()
-        for w in set(words).difference(known):
-            known[w] = np.array(self.cut(w), np.int32).tobytes()
-        return np.frombuffer(b"".join([known[w] for w in words]), np.int32)
+    def cut_all(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of many words, one word after the other, and how many each has.
+
+        Every round finds the next subword of all words that have one.
+        """
+        if not len(words):
+            return np.empty(0, np.int32), np.empty(0, int)
+        spaced = pc.binary_join_element_wise(pa.scalar("", words.type), words, pa.scalar(" ", words.type))
+        ends = np.concatenate([[0], np.cumsum(pc.binary_length(spaced).to_numpy().astype(int))])
+        data = np.append(np.frombuffer(spaced.buffers()[2], np.uint8)[:ends[-1]], np.uint8(32))
+        at, word, owners, found = ends[:-1].copy(), np.arange(len(words)), [], []
+        while len(at) > FEW_WORDS:
+            rank, size = np.zeros(len(at), np.int32), np.zeros(len(at), int)
+            live, node = np.arange(len(at)), 0
+            for length in range(1, LONGEST + 1):
+                piece = self.next.take(node + data.take(at[live] + (length - 1)))
+                some = np.flatnonzero(piece)
+                live, piece = live.take(some), piece.take(some)
+                known = self.rank.take(piece)
+                whole = np.flatnonzero(known >= 0)
+                rank[live[whole]], size[live[whole]] = known[whole], length
+                node = self.node.take(piece)
+                some = np.flatnonzero(node)
+                live, node = live.take(some), node.take(some)
+                if not len(live):
+                    break
+            owners.append(word)
+            found.append(rank)
+            at = at + size
+            more = np.flatnonzero(data.take(at) != 32)
+            at, word = at.take(more), word.take(more)
+        for start, w in zip(at.tolist(), word.tolist()):
+            found.append(np.array(self._cut(data[start:ends[w + 1]].tobytes()), np.int32))
+            owners.append(np.full(len(found[-1]), w))
+        owner = np.concatenate(owners)
+        return np.concatenate(found)[np.argsort(owner, kind="stable")], np.bincount(owner, minlength=len(words))
 
 
 class AttentionModel:
@@ -129,35 +193,66 @@ class AttentionModel:
 
     def ids(self, words: list[str]) -> np.ndarray:
         """Subword ids of a text, the end included."""
-        return np.append(self.subwords(words), self.end)
-
-    def windows(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        return self.listed([words])[0]
+
+    def listed(self, texts: list[list[str]]) -> tuple[np.ndarray, np.ndarray]:
+        """``batch_ids`` of texts given as lists of words."""
+        coded = pa.array([w for words in texts for w in words], pa.string()).dictionary_encode()
+        return self.batch_ids(coded.dictionary, coded.indices.to_numpy(), np.array([len(words) for words in texts]))
+
+    def batch_ids(self, words: pa.Array, codes: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Subword ids of many texts given by ``coded_words``, ends included, and how many each text has."""
+        ids, sizes = self.subwords.cut_all(words)
+        ids, sizes = np.append(ids, np.int32(self.end)), np.append(sizes, 1)
+        ends = np.cumsum(counts)
+        codes = np.insert(codes, ends, len(words))
+        length = sizes.take(codes)
+        shift = (np.cumsum(sizes) - sizes).take(codes) - np.cumsum(length) + length
+        return (ids.take(np.repeat(shift, length) + np.arange(length.sum())),
+                np.add.reduceat(length, ends - counts + np.arange(len(counts))))
+
+    def windows(self, ids: np.ndarray, lengths: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
         """Overlapping inputs, and for each the ids that it predicts; -1 after the end.
 
         Every id is predicted once, with at least ``CONTEXT`` inputs before it.
+        ``lengths`` says how many ids each text has; without it they are one text.
         """
         step = WINDOW - CONTEXT
-        n = -(-len(ids) // step)
-        wanted = np.full(n * step, -1)
-        wanted[:len(ids)] = ids
-        inputs = np.full(n * step + CONTEXT, self.end)
-        inputs[CONTEXT + 1:CONTEXT + len(ids)] = ids[:-1]
-        return np.lib.stride_tricks.sliding_window_view(inputs, WINDOW)[::step], wanted.reshape(n, step)
-
-    def _attend(self, inputs: np.ndarray) -> tuple[np.ndarray, ...]:
-        """What attention makes of every place that predicts, last in the result, and the steps that lead there."""
+        lengths = np.array([len(ids)]) if lengths is None else lengths
+        windows = -(-lengths // step)
+        first = np.cumsum(windows) - windows
+        laid = np.full(CONTEXT + 1 + windows.sum() * step, -1, np.int32)
+        wanted = laid[CONTEXT + 1:]
+        wanted[np.arange(len(ids)) + np.repeat(first * step - np.cumsum(lengths) + lengths, lengths)] = ids
+        inputs = np.lib.stride_tricks.sliding_window_view(laid[:-1], WINDOW)[::step].copy()
+        inputs[first, :CONTEXT + 1] = self.end
+        inputs[inputs < 0] = self.end
+        return inputs, wanted.reshape(-1, step)
+
+    def _products(self) -> tuple[np.ndarray, np.ndarray]:
+        """Queries with keys, and values with the output: inputs meet only these two products of the four matrices."""
         w = self.weights
-        rows = self.row[inputs]
-        x = w["embed"].take(rows, 0)
-        x += w["place"]
-        own = x[:, CONTEXT:]
-        q, k, v = _times(own, w["q"] * np.float32(SIZE ** -0.5)), _times(x, w["k"]), _times(x, w["v"])
-        a = q @ k.transpose(0, 2, 1)
+        return w["q"] @ w["k"].T * np.float32(SIZE ** -0.5), w["v"] @ w["o"]
+
+    def _attend(self, inputs: np.ndarray, by_key: np.ndarray, by_value: np.ndarray) -> tuple[np.ndarray, ...]:
+        """What attention makes of every place that predicts, last in the result, and the steps that lead there.
+
+        Weights stay unscaled; their totals divide what they sum up.
+        """
+        rows = self.row.take(inputs)
+        x = self.weights["embed"].take(rows, 0)
+        x += self.weights["place"]
+        own, turned = x[:, CONTEXT:].copy(), x.transpose(0, 2, 1).copy()
+        q = _times(own, by_key)
+        a = q @ turned
         _exp(a)
         a *= _MASK
-        a /= _total(a)
-        z = a @ v
-        return rows, x, q, k, v, a, z, own + _times(z, w["o"])
+        total = _total(a)
+        z = a @ x
+        z /= total
+        h = _times(z, by_value)
+        h += own
+        return rows, x, turned, own, q, a, total, z, h
 
     def _by_group(self, h: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, list[tuple[int, slice]]]:
         """Places that predict, sorted by the group of what came: its classes, the order, and where each group is."""
@@ -169,32 +264,37 @@ class AttentionModel:
 
     def log_probabilities(self, texts: list[list[str]]) -> np.ndarray:
         """Natural logarithm of the probability of each whole text."""
-        ids = [self.ids(words) for words in texts]
-        inputs, wanted = (np.concatenate(x) for x in zip(*map(self.windows, ids)))
-        found, w = [], self.weights
+        return self.batch_log_probabilities(*self.listed(texts))
+
+    def batch_log_probabilities(self, ids: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+        """The same for texts given by ``batch_ids``."""
+        inputs, wanted = self.windows(ids, lengths)
+        found, w, products = [], self.weights, self._products()
         for start in range(0, len(inputs), 16 * AT_ONCE):
-            h = np.concatenate([self._attend(inputs[at:at + AT_ONCE])[-1]
+            h = np.concatenate([self._attend(inputs[at:at + AT_ONCE], *products)[-1]
                                 for at in range(start, min(start + 16 * AT_ONCE, len(inputs)), AT_ONCE)])
             came = wanted[start:start + 16 * AT_ONCE].reshape(-1)
-            h, came = h.reshape(-1, SIZE)[came >= 0], came[came >= 0]
-            h, kinds, order, groups = self._by_group(h, came)
+            valid = np.flatnonzero(came >= 0)
+            came = came.take(valid)
+            h, kinds, order, groups = self._by_group(h.reshape(-1, SIZE).take(valid, 0), came)
             sorted_p = _log_chosen(h @ w["group"] + w["group_bias"], kinds // GROUP)
             for g, at in groups:
                 sorted_p[at] += _log_chosen(h[at] @ w["out"][g] + w["bias"][g], kinds[at] - g * GROUP)
             log_p = self.log_within[came]
             log_p[order] += sorted_p
             found.append(log_p)
-        return np.add.reduceat(np.concatenate(found), np.cumsum([0, *map(len, ids[:-1])]))
+        return np.add.reduceat(np.concatenate(found), np.cumsum(lengths) - lengths)
 
     def slopes(self, inputs: np.ndarray, wanted: np.ndarray) -> tuple[float, dict[str, np.ndarray]]:
         """Mean loss per predicted class, and its derivatives by the weights."""
-        w, scale = self.weights, np.float32(SIZE ** -0.5)
-        rows, x, q, k, v, a, z, h = self._attend(inputs)
-        own_x, ids = x[:, CONTEXT:], wanted.reshape(-1)
+        w, (by_key, by_value) = self.weights, self._products()
+        steps = [self._attend(inputs[at:at + AT_ONCE], by_key, by_value) for at in range(0, len(inputs), AT_ONCE)]
+        ids = wanted.reshape(-1)
         valid = np.flatnonzero(ids >= 0)
         n = np.float32(max(len(valid), 1))
-        h, kinds, order, groups = self._by_group(h.reshape(-1, SIZE).take(valid, 0), ids[valid])
-        slopes = {name: np.zeros_like(w[name]) for name in ("embed", "out", "bias")}
+        h = np.concatenate([s[-1] for s in steps]).reshape(-1, SIZE)
+        h, kinds, order, groups = self._by_group(h.take(valid, 0), ids.take(valid))
+        slopes = {name: np.zeros_like(w[name]) for name in ("embed", "place", "out", "bias")}
         lost = []
 
         def by_scores(scores: np.ndarray, chosen: np.ndarray) -> np.ndarray:
@@ -207,60 +307,95 @@ class AttentionModel:
             return p
 
         p = by_scores(h @ w["group"] + w["group_bias"], kinds // GROUP)
-        slopes |= {"group": h.T @ p, "group_bias": p.sum(0)}
+        slopes |= {"group": h.T @ p, "group_bias": _sums(p)}
         dh = p @ w["group"].T
         for g, at in groups:
             p = by_scores(h[at] @ w["out"][g] + w["bias"][g], kinds[at] - g * GROUP)
             dh[at] += p @ w["out"][g].T
-            slopes["out"][g], slopes["bias"][g] = h[at].T @ p, p.sum(0)
+            slopes["out"][g], slopes["bias"][g] = h[at].T @ p, _sums(p)
+        every = np.zeros((len(ids), SIZE), dh.dtype)
+        every[valid[order]] = dh
+        every = every.reshape(*wanted.shape, SIZE)
 
         def by(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-            return left.reshape(-1, left.shape[-1]).T @ right.reshape(-1, right.shape[-1])
-
-        every = np.zeros((len(ids), SIZE), np.float32)
-        every[valid[order]] = dh
-        dh = every.reshape(own_x.shape)
-        dz = _times(dh, w["o"].T)
-        da = dz @ v.transpose(0, 2, 1)
-        da *= a
-        ds = da - a * _total(da)
-        ds *= scale
-        dq, dk, dv = ds @ k, ds.transpose(0, 2, 1) @ q / scale, a.transpose(0, 2, 1) @ dz
-        dx = _times(dk, w["k"].T) + _times(dv, w["v"].T)
-        dx[:, CONTEXT:] += dh + _times(dq, w["q"].T)
-        flat = rows.reshape(-1)
-        order = np.argsort(flat.astype(np.int16), kind="stable")
-        first = np.flatnonzero(np.diff(flat[order], prepend=-1))
-        slopes["embed"][flat[order[first]]] = np.add.reduceat(dx.reshape(-1, SIZE)[order], first)
-        return sum(lost) / float(n), slopes | {"place": dx.sum(0), "q": by(own_x, dq), "k": by(x, dk), "v": by(x, dv), "o": by(z, dh)}
+            return (left.transpose(0, 2, 1) @ right).sum(0)
+
+        dx, d_key, d_value = np.empty((*inputs.shape, SIZE), dh.dtype), 0, 0
+        for i, (_, x, turned, own, q, a, total, z, _) in enumerate(steps):
+            at = slice(i * AT_ONCE, i * AT_ONCE + len(x))
+            dh = every[at]
+            dz = _times(dh, by_value.T)
+            dz /= total
+            ds = dz @ turned
+            ds -= _total(dz * z)
+            ds *= a
+            dq = ds @ x
+            part = np.matmul(a.transpose(0, 2, 1), dz, out=dx[at])
+            part += ds.transpose(0, 2, 1) @ q
+            part[:, CONTEXT:] += dh
+            part[:, CONTEXT:] += _times(dq, by_key.T)
+            d_key, d_value = d_key + by(own, dq), d_value + by(z, dh)
+            slopes["place"] += _sums(part.reshape(len(x), -1)).reshape(WINDOW, SIZE)
+        d_key = d_key * np.float32(SIZE ** -0.5)
+        rows = np.concatenate([s[0] for s in steps]).reshape(-1, 1) * SIZE + np.arange(SIZE)
+        np.add.at(slopes["embed"].reshape(-1), rows.reshape(-1), dx.reshape(-1))
+        return sum(lost) / float(n), slopes | {"q": d_key @ w["k"], "k": d_key.T @ w["q"],
+                                               "v": d_value @ w["o"].T, "o": w["v"].T @ d_value}
 
     def train(self, texts: list[list[str]], rounds: int, rate: float) -> None:
-        """Adam over batches of 256 windows."""
-        pairs = [self.windows(self.ids(words)) for words in texts]
-        if not pairs:
-            return
-        inputs, wanted = (np.concatenate(x) for x in zip(*pairs))
+        """Learn from whole texts, see ``batch_train``."""
+        if texts:
+            self.batch_train(*self.listed(texts), rounds, rate)
+
+    def batch_train(self, ids: np.ndarray, lengths: np.ndarray, rounds: int, rate: float) -> None:
+        """Adam over batches of 256 windows of texts given by ``batch_ids``."""
+        inputs, wanted = self.windows(ids, lengths)
         rng, step = np.random.default_rng(5), 0
-        first = {n: np.zeros_like(w) for n, w in self.weights.items()}
-        second = {n: np.zeros_like(w) for n, w in self.weights.items()}
+        # All weights lie in one array, so that a step takes few operations.
+        flat, at = np.concatenate([w.ravel() for w in self.weights.values()]), 0
+        for name, w in self.weights.items():
+            self.weights[name] = flat[at:at + w.size].reshape(w.shape)
+            at += w.size
+        first, second, change = np.zeros_like(flat), np.zeros_like(flat), np.empty_like(flat)
         for _ in range(rounds):
             order = rng.permutation(len(inputs))
             for at in range(0, len(order), 256):
                 step += 1
                 part = order[at:at + 256]
-                for name, slope in self.slopes(inputs[part], wanted[part])[1].items():
-                    first[name] += (slope - first[name]) * np.float32(0.1)
-                    second[name] += (slope ** 2 - second[name]) * np.float32(0.01)
-                    self.weights[name] -= np.float32(rate) * (first[name] / np.float32(1 - 0.9 ** step)) / (
-                        np.sqrt(second[name] / np.float32(1 - 0.99 ** step)) + np.float32(1e-6))
+                found = self.slopes(inputs[part], wanted[part])[1]
+                slope = np.concatenate([found[name].ravel() for name in self.weights])
+                np.subtract(slope, first, out=change)
+                change *= np.float32(0.1)
+                first += change
+                slope *= slope
+                slope -= second
+                slope *= np.float32(0.01)
+                second += slope
+                np.sqrt(second, out=change)
+                change *= np.float32((1 - 0.99 ** step) ** -0.5)
+                change += np.float32(1e-6)
+                np.divide(first, change, out=change)
+                change *= np.float32(rate / (1 - 0.9 ** step))
+                flat -= change
+
+
+def text_parts(batches: Iterator[pa.RecordBatch], rows: int) -> Iterator[pa.RecordBatch]:
+    """Arrow batches in parts of so many rows."""
+    for batch in batches:
+        for at in range(0, batch.num_rows, rows):
+            yield batch.slice(at, rows)
 
 
 def word_counts(docs: DataFrame) -> DataFrame:
     """``word`` and ``count`` over all texts."""
-    text = F.col("text")
-    lowered = F.when(F.octet_length(text) == F.length(text), F.lower(text)).otherwise(ascii_lower(text))
-    words = F.regexp_extract_all(lowered, F.lit(r"[^\x20\x09-\x0D]+"), F.lit(0))
-    return docs.select(F.explode(words).alias("word")).groupBy("word").count()
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in text_parts(batches, 2000):
+            words, codes, _ = coded_words(part["text"])
+            found = np.bincount(codes, minlength=len(words))
+            used = np.flatnonzero(found)
+            yield pa.RecordBatch.from_arrays([words.take(pa.array(used)), pa.array(found[used], pa.int64())], ["word", "count"])
+
+    return docs.select("text").mapInArrow(count, "word string, count long").groupBy("word").agg(F.sum("count").alias("count"))
 
 
 def fit(docs: DataFrame, counts: DataFrame, vocabulary: ByteBpe) -> AttentionModel:
@@ -272,16 +407,15 @@ def fit(docs: DataFrame, counts: DataFrame, vocabulary: ByteBpe) -> AttentionMod
     subwords, size = Subwords(vocabulary.ranks), max(vocabulary.pieces) + 2
     cutter = context.broadcast(subwords)
 
-    def count_ids(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        total, encode = np.zeros(size), cutter.value.cut
+    def count_ids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(size)
         for batch in batches:
-            for word, count in zip(batch["word"], batch["count"]):
-                for i in encode(word):
-                    total[i] += count
+            found, sizes = cutter.value.cut_all(batch["word"])
+            total += np.bincount(found, np.repeat(batch["count"].to_numpy(), sizes), size)
         used = np.flatnonzero(total)
-        yield pd.DataFrame({"id": used, "count": total[used]})
+        yield pa.RecordBatch.from_arrays([pa.array(used, pa.int32()), pa.array(total[used])], ["id", "count"])
 
-    seen = counts.mapInPandas(count_ids, "id int, count double").groupBy("id").agg(F.sum("count").alias("count")).toPandas()
+    seen = counts.select("word", "count").mapInArrow(count_ids, "id int, count double").groupBy("id").agg(F.sum("count").alias("count")).toPandas()
     ids = np.zeros(size)
     ids[seen["id"].to_numpy(int)] = seen["count"].to_numpy()
     ids[-1] = documents = docs.count()
@@ -289,25 +423,26 @@ def fit(docs: DataFrame, counts: DataFrame, vocabulary: ByteBpe) -> AttentionMod
 
     draw = F.xxhash64("doc_id", "text", F.lit("sample"))
     first = docs.filter(draw <= sample_limit(FIRST_DOCUMENTS, documents)).select("text")
-    model.train([text_words(r["text"]) for r in first.sort("text").collect()], rounds=3, rate=0.01)
+    texts = [r["text"] for r in first.sort("text").collect()]
+    if texts:
+        model.batch_train(*model.batch_ids(*coded_words(pa.array(texts, pa.string()))), rounds=3, rate=0.01)
 
     shared = context.broadcast(model)
 
-    def go_on(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def go_on(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own, texts = shared.value, 0
         start = {n: w.copy() for n, w in own.weights.items()}
-        for batch in batches:
-            for at in range(0, len(batch), 200):
-                part = [text_words(t) for t in batch["text"].iloc[at:at + 200]]
-                own.train(part, rounds=1, rate=0.002)
-                texts += len(part)
+        for part in text_parts(batches, 200):
+            own.batch_train(*own.batch_ids(*coded_words(part["text"])), rounds=1, rate=0.002)
+            texts += part.num_rows
         flat = np.concatenate([w.ravel() for w in own.weights.values()]).astype(float)
         own.weights = start  # the worker may serve another task
         if texts:
-            yield pd.DataFrame({"place": np.arange(len(flat)), "weight": flat * texts, "texts": float(texts)})
+            yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(flat), dtype=np.int32)), pa.array(flat * texts),
+                                              pa.array(np.full(len(flat), float(texts)))], ["place", "weight", "texts"])
 
     texts = docs.select("text").filter("text is not null")
-    means = (texts.mapInPandas(go_on, "place int, weight double, texts double").groupBy("place")
+    means = (texts.mapInArrow(go_on, "place int, weight double, texts double").groupBy("place")
                   .agg((F.sum("weight") / F.sum("texts")).alias("weight")).toPandas().sort_values("place"))
     if len(means):
         flat, at = means["weight"].to_numpy(np.float32), 0
@@ -329,24 +464,29 @@ def score(docs: DataFrame, training: DataFrame, vocabulary: ByteBpe) -> DataFram
     ends = training.count()
     totals = counts.agg(F.coalesce(F.sum("count"), F.lit(0)).alias("n"), F.count(F.lit(1)).alias("v")).first()
     tokens, kinds = totals["n"] + ends, totals["v"] + (ends > 0)
-    frequent = {r["word"]: float(np.log10(r["count"] + 0.5))
-                for r in counts.orderBy(F.desc("count"), "word").limit(FREQUENT_WORDS).collect()}
+    frequent = counts.orderBy(F.desc("count"), "word").limit(FREQUENT_WORDS).toPandas()
+    frequent = pa.array(frequent["word"], pa.string()), np.log10(frequent["count"].to_numpy(float) + 0.5)
     context = docs.sparkSession.sparkContext
     model, table = context.broadcast(fit(training, counts, vocabulary)), context.broadcast(frequent)
 
-    def score_batch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        own, known = model.value, table.value
-        for batch in batches:
-            for at in range(0, len(batch), 50):
-                part = batch.iloc[at:at + 50]
-                texts = [text_words(t) for t in part["text"]]
-                found = [[known[w] for w in words if w in known] for words in texts]
-                yield pd.DataFrame({
-                    "doc_id": part["doc_id"], "n_tokens": [len(words) + 1 for words in texts], "found": [len(f) for f in found],
-                    "base": [float(sum(f)) for f in found], "rare": [[w for w in words if w not in known] for words in texts],
-                    "score": own.log_probabilities(texts) / np.log(10)})
-
-    scored = staged(docs.select("doc_id", "text").mapInPandas(
+    def score_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        own, (known, logs) = model.value, table.value
+        for part in text_parts(batches, 200):
+            words, codes, lengths = coded_words(part["text"])
+            place = pc.fill_null(pc.index_in(words, value_set=known), len(logs)).to_numpy().take(codes)
+            rare = place == len(logs)
+            ends = np.concatenate([[0], np.cumsum(lengths)])
+            rare_ends = np.concatenate([[0], np.cumsum(rare)])[ends]
+            text = np.repeat(np.arange(len(lengths)), lengths)
+            base = np.bincount(text, np.append(logs, 0.0).take(place), len(lengths))
+            yield pa.RecordBatch.from_arrays([
+                part["doc_id"], pa.array(lengths + 1, pa.int64()), pa.array(lengths - np.diff(rare_ends), pa.int64()),
+                pa.array(base.astype(float)),
+                pa.ListArray.from_arrays(pa.array(rare_ends, pa.int32()), words.take(pa.array(codes[rare]))),
+                pa.array(own.batch_log_probabilities(*own.batch_ids(words, codes, lengths)) / np.log(10)),
+            ], ["doc_id", "n_tokens", "found", "base", "rare", "score"])
+
+    scored = staged(docs.select("doc_id", "text").mapInArrow(
         score_batch, "doc_id long, n_tokens long, found long, base double, rare array<string>, score double")
                     .withColumn("row", F.monotonically_increasing_id()), "scored")
     count = F.coalesce("count", F.lit(0))
