@@ -254,6 +254,21 @@ def test_auto_categorize_moves_only_exact_other_and_is_idempotent(spark):
     assert again.count() == 0
 
 
+def test_auto_categorize_with_nulls_and_repeated_rows(spark):
+    cats = cat_frame(spark, [(1, 1, "Other", "expense"), (1, 1, "Other", "expense"), (2, None, "Other", "expense"),
+                             (9, 1, "Transport", "expense"), (5, 1, "Transport", "expense"), (4, 1, "Transport", "income"),
+                             (3, 1, None, "expense"), (None, 1, "Gas", "expense")])
+    day = D(2024, 1, 1)
+    tx = tx_frame(spark, [(1, 1, 1, 5, "expense", day, "Airport Taxi"), (1, 1, 1, 5, "expense", day, "Airport Taxi"),
+                          (2, None, 2, 5, "expense", day, "Airport Taxi"), (3, 1, None, 5, "expense", day, "Airport Taxi"),
+                          (4, 1, 1, 5, "expense", day, "Fuel"), (5, 1, 1, 5, "expense", day, "Corner cafe")])
+    moved, created = categorize.auto_categorize(tx, cats)
+    made = [(r["id"], r["user_id"], r["name"], r["type"]) for r in created.collect()]
+    assert [r[1:] for r in made] == [(1, "Restaurant", "expense")]
+    assert sorted(map(tuple, moved.collect())) == [
+        (1, 1, 1, 5, "Transport"), (1, 1, 1, 5, "Transport"), (4, 1, 1, None, "Gas"), (5, 1, 1, made[0][0], "Restaurant")]
+
+
 def test_upsert_users_twice_changes_nothing(spark):
     users = spark.createDataFrame([(1, "a@x.io", "Ann", "Old", TS, TS)], schemas.USERS)
     later = dt.datetime(2024, 2, 1)

stream_auto_categorize: match each arriving batch once

Symptom: Every batch was read and matched against the keyword rules four times, and the categories were read again each time.
Evidence: On 272,684 transactions in four batches, 2,009,535 rows were read in all, with 31 exchanges and 1230 CPU seconds a GB (0.01 GB of input, one run).
Fix: The labelled rows of a batch are written once, and created categories and moved rows come from there. Existing and missing targets come from one join instead of two; the batch job and the nightly run share it.
Effect: at 1 GB of input CPU 1196 -> 718 s, shuffle 0.11 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 7.02 -> 3.51 GB, longest task 18 -> 17 s, peak JVM execution memory of a task 503 -> 503 MB; at 6 GB of input CPU 4169 -> 2595 s, shuffle 0.55 -> 0.47 GB, spill 0.00 -> 0.00 GB, read 35.90 -> 21.28 GB, longest task 24 -> 17 s, peak JVM execution memory of a task 604 -> 604 MB; with hot keys, at 1 GB of input CPU 1361 -> 649 s, shuffle 0.08 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 6.99 -> 3.48 GB, longest task 22 -> 15 s, peak JVM execution memory of a task 503 -> 503 MB.

@@ -35,15 +35,13 @@ def other_candidates(transactions: DataFrame, categories: DataFrame,
                         .filter(F.col("label").isNotNull()))
 
 
-def label_targets(candidates: DataFrame, categories: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Existing targets (smallest id of an expense category named the label) and missing keys."""
+def label_targets(candidates: DataFrame, categories: DataFrame) -> DataFrame:
+    """The target of each label a user needs: the smallest id of an expense category so named, else ``missing``."""
     needed = candidates.select("user_id", "label").distinct()
     existing = (categories.filter(F.col("type") == "expense")
                           .groupBy("user_id", F.col("name").alias("label"))
-                          .agg(F.min("id").alias("new_category_id")))
-    found = needed.join(existing, ["user_id", "label"], "inner")
-    missing = needed.join(existing, ["user_id", "label"], "left_anti")
-    return found, missing
+                          .agg(F.min("id").alias("existing_id"), F.lit(False).alias("missing")))
+    return needed.join(existing, ["user_id", "label"], "left").fillna(True, "missing")
 
 
 def with_category_ids(keys: DataFrame, id_col: str = "id") -> DataFrame:
@@ -66,17 +64,15 @@ def auto_categorize(transactions: DataFrame, categories: DataFrame,
     """
     if candidates is None:
         candidates = other_candidates(transactions, categories, rules)
-    found, missing = label_targets(candidates, categories)
-    created = with_category_ids(
-        missing.withColumn("name", F.col("label")).withColumn("type", F.lit("expense")),
-        "new_category_id")
-    targets = found.unionByName(created.select("user_id", "label", "new_category_id"))
+    targets = with_category_ids(
+        label_targets(candidates, categories).withColumn("name", F.col("label")).withColumn("type", F.lit("expense")),
+        "created_id")
+    target = F.when(F.col("missing"), F.col("created_id")).otherwise(F.col("existing_id"))
     moved = (candidates.join(targets, ["user_id", "label"])
-                       .select("id", "user_id", "old_category_id", "new_category_id",
+                       .select("id", "user_id", "old_category_id", target.alias("new_category_id"),
                                F.col("label").alias("new_category")))
-    new_categories = created.select(
-        F.col("new_category_id").alias("id"), "user_id", F.col("label").alias("name"),
-        F.lit("expense").alias("type"), F.lit(None).cast("string").alias("color"),
+    new_categories = targets.filter("missing").select(
+        F.col("created_id").alias("id"), "user_id", "name", "type", F.lit(None).cast("string").alias("color"),
         F.lit(None).cast("string").alias("icon"), F.lit(None).cast("bigint").alias("parent_id"))
     return moved, new_categories
 

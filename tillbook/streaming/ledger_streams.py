@@ -276,9 +276,11 @@ def start_auto_categorize(transactions: DataFrame, categories: DataFrame, out: s
                           checkpoint: str, trigger_once: bool = True) -> StreamingQuery:
     """Re-file arriving ``Other`` transactions; create each target category once.
 
-    Per batch: ``out/created/batch_id=N`` (categories first), then
-    ``out/moved/batch_id=N``.  Category ids derive from (user, name, type), so
-    a target created by an earlier batch resolves to the same id later.
+    Per batch: ``out/candidates/batch_id=N`` (the labelled rows, so that a
+    batch is read and matched once), ``out/created/batch_id=N`` (categories
+    first), then ``out/moved/batch_id=N``.  Category ids derive from (user,
+    name, type), so a target created by an earlier batch resolves to the same
+    id later.
     """
     spark = transactions.sparkSession
     cols = ["id", "user_id", "name", "type"]
@@ -288,7 +290,9 @@ def start_auto_categorize(transactions: DataFrame, categories: DataFrame, out: s
         known = categories.select(*cols)
         if earlier is not None:
             known = known.unionByName(earlier.select(*cols))
-        moved, created = categorize.auto_categorize(batch, known)
+        labelled = batch_dir(f"{out}/candidates", batch_id)
+        write_table(categorize.other_candidates(batch, known), labelled)
+        moved, created = categorize.auto_categorize(batch, known, candidates=spark.read.parquet(labelled))
         write_table(created, batch_dir(f"{out}/created", batch_id))
         write_table(moved, batch_dir(f"{out}/moved", batch_id))
         _maybe_compact_created(spark, out, batch_id)
